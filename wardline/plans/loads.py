@@ -221,3 +221,66 @@ def load_verdicts(spark: SparkSession, root: str, key: bytes | str | None, out_d
             batch.write.parquet(f"{out_dir}/{name}")
         rows.append((name, int(counts["n"]), int(counts["bad"]), bool(accepted)))
     return spark.createDataFrame(rows, "table_name string, input_rows long, rejected_rows long, accepted boolean")
+
+
+def _rules_sql(spec, parents: dict[str, str], extra: dict[str, str], source: str = "") -> str:
+    """DuckDB query giving the rows of ``spec``'s table with their violations, for checking the loaders."""
+    src = source or spec.name
+    conds = {"not_null": " OR ".join(f"t.{c} IS NULL" for c in spec.required)}
+    nn = " AND ".join(f"t.{k} IS NOT NULL" for k in spec.key)
+    conds["primary_key"] = (f"{nn} AND (SELECT count(*) FROM {src} u WHERE "
+                            + " AND ".join(f"u.{k} = t.{k}" for k in spec.key) + ") > 1")
+    for fk in spec.foreign_keys:
+        if fk.parent in parents:
+            cond = (f"t.{fk.column} IS NOT NULL AND t.{fk.column} NOT IN "
+                    f"(SELECT {fk.parent_column} FROM {fk.parent} WHERE {fk.parent_column} IS NOT NULL)")
+            conds[fk.rule] = f"({conds[fk.rule]}) OR ({cond})" if fk.rule in conds else cond
+    if spec.widths:
+        conds["max_length"] = " OR ".join(f"length(rtrim(t.{c})) > {w}" for c, w in spec.widths.items())
+    for r in spec.list_rules:
+        listed = ", ".join("'" + v.lower() + "'" for v in r.allowed)
+        conds[r.rule] = f"t.{r.column} IS NOT NULL AND lower(rtrim(t.{r.column})) NOT IN ({listed})"
+    conds.update(extra)
+    items = ", ".join(f"CASE WHEN coalesce(({c}), false) THEN '{name}' END" for name, c in conds.items())
+    return f"list_sort(list_distinct(list_filter([{items}], lambda x: x IS NOT NULL)))"
+
+
+def _load_sql(spec, parents=(), extra=None, select=None) -> str:
+    cols = select or ", ".join(f"t.{c}" for c in spec.columns)
+    return (f"SELECT {cols}, {_rules_sql(spec, dict.fromkeys(parents, ''), extra or {})} AS violations "
+            f"FROM {spec.name} t")
+
+
+_BIRTH = ("coalesce(try_strptime(trim(t.birth_date), '%Y-%m-%d'), "
+          "try_strptime(trim(t.birth_date), '%Y/%m/%d'))::DATE")
+_AGE_OF = "CAST(trunc(date_diff('day', {birth}, DATE '2022-01-01') * 24 / 8766.0) AS INTEGER)"
+
+IMPORT_PATIENTS_SQL = _load_sql(
+    PATIENT,
+    extra={"bad_date": f"t.birth_date IS NOT NULL AND {_BIRTH} IS NULL",
+           "chk_age": _AGE_OF.format(birth=_BIRTH) + f" >= {MAX_AGE}"},
+    select=f"t.patient_id, t.patient_first_name, t.patient_last_name, {_BIRTH} AS birth_date, t.sex")
+LOAD_ADDRESSES_SQL = _load_sql(
+    ADDRESS, extra={"chk_length": "t.zip_code IS NOT NULL AND length(CAST(t.zip_code AS VARCHAR)) <> 5"})
+LOAD_PATIENT_ADDRESSES_SQL = _load_sql(PATIENT_ADDRESS, parents=("patient", "address"))
+LOAD_ADMISSIONS_SQL = _load_sql(
+    ADMISSION, parents=("patient",),
+    extra={"bankids": "(SELECT min(" + _AGE_OF.format(birth=_BIRTH.replace("t.", "p.")) + ") FROM patient p "
+                      f"WHERE p.patient_id = t.patient_id) < {MIN_ADMISSION_AGE}"})
+LOAD_BEDS_SQL = _load_sql(BED)
+LOAD_PHYSICIANS_SQL = _load_sql(PHYSICIAN)
+LOAD_TREATMENTS_SQL = _load_sql(TREATMENT)
+LOAD_MEDICAL_CONDITIONS_SQL = _load_sql(MEDICAL_CONDITION)
+LOAD_TREATMENT_RESULTS_SQL = _load_sql(TREATMENT_RESULT, parents=("physician", "treatment", "patient"))
+LOAD_PATIENT_BEDS_SQL = _load_sql(PATIENT_BED, parents=("bed", "patient"))
+LOAD_MEDICAL_HISTORY_SQL = _load_sql(MEDICAL_HISTORY, parents=("medical_condition", "patient"))
+LOAD_VERDICTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS input_rows, count(*) FILTER (WHERE len(violations) > 0) "
+    f"AS rejected_rows, count(*) FILTER (WHERE len(violations) > 0) = 0 AS accepted FROM ({sql})"
+    for name, sql in (("patient", IMPORT_PATIENTS_SQL), ("address", LOAD_ADDRESSES_SQL),
+                      ("patient_address", LOAD_PATIENT_ADDRESSES_SQL), ("admission", LOAD_ADMISSIONS_SQL),
+                      ("bed", LOAD_BEDS_SQL), ("patient_bed", LOAD_PATIENT_BEDS_SQL),
+                      ("physician", LOAD_PHYSICIANS_SQL), ("treatment", LOAD_TREATMENTS_SQL),
+                      ("treatment_result", LOAD_TREATMENT_RESULTS_SQL),
+                      ("medical_condition", LOAD_MEDICAL_CONDITIONS_SQL),
+                      ("medical_history", LOAD_MEDICAL_HISTORY_SQL)))
