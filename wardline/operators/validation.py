@@ -46,21 +46,42 @@ def mark_repeated_keys(df: DataFrame, key_cols: Sequence[str], flag: str) -> Dat
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
-def mark_missing_parent(df: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str) -> DataFrame:
-    """Add ``flag``: true when ``column`` is not NULL and matches no ``parent_column`` value of ``parent``."""
+# Largest parent key set broadcast when a caller asks for it (about 16 MB of long keys).
+BROADCAST_KEY_LIMIT = 2_000_000
+
+
+def small_enough_to_broadcast(parent: DataFrame, column: str, limit: int = BROADCAST_KEY_LIMIT) -> bool:
+    """Count the parent's distinct keys (one aggregate job) and say whether they fit the broadcast bound."""
+    return parent.select(column).distinct().limit(limit + 1).count() <= limit
+
+
+def mark_missing_parent(df: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str,
+                        broadcast: bool = False) -> DataFrame:
+    """Add ``flag``: true when ``column`` is not NULL and matches no ``parent_column`` value of ``parent``.
+
+    ``broadcast`` ships the parent's distinct keys to every task; callers set it
+    only after checking the key count (``small_enough_to_broadcast``), which
+    keeps a hot child key from landing in one task when adaptive execution is
+    not available (for example in streaming micro-batches).
+    """
     keys = parent.select(F.col(parent_column).alias(column)).filter(F.col(column).isNotNull()).distinct()
     keys = keys.withColumn(flag, F.lit(False))
+    if broadcast:
+        keys = F.broadcast(keys)
     return (df.join(keys, column, "left")
             .withColumn(flag, F.col(column).isNotNull() & F.col(flag).isNull()))
 
 
 def validate(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None,
-             extra: dict[str, Column] | None = None, check_keys: bool = True) -> DataFrame:
+             extra: dict[str, Column] | None = None, check_keys: bool = True,
+             broadcast_parents: frozenset[str] = frozenset()) -> DataFrame:
     """The rows of ``df`` with their columns in declared order plus ``violations``.
 
     ``parents`` maps a parent table name to its rows; a reference whose parent is
     not given is not checked.  ``extra`` adds rule columns computed by the caller
-    (they may refer to columns of ``df``).
+    (they may refer to columns of ``df``).  ``check_keys=False`` leaves out the
+    ``primary_key`` rule, for callers that judge keys across batches themselves.
+    ``broadcast_parents`` names parents whose key sets were checked to be small.
     """
     parents = parents or {}
     out = df
@@ -75,7 +96,8 @@ def validate(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | Non
     for i, fk in enumerate(spec.foreign_keys):
         if fk.parent in parents:
             name = f"_fk{i}"
-            out = mark_missing_parent(out, fk.column, parents[fk.parent], fk.parent_column, name)
+            out = mark_missing_parent(out, fk.column, parents[fk.parent], fk.parent_column, name,
+                                      broadcast=fk.parent in broadcast_parents)
             flags[fk.rule] = F.col(name) if fk.rule not in flags else flags[fk.rule] | F.col(name)
     width = F.lit(False)
     for c, w in spec.widths.items():

@@ -80,7 +80,8 @@ def load_patient_addresses(spark: SparkSession, root: str, out_dir: str | None =
     return load_validated(validated, _out(spark, out_dir, "patient_address"))
 
 
-def validate_admissions(admission: DataFrame, patient: DataFrame, as_of: dt.datetime = REPORT_CLOCK) -> DataFrame:
+def validate_admissions(admission: DataFrame, patient: DataFrame, as_of: dt.datetime = REPORT_CLOCK,
+                        check_keys: bool = True, broadcast_parents: frozenset[str] = frozenset()) -> DataFrame:
     """Admission rules, including ``bankids``: the patient's age (smallest over its rows) is below 12.
 
     Ages are aggregated to one row per patient before the join, so the lookup
@@ -90,7 +91,8 @@ def validate_admissions(admission: DataFrame, patient: DataFrame, as_of: dt.date
     ages = youngest_age_by_patient(patient, as_of)
     with_age = admission.join(ages, "patient_id", "left")
     return validate(with_age, ADMISSION, parents={"patient": patient},
-                    extra={"bankids": F.col("patient_age") < MIN_ADMISSION_AGE})
+                    extra={"bankids": F.col("patient_age") < MIN_ADMISSION_AGE}, check_keys=check_keys,
+                    broadcast_parents=broadcast_parents)
 
 
 def load_admissions(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -122,9 +124,11 @@ def load_medical_conditions(spark: SparkSession, root: str, out_dir: str | None
 
 
 def validate_treatment_results(courses: DataFrame, physician: DataFrame, treatment: DataFrame,
-                               patient: DataFrame) -> DataFrame:
+                               patient: DataFrame, check_keys: bool = True,
+                               broadcast_parents: frozenset[str] = frozenset()) -> DataFrame:
     return validate(courses, TREATMENT_RESULT,
-                    parents={"physician": physician, "treatment": treatment, "patient": patient})
+                    parents={"physician": physician, "treatment": treatment, "patient": patient},
+                    check_keys=check_keys, broadcast_parents=broadcast_parents)
 
 
 def load_treatment_results(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -73,3 +73,18 @@ def import_file(spark: SparkSession, path: str, spec: TableSpec, fmt: str = "par
         text = spark.read.option("header", "true").option("mode", "PERMISSIVE").csv(path)
         return conform_schema(text, spec).drop("cast_failures")
     raise ValueError(f"unsupported import format: {fmt}")
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table read as a stream of new files, under its declared schema.
+
+    A table stored as a single file is watched through a one-file glob, since
+    the file source otherwise expects a folder.
+    """
+    path = table_path(root, name)
+    if os.path.isfile(path):
+        path = f"{path[:-1]}[{path[-1]}]"
+    reader = spark.readStream.schema(TABLES[name].schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
