@@ -56,3 +56,11 @@ def stream_bed_assignments(spark: SparkSession, root: str, out_dir: str | None =
 
 def read_bed_assignments(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_sink(spark, f"{out_dir}/stays", JUDGED).unionByName(read_sink(spark, f"{out_dir}/rejects", JUDGED))
+
+
+STREAM_BED_ASSIGNMENTS_SQL = """
+SELECT change_id, any_value(statement_id) AS statement_id, any_value(bed_id) AS bed_id,
+       any_value(patient_id) AS patient_id, any_value(start_date) AS start_date, any_value(end_date) AS end_date,
+       coalesce(any_value(bed_id) IN (SELECT bed_id FROM bed WHERE bed_id IS NOT NULL), false) AS accepted
+FROM stay_change WHERE lower(trim(change_kind)) = 'insert' GROUP BY change_id
+"""
