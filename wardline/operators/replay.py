@@ -5,19 +5,22 @@ Statements run one at a time in the order of ``changed_at``, then
 computed for the whole feed at once with joins, aggregates and running sums,
 never by looping over statements:
 
-* **Statement order.** Statements get a sequence number ``seq`` (1, 2, ...)
-  from a distributed ranking; the stored table is state ``seq = 0``.
+* **Statement order.** Every change carries its statement's position, the
+  pair ``(changed_at, statement_id)`` with ``changed_at`` the statement's
+  earliest time; the stored table comes before every statement (NULL sorts
+  first).
 * **Guarded inserts.** A statement whose insert rows name any unknown (or
   NULL) bed is rejected whole.  Accepted rows get new stay ids numbered above
-  the largest stored id, in order of ``seq`` and ``change_id``.
+  the largest stored id, in statement order and then ``change_id``.
 * **Updates.** An update row applies when its stay exists at that point: a
   stored stay, or one inserted by the same or an earlier statement.  It
   replaces the whole stay.  Each stay is then a chain of versions ordered by
-  ``(seq, phase, change_id)``; the last version is the final stay.
+  statement, phase (stored, inserted, updated) and ``change_id``; the last
+  version is the final stay.
 * **Discharge trigger.** After each update statement the trigger fires when
   a patient named by its applied rows has any stay with an end date.  The
   number of such stays per patient changes only when a version starts or is
-  replaced, so it is a running sum of +1/-1 events per patient over ``seq``,
+  replaced, so it is a running sum of +1/-1 events per patient in statement order,
   evaluated where statements name the patient.  When a statement fires, every
   admission of each named patient takes the end date of that patient's applied
   row with the highest stay id (the highest ``change_id`` among rows for the
@@ -46,27 +49,33 @@ ADMISSION_COLUMNS = ("admission_id", "patient_id", "admission_date", "discharge_
 STORED, INSERTED, UPDATED = 0, 1, 2
 
 
+# A statement's position in execution order.
+ORDER = ("changed_at", "statement_id")
+
+
 @dataclass
 class StayReplay:
     """Results of one replay; all are lazy DataFrames over checkpointed intermediates."""
-    statements: DataFrame   # statement_id, changed_at, seq
-    inserts: DataFrame      # change_id, statement_id, seq, bed_id, patient_id, start_date, end_date, accepted, patient_bed_id
-    applied: DataFrame      # applied update rows: change_id, statement_id, seq, and the stay columns
+    inserts: DataFrame      # change_id, statement_id, changed_at, bed_id, patient_id, start_date, end_date, accepted, patient_bed_id
+    applied: DataFrame      # applied update rows: change_id, statement_id, changed_at, and the stay columns
     stays: DataFrame        # final stays: STAY_COLUMNS
-    firings: DataFrame      # statement_id, changed_at, seq, patients, fired (update statements with applied rows)
+    firings: DataFrame      # statement_id, changed_at, patients, fired (update statements with applied rows)
     discharges: DataFrame   # patient_id, discharge_date: the final value written by the trigger per patient
 
 
 def distinct_changes(feed: DataFrame) -> DataFrame:
-    """One row per ``change_id`` (repeated deliveries are identical copies), with a normalized kind."""
-    return (feed.dropDuplicates(["change_id"])
-            .withColumn("change_kind", F.lower(F.trim("change_kind"))))
-
+    """One row per ``change_id`` (repeated deliveries are identical copies), with a normalized kind
+    and ``changed_at`` set to its statement's earliest time.
 
-def order_statements(changes: DataFrame) -> DataFrame:
-    """Statements with their execution sequence number, by ``changed_at`` then ``statement_id``."""
-    statements = changes.groupBy("statement_id").agg(F.min("changed_at").alias("changed_at"))
-    return global_index(statements, ["changed_at", "statement_id"], "seq", start=1)
+    The result is checkpointed: every later step reads it, and it is cheaper to
+    write it once than to repeat the de-duplicating shuffle for each of them.
+    """
+    changes = (feed.dropDuplicates(["change_id"])
+               .withColumn("change_kind", F.lower(F.trim("change_kind"))))
+    statement_time = changes.groupBy("statement_id").agg(F.min("changed_at").alias("_stmt_at"))
+    return (changes.join(statement_time, "statement_id")
+            .withColumn("changed_at", F.col("_stmt_at")).drop("_stmt_at")
+            .checkpoint(eager=True))
 
 
 def guard_inserts(changes: DataFrame, bed: DataFrame, first_new_id: int) -> DataFrame:
@@ -79,9 +88,9 @@ def guard_inserts(changes: DataFrame, bed: DataFrame, first_new_id: int) -> Data
                 .filter(F.col("_rejected") == 1).select("statement_id", F.lit(True).alias("_stmt_rejected")))
     judged = (flagged.join(rejected, "statement_id", "left")
               .withColumn("accepted", F.col("_stmt_rejected").isNull())
-              .select("change_id", "statement_id", "seq", "bed_id", "patient_id", "start_date", "end_date",
+              .select("change_id", "statement_id", "changed_at", "bed_id", "patient_id", "start_date", "end_date",
                       "accepted"))
-    numbered = global_index(judged.filter("accepted"), ["seq", "change_id"], "patient_bed_id", start=first_new_id)
+    numbered = global_index(judged.filter("accepted"), [*ORDER, "change_id"], "patient_bed_id", start=first_new_id)
     refused = judged.filter(~F.col("accepted")).withColumn("patient_bed_id", F.lit(None).cast("long"))
     return numbered.unionByName(refused)
 
@@ -89,62 +98,63 @@ def guard_inserts(changes: DataFrame, bed: DataFrame, first_new_id: int) -> Data
 def replay_stays(feed: DataFrame, stored: DataFrame, bed: DataFrame) -> StayReplay:
     """Replay ``feed`` over the ``stored`` stays; see the module description for the rules."""
     changes = distinct_changes(feed)
-    statements = order_statements(changes)
-    changes = changes.join(statements.select("statement_id", "seq"), "statement_id")
     stored = stored.select(*STAY_COLUMNS)
 
     top = stored.agg(F.max("patient_bed_id")).first()[0]
     inserts = guard_inserts(changes, bed, (top or 0) + 1)
     accepted = inserts.filter("accepted")
 
-    created = (stored.select("patient_bed_id", F.lit(0).cast("long").alias("created_seq"))
-               .unionByName(accepted.select("patient_bed_id", F.col("seq").alias("created_seq"))))
+    created = (stored.select("patient_bed_id", F.lit(None).cast("struct<t:timestamp_ntz,s:bigint>").alias("_created"))
+               .unionByName(accepted.select("patient_bed_id", F.struct(F.col("changed_at").alias("t"),
+                                                                        F.col("statement_id").alias("s"))
+                                            .alias("_created"))))
     updates = changes.filter((F.col("change_kind") == "update") & F.col("patient_bed_id").isNotNull())
+    position = F.struct(F.col("changed_at").alias("t"), F.col("statement_id").alias("s"))
     applied = (updates.join(created, "patient_bed_id")
-               .filter(F.col("created_seq") <= F.col("seq"))
-               .select("change_id", "statement_id", "seq", *STAY_COLUMNS))
+               .filter(F.col("_created").isNull() | (F.col("_created") <= position))
+               .select("change_id", "statement_id", "changed_at", *STAY_COLUMNS))
 
-    versions = (stored.select(*STAY_COLUMNS, F.lit(0).cast("long").alias("seq"), F.lit(STORED).alias("phase"),
+    no_statement = [F.lit(None).cast("timestamp_ntz").alias("changed_at"), F.lit(None).cast("long").alias("statement_id")]
+    versions = (stored.select(*STAY_COLUMNS, *no_statement, F.lit(STORED).alias("phase"),
                               F.lit(None).cast("long").alias("change_id"))
-                .unionByName(accepted.select(*STAY_COLUMNS, "seq", F.lit(INSERTED).alias("phase"), "change_id"))
-                .unionByName(applied.select(*STAY_COLUMNS, "seq", F.lit(UPDATED).alias("phase"), "change_id")))
+                .unionByName(accepted.select(*STAY_COLUMNS, *ORDER, F.lit(INSERTED).alias("phase"), "change_id"))
+                .unionByName(applied.select(*STAY_COLUMNS, *ORDER, F.lit(UPDATED).alias("phase"), "change_id")))
 
-    latest = F.max(F.struct("seq", "phase", "change_id", *STAY_COLUMNS[1:])).alias("_v")
+    latest = F.max(F.struct(*ORDER, "phase", "change_id", *STAY_COLUMNS[1:])).alias("_v")
     stays = (versions.groupBy("patient_bed_id").agg(latest)
              .select("patient_bed_id", *[F.col(f"_v.{c}").alias(c) for c in STAY_COLUMNS[1:]]))
 
-    firings, discharges = _discharge_trigger(versions, applied, statements)
-    return StayReplay(statements, inserts, applied, stays, firings, discharges)
+    firings, discharges = _discharge_trigger(versions, applied)
+    return StayReplay(inserts, applied, stays, firings, discharges)
 
 
-def _discharge_trigger(versions: DataFrame, applied: DataFrame, statements: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _discharge_trigger(versions: DataFrame, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
     # Number versions in stay order; a version's predecessor is the row numbered one lower of the same stay.
-    indexed = global_index(versions, ["patient_bed_id", "seq", "phase", "change_id"], "_g")
+    indexed = global_index(versions, ["patient_bed_id", *ORDER, "phase", "change_id"], "_g")
     previous = indexed.select((F.col("_g") + 1).alias("_g"), F.col("patient_bed_id").alias("_prev_stay"),
                               F.col("patient_id").alias("_prev_patient"), F.col("end_date").alias("_prev_end"))
     chained = indexed.join(previous, "_g", "left")
     closed = F.col("end_date").isNotNull() & F.col("patient_id").isNotNull()
-    starts = chained.filter(closed).select("patient_id", "seq", F.lit(1).alias("delta"))
+    starts = chained.filter(closed).select("patient_id", *ORDER, F.lit(1).alias("delta"))
     ends = (chained.filter((F.col("_prev_stay") == F.col("patient_bed_id")) & F.col("_prev_end").isNotNull()
                            & F.col("_prev_patient").isNotNull())
-            .select(F.col("_prev_patient").alias("patient_id"), "seq", F.lit(-1).alias("delta")))
-    named = applied.select("statement_id", "seq", "patient_id").filter(F.col("patient_id").isNotNull()).distinct()
-    probes = named.select("patient_id", "seq", F.lit(0).alias("delta"))
+            .select(F.col("_prev_patient").alias("patient_id"), *ORDER, F.lit(-1).alias("delta")))
+    named = applied.select(*ORDER, "patient_id").filter(F.col("patient_id").isNotNull()).distinct()
+    probes = named.select("patient_id", *ORDER, F.lit(0).alias("delta"))
     steps = (starts.unionByName(ends).unionByName(probes)
-             .groupBy("patient_id", "seq").agg(F.sum("delta").alias("delta")))
-    closed_stays = running_sum(steps, ["patient_id"], ["seq"], "delta", "closed_stays")
+             .groupBy("patient_id", *ORDER).agg(F.sum("delta").alias("delta")))
+    closed_stays = running_sum(steps, ["patient_id"], list(ORDER), "delta", "closed_stays")
 
-    judged = named.join(closed_stays.select("patient_id", "seq", "closed_stays"), ["patient_id", "seq"])
-    firings = (judged.groupBy("statement_id", "seq")
+    judged = named.join(closed_stays.select("patient_id", *ORDER, "closed_stays"), ["patient_id", *ORDER])
+    firings = (judged.groupBy(*ORDER)
                .agg(F.count(F.lit(1)).alias("patients"), F.max(F.col("closed_stays") > 0).alias("fired"))
-               .join(statements.select("statement_id", "changed_at"), "statement_id")
-               .select("statement_id", "changed_at", "seq", "patients", "fired"))
+               .select("statement_id", "changed_at", "patients", "fired"))
 
     value = F.max(F.struct("patient_bed_id", "change_id", "end_date")).alias("_row")
     written = (applied.filter(F.col("patient_id").isNotNull())
-               .groupBy("seq", "patient_id").agg(value)
-               .join(firings.filter("fired").select("seq"), "seq", "left_semi"))
-    discharges = (written.groupBy("patient_id").agg(F.max(F.struct("seq", "_row.end_date")).alias("_last"))
+               .groupBy(*ORDER, "patient_id").agg(value)
+               .join(firings.filter("fired").select(*ORDER), list(ORDER), "left_semi"))
+    discharges = (written.groupBy("patient_id").agg(F.max(F.struct(*ORDER, "_row.end_date")).alias("_last"))
                   .select("patient_id", F.col("_last.end_date").alias("discharge_date")))
     return firings, discharges
 
