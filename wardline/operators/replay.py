@@ -39,6 +39,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .changes import update_from
 from .ordering import global_index, running_sum
 
 STAY_COLUMNS = ("patient_bed_id", "bed_id", "patient_id", "start_date", "end_date")
@@ -161,10 +162,8 @@ def _discharge_trigger(versions: DataFrame, applied: DataFrame) -> tuple[DataFra
 
 def apply_discharges(admission: DataFrame, discharges: DataFrame) -> DataFrame:
     """Admissions with ``discharge_date`` replaced for patients the trigger reached (NULL is a legal value)."""
-    marked = discharges.select("patient_id", F.col("discharge_date").alias("_new"), F.lit(True).alias("_hit"))
-    return (admission.join(marked, "patient_id", "left")
-            .withColumn("discharge_date", F.when(F.col("_hit"), F.col("_new")).otherwise(F.col("discharge_date")))
-            .select(*ADMISSION_COLUMNS))
+    return update_from(admission.select(*ADMISSION_COLUMNS), discharges, ["patient_id"],
+                       {"discharge_date": "discharge_date"})
 
 
 def admissions_changed(firings: DataFrame, applied: DataFrame, admission: DataFrame) -> DataFrame:

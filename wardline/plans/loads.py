@@ -288,3 +288,17 @@ LOAD_VERDICTS_SQL = "\nUNION ALL\n".join(
                       ("treatment_result", LOAD_TREATMENT_RESULTS_SQL),
                       ("medical_condition", LOAD_MEDICAL_CONDITIONS_SQL),
                       ("medical_history", LOAD_MEDICAL_HISTORY_SQL)))
+
+
+def add_physicians(physician: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add physicians as the add-physician procedure does: new keys above the highest, no duplicate check.
+
+    ``rows`` holds first name, last name and specialty.  Returns the new batch
+    with its keys and violations (width rules only); load it with
+    ``operators.validation.load_validated``.
+    """
+    from ..operators.changes import append_named
+    table = append_named(physician, rows, PHYSICIAN, identity="physician_id",
+                         order_by=["physician_last_name", "physician_first_name", "specialty"])
+    new = table.join(physician.select("physician_id"), "physician_id", "left_anti")
+    return validate(new, PHYSICIAN, check_keys=False)
