@@ -213,17 +213,23 @@ def load_verdicts(spark: SparkSession, root: str, key: bytes | str | None, out_d
     """
     key_column(spark, key)
     out_dir = _out(spark, out_dir, "verdicts")
+    batches = validated_batches(spark, root, as_of)
+    counts = None
+    for name, validated in batches.items():
+        one = validated.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n"),
+                            F.count(F.when(F.size("violations") > 0, 1)).alias("bad"))
+        counts = one if counts is None else counts.unionByName(one)
+    # One job computes all verdicts; the result has one row per table.
+    verdicts = {r["table_name"]: (int(r["n"]), int(r["bad"])) for r in counts.collect()}
     rows = []
-    for name, validated in validated_batches(spark, root, as_of).items():
-        counts = validated.agg(F.count(F.lit(1)).alias("n"),
-                               F.count(F.when(F.size("violations") > 0, 1)).alias("bad")).first()
-        accepted = counts["bad"] == 0
-        if accepted:
+    for name, validated in batches.items():
+        n, bad = verdicts[name]
+        if bad == 0:
             batch = validated.drop("violations")
             if name == "medical_history":
                 batch = encrypt_conditions(batch, key)
             batch.write.parquet(f"{out_dir}/{name}")
-        rows.append((name, int(counts["n"]), int(counts["bad"]), bool(accepted)))
+        rows.append((name, n, bad, bad == 0))
     return spark.createDataFrame(rows, "table_name string, input_rows long, rejected_rows long, accepted boolean")
 
 
