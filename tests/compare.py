@@ -13,7 +13,7 @@ def cell(v):
     if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else (int(v) if v.is_integer() else round(v, 9))
+        return None if math.isnan(v) else (int(v) if v.is_integer() else round(v, 6))
     if isinstance(v, np.integer):
         return int(v)
     if isinstance(v, np.bool_):

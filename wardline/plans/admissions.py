@@ -101,3 +101,39 @@ def approx_length_of_stay_percentiles(spark: SparkSession, root: str, as_of: dt.
             .agg(F.count(F.lit(1)).alias("admissions"), q.alias("_q"))
             .select("admission_type", "admissions", F.col("_q")[0].cast("int").alias("p50"),
                     F.col("_q")[1].cast("int").alias("p90")))
+
+
+def week_start(ts: str) -> F.Column:
+    """The Monday of the calendar week of a timestamp, by date arithmetic (no time-zone conversion)."""
+    day = F.to_date(F.col(ts))
+    return F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+
+
+def admissions_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """Admissions and discharges per calendar week (from Monday) and admission type, to follow the load.
+
+    Each admission contributes an admission event in the week it started and a
+    discharge event in the week it ended; one aggregate counts both.
+    """
+    admission = read(spark, root, "admission").select(
+        canonical("admission_type", ADMISSION_TYPES).alias("admission_type"), "admission_date", "discharge_date")
+    events = (admission.filter(F.col("admission_date").isNotNull())
+              .select(week_start("admission_date").alias("week_start"), "admission_type",
+                      F.lit(1).alias("a"), F.lit(0).alias("d"))
+              .unionByName(admission.filter(F.col("discharge_date").isNotNull())
+                           .select(week_start("discharge_date").alias("week_start"), "admission_type",
+                                   F.lit(0).alias("a"), F.lit(1).alias("d"))))
+    return (events.groupBy("week_start", "admission_type")
+            .agg(F.sum("a").cast("long").alias("admissions"), F.sum("d").cast("long").alias("discharges")))
+
+
+ADMISSIONS_BY_WEEK_SQL = f"""
+WITH a AS (SELECT {ADMISSION_TYPE_SQL_EXPR} AS admission_type, admission_date, discharge_date FROM admission),
+adm AS (SELECT date_trunc('week', admission_date)::DATE AS week_start, admission_type, count(*) AS admissions
+        FROM a WHERE admission_date IS NOT NULL GROUP BY ALL),
+dis AS (SELECT date_trunc('week', discharge_date)::DATE AS week_start, admission_type, count(*) AS discharges
+        FROM a WHERE discharge_date IS NOT NULL GROUP BY ALL)
+SELECT coalesce(adm.week_start, dis.week_start) AS week_start, coalesce(adm.admission_type, dis.admission_type)
+       AS admission_type, coalesce(admissions, 0) AS admissions, coalesce(discharges, 0) AS discharges
+FROM adm FULL JOIN dis ON adm.week_start = dis.week_start AND adm.admission_type IS NOT DISTINCT FROM dis.admission_type
+"""

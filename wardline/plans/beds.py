@@ -38,7 +38,7 @@ def unoccupied_beds(spark: SparkSession, root: str) -> DataFrame:
     return bed.join(held_beds(read(spark, root, "patient_bed")), "bed_id", "left_anti").select("bed_id", "care_level")
 
 
-# Written in the set form of the original view, to check the anti-join rewrite.
+# Written in set form (beds never used, plus used beds without an open stay), to check the anti-join rewrite.
 UNOCCUPIED_BEDS_SQL = """
 SELECT t.bed_id, b.care_level
 FROM ((SELECT DISTINCT bed_id FROM bed EXCEPT SELECT DISTINCT bed_id FROM patient_bed)
@@ -119,3 +119,48 @@ SELECT care_level, count(*) AS beds,
          AS free_beds
 FROM bed GROUP BY care_level
 """
+
+
+def bed_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Per bed named by stored stays: how many stays it held and the idle time between consecutive stays.
+
+    Stays with a start date are put in order per bed (start date, then stay
+    id); the idle time after a stay is the next stay's start minus this stay's
+    end, in hours, negative when stays overlap.  The order is numbered with
+    range slices and the next stay found by a join on the number, so a very busy
+    bed is not gathered into one task.
+    """
+    from ..operators.ordering import global_index
+    stays = read(spark, root, "patient_bed").filter(F.col("bed_id").isNotNull())
+    timed = stays.filter(F.col("start_date").isNotNull()).select("bed_id", "patient_bed_id", "start_date",
+                                                                 "end_date")
+    ordered = global_index(timed, ["bed_id", "start_date", "patient_bed_id"], "_g")
+    following = ordered.select((F.col("_g") - 1).alias("_g"), F.col("bed_id").alias("_next_bed"),
+                               F.col("start_date").alias("_next_start"))
+    idle = (ordered.join(following, "_g")
+            .filter((F.col("_next_bed") == F.col("bed_id")) & F.col("end_date").isNotNull())
+            .select("bed_id", (F.timestamp_diff("MICROSECOND", F.col("end_date"), F.col("_next_start"))
+                               / F.lit(3_600_000_000)).alias("idle_hours")))
+    gaps = idle.groupBy("bed_id").agg(F.count(F.lit(1)).alias("turnovers"),
+                                      F.avg("idle_hours").alias("mean_idle_hours"),
+                                      F.min("idle_hours").alias("min_idle_hours"))
+    counts = stays.groupBy("bed_id").agg(F.count(F.lit(1)).alias("stays"))
+    return (counts.join(gaps, "bed_id", "left")
+            .select("bed_id", "stays", F.coalesce("turnovers", F.lit(0)).alias("turnovers"),
+                    "mean_idle_hours", "min_idle_hours"))
+
+
+BED_TURNOVER_SQL = """
+WITH ordered AS (
+  SELECT bed_id, end_date,
+         lead(start_date) OVER (PARTITION BY bed_id ORDER BY start_date, patient_bed_id) AS next_start
+  FROM patient_bed WHERE bed_id IS NOT NULL AND start_date IS NOT NULL),
+gaps AS (
+  SELECT bed_id, count(*) AS turnovers,
+         avg(date_diff('microsecond', end_date, next_start) / 3600000000.0) AS mean_idle_hours,
+         min(date_diff('microsecond', end_date, next_start) / 3600000000.0) AS min_idle_hours
+  FROM ordered WHERE next_start IS NOT NULL AND end_date IS NOT NULL GROUP BY bed_id),
+counts AS (SELECT bed_id, count(*) AS stays FROM patient_bed WHERE bed_id IS NOT NULL GROUP BY bed_id)
+SELECT c.bed_id, c.stays, coalesce(g.turnovers, 0) AS turnovers, g.mean_idle_hours, g.min_idle_hours
+FROM counts c LEFT JOIN gaps g ON c.bed_id = g.bed_id
+"""
