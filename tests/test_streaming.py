@@ -107,3 +107,17 @@ def test_treatment_stream_validation_equals_batch(spark, feed_root, tmp_path):
                                                         max_files_per_trigger=1)
     expected = loads.load_treatment_results(spark, data_dir("odd"), out_dir=str(tmp_path / "batch"))
     assert rows(got.toPandas()) == rows(expected.toPandas())
+
+
+def test_starting_batch_rules():
+    from wardline.streaming.stay_feed import starting_batch
+    t = lambda n: (n, 0)  # positions compared as tuples
+    in_order = {0: (t(1), t(3)), 1: (t(4), t(6)), 2: (t(7), t(9))}
+    assert starting_batch(in_order, 2) == 1
+    late = {0: (t(1), t(3)), 1: (t(4), t(6)), 2: (t(5), t(9))}
+    assert starting_batch(late, 2) == 0
+    very_late = {0: (t(1), t(3)), 1: (t(4), t(6)), 2: (t(0), t(9))}
+    assert starting_batch(very_late, 2) is None
+    with_empty = {0: (t(1), t(3)), 1: (None, None), 2: (t(4), t(5))}
+    assert starting_batch(with_empty, 2) == 1
+    assert starting_batch({0: (t(1), t(2))}, 0) is None

@@ -5,17 +5,23 @@ Statements must take effect in the order they ran (``changed_at``, then
 change what every later statement did.  Each micro-batch therefore
 
 1. appends its new changes (each ``change_id`` once, by streaming
-   ``dropDuplicates``) to a change log, in a folder named by its batch id;
-2. replays the whole log over the starting tables with the batch replay
-   (``operators.replay``), which places late rows in execution order;
-3. writes the resulting stay table, admission table and occupancy counts
-   under the same batch id.
-
-The state lives in tables, not in the driver.  A batch run again after a
-failure rewrites its own log folder with the same rows and recomputes the same
-state, so replays are idempotent, and a restart continues from the checkpoint
-without applying a statement twice.  The cost of a batch grows with the whole
-log; see the notes on scaling in the README.
+   ``dropDuplicates``) to a change log, in a folder named by its batch id, and
+   records the earliest and latest statement position it holds;
+2. picks the newest earlier batch whose state can be the starting point: every
+   statement it has applied runs before every statement logged after it.  When
+   rows arrive in order that is the previous batch, so only the new rows are
+   replayed; a late row moves the starting point back just far enough, and
+   with no such batch the replay starts from the original tables;
+3. replays the log rows after that starting point over its stay and admission
+   tables with the batch replay (``operators.replay``), which puts late rows
+   in execution order, and writes the resulting stay table, admission table
+   and occupancy counts under the batch id.
+
+The state lives in tables, not in the driver; the driver only reads one small
+row of positions per batch to pick the starting point.  A batch run again
+after a failure rewrites its own folders with the same rows and recomputes the
+same state, so replays are idempotent, and a restart continues from the
+checkpoint without applying a statement twice.
 """
 
 from __future__ import annotations
@@ -49,6 +55,48 @@ def bed_occupancy(stays: DataFrame, bed: DataFrame) -> DataFrame:
             .withColumn("free_beds", F.col("beds") - F.col("occupied_beds")))
 
 
+POSITIONS = T.StructType([
+    T.StructField("first_at", T.TimestampNTZType()), T.StructField("first_statement", T.LongType()),
+    T.StructField("last_at", T.TimestampNTZType()), T.StructField("last_statement", T.LongType()),
+    T.StructField("base", T.LongType()),
+])
+
+
+def _positions(batch: DataFrame) -> tuple:
+    """Earliest and latest statement position, (changed_at, statement_id), among a batch's rows."""
+    per_statement = batch.groupBy("statement_id").agg(F.min("changed_at").alias("at"))
+    row = per_statement.agg(F.min(F.struct("at", "statement_id")).alias("lo"),
+                            F.max(F.struct("at", "statement_id")).alias("hi")).first()
+    lo = tuple(row["lo"]) if row["lo"] is not None else None
+    hi = tuple(row["hi"]) if row["hi"] is not None else None
+    return lo, hi
+
+
+def starting_batch(ranges: dict[int, tuple], batch_id: int) -> int | None:
+    """The newest batch before ``batch_id`` whose applied statements all run before every later logged one.
+
+    ``ranges`` maps each batch id to the (earliest, latest) positions of its rows;
+    empty batches have ``(None, None)``.  Returns None when the replay must start
+    from the original tables.
+    """
+    latest_through: dict[int, tuple | None] = {}
+    running = None
+    for b in range(batch_id + 1):
+        _, hi = ranges.get(b, (None, None))
+        if hi is not None and (running is None or hi > running):
+            running = hi
+        latest_through[b] = running
+    earliest_after = None
+    for b in range(batch_id, 0, -1):
+        lo, _ = ranges.get(b, (None, None))
+        if lo is not None and (earliest_after is None or lo < earliest_after):
+            earliest_after = lo
+        done = latest_through[b - 1]
+        if done is None or earliest_after is None or done < earliest_after:
+            return b - 1
+    return None
+
+
 def run_stay_feed(spark: SparkSession, root: str, out_dir: str, max_files_per_trigger: int | None = None) -> int:
     """Process the stay feed as a stream into the state tables under ``out_dir``; returns the last batch id."""
     stored = read_table(spark, root, "patient_bed")
@@ -59,12 +107,30 @@ def run_stay_feed(spark: SparkSession, root: str, out_dir: str, max_files_per_tr
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/log", batch_id)
-        log = read_sink(spark, f"{out_dir}/log", STAY_CHANGE.schema, through=batch_id)
-        result = replay_stays(log, stored, bed)
+        logged = spark.read.schema(STAY_CHANGE.schema).parquet(f"{out_dir}/log/batch_id={batch_id}")
+        lo, hi = _positions(logged)
+        earlier = read_sink(spark, f"{out_dir}/positions", POSITIONS, through=batch_id - 1, keep_batch=True).collect()
+        ranges = {r["batch_id"]: ((r["first_at"], r["first_statement"]) if r["first_at"] is not None else None,
+                                  (r["last_at"], r["last_statement"]) if r["last_at"] is not None else None)
+                  for r in earlier}
+        ranges[batch_id] = (lo, hi)
+        base = starting_batch(ranges, batch_id)
+        if base is None:
+            start_stays, start_admission = stored, admission
+            log = read_sink(spark, f"{out_dir}/log", STAY_CHANGE.schema, through=batch_id)
+        else:
+            start_stays = spark.read.parquet(f"{out_dir}/patient_bed/batch_id={base}")
+            start_admission = spark.read.parquet(f"{out_dir}/admission/batch_id={base}")
+            log = read_sink(spark, f"{out_dir}/log", STAY_CHANGE.schema, through=batch_id, keep_batch=True)
+            log = log.filter(F.col("batch_id") > base).drop("batch_id")
+        result = replay_stays(log, start_stays, bed)
         write_batch(result.stays, f"{out_dir}/patient_bed", batch_id)
-        write_batch(apply_discharges(admission, result.discharges), f"{out_dir}/admission", batch_id)
+        write_batch(apply_discharges(start_admission, result.discharges), f"{out_dir}/admission", batch_id)
         write_batch(bed_occupancy(spark.read.parquet(f"{out_dir}/patient_bed/batch_id={batch_id}"), bed),
                     f"{out_dir}/occupancy", batch_id)
+        position = [(lo[0] if lo else None, lo[1] if lo else None, hi[0] if hi else None, hi[1] if hi else None,
+                     base)]
+        write_batch(spark.createDataFrame(position, POSITIONS), f"{out_dir}/positions", batch_id)
         last["batch"] = batch_id
 
     run_to_end(changes.writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
