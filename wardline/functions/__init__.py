@@ -1,0 +1 @@
+"""Column expressions: dates and ages, text comparisons and column encryption."""

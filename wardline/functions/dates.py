@@ -44,8 +44,11 @@ def day_boundaries(start: Column | str, end: Column | str) -> Column:
 def hour_boundaries(start: Column | str, end: Column | str) -> Column:
     """Hour boundaries crossed from ``start`` to ``end`` (whole days times 24 plus the hour change)."""
     s, e = _col(start), _col(end)
-    hour_of = lambda c: F.coalesce(F.hour(c.cast("timestamp_ntz")), F.lit(0))
-    return day_boundaries(s, e).cast("long") * 24 + hour_of(e) - hour_of(s)
+    return day_boundaries(s, e).cast("long") * 24 + _hour_of(e) - _hour_of(s)
+
+
+def _hour_of(c: Column) -> Column:
+    return F.coalesce(F.hour(c.cast("timestamp_ntz")), F.lit(0))
 
 
 def int_divide(a: Column, b: int) -> Column:

@@ -1,0 +1 @@
+"""Streaming jobs with checkpoints and idempotent micro-batch sinks."""
