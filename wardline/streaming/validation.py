@@ -7,17 +7,20 @@ child key (one physician with a tenth of all courses) is looked up inside each
 task instead of being gathered into one shuffle partition.
 
 The primary-key rule spans batches: a key seen again in a later batch makes
-every row holding it fail, including rows already accepted.  Each batch
-therefore writes
-
-* its rows, split into the accepted and quarantine sinks, with the key rule
-  judged against all earlier batches and the batch itself, and
-* the keys it found repeated, as retractions.
-
-Reading the sinks applies the retractions: an accepted row whose key was later
-repeated counts as quarantined with ``primary_key`` added.  Writes go to
-batch-id folders, so rerunning a batch after a failure is harmless, and the
-query checkpoint makes a restart continue without losing or repeating rows.
+every row holding it fail, including rows already accepted.  Two streaming
+queries read the same source:
+
+* the row query judges every other rule and writes each batch's rows to the
+  accepted or the quarantine sink;
+* the key query is a streaming count per key (``groupBy(key).count()`` in
+  update mode), whose running totals live in the state store; each batch it
+  writes the keys whose total passed one, as retractions.
+
+Each batch of either query touches only its own rows and keys, never the rows
+written before.  Reading the sinks applies the retractions: a row whose key
+was repeated counts as quarantined with ``primary_key`` added.  Writes go to
+batch-id folders, so rerunning a batch after a failure is harmless, and each
+query's checkpoint makes a restart continue without losing or repeating rows.
 """
 
 from __future__ import annotations
@@ -49,33 +52,28 @@ def _add_rule(violations: str, hit: str, rule: str) -> F.Column:
 
 def stream_validated_load(spark: SparkSession, stream: DataFrame, spec: TableSpec,
                           check_rows: Callable[[DataFrame], DataFrame], out_dir: str) -> DataFrame:
-    """Validate ``stream`` batch by batch into accepted, quarantine and retraction sinks; return the final rows."""
+    """Validate ``stream`` into accepted, quarantine and retraction sinks; return the final rows."""
     key: Sequence[str] = spec.key
-    schema = _validated_schema(spec)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def rows_sink(batch: DataFrame, batch_id: int) -> None:
         checked = check_rows(batch).persist()
         try:
-            present = F.lit(True)
-            for c in key:
-                present = present & F.col(c).isNotNull()
-            earlier = (read_sink(spark, f"{out_dir}/accepted", schema, through=batch_id - 1)
-                       .unionByName(read_sink(spark, f"{out_dir}/quarantine", schema, through=batch_id - 1))
-                       .select(*key).filter(present).distinct())
-            here = checked.filter(present).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-            repeated = (here.filter(F.col("_n") > 1).select(*key)
-                        .unionByName(here.select(*key).join(earlier, list(key), "left_semi"))
-                        .distinct())
-            write_batch(repeated, f"{out_dir}/retractions", batch_id)
-            judged = (checked.join(repeated.withColumn("_repeated", F.lit(True)), list(key), "left")
-                      .withColumn("violations", _add_rule("violations", "_repeated", "primary_key"))
-                      .select(*schema.names))
-            write_batch(judged.filter(F.size("violations") == 0), f"{out_dir}/accepted", batch_id)
-            write_batch(judged.filter(F.size("violations") > 0), f"{out_dir}/quarantine", batch_id)
+            write_batch(checked.filter(F.size("violations") == 0), f"{out_dir}/accepted", batch_id)
+            write_batch(checked.filter(F.size("violations") > 0), f"{out_dir}/quarantine", batch_id)
         finally:
             checked.unpersist()
 
-    run_to_end(stream.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
+    def keys_sink(counts: DataFrame, batch_id: int) -> None:
+        write_batch(counts.filter(F.col("rows") > 1).select(*key), f"{out_dir}/retractions", batch_id)
+
+    present = F.lit(True)
+    for c in key:
+        present = present & F.col(c).isNotNull()
+    counts = stream.filter(present).groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
+    keys_query = (counts.writeStream.outputMode("update").foreachBatch(keys_sink)
+                  .option("checkpointLocation", f"{out_dir}/checkpoint-keys").trigger(availableNow=True).start())
+    run_to_end(stream.writeStream.foreachBatch(rows_sink), f"{out_dir}/checkpoint-rows")
+    keys_query.awaitTermination()
     return read_validated_stream(spark, spec, out_dir)
 
 
@@ -104,7 +102,10 @@ def stream_admission_validation(spark: SparkSession, root: str, out_dir: str | N
     patient = read_table(spark, root, "patient")
     small = _checked_parents({"patient": (patient, "patient_id")})
     stream = stream_table(spark, root, "admission", max_files_per_trigger)
-    check = lambda batch: validate_admissions(batch, patient, as_of, check_keys=False, broadcast_parents=small)
+
+    def check(batch: DataFrame) -> DataFrame:
+        return validate_admissions(batch, patient, as_of, check_keys=False, broadcast_parents=small)
+
     return stream_validated_load(spark, stream, ADMISSION, check, out_dir)
 
 
@@ -118,6 +119,9 @@ def stream_treatment_result_validation(spark: SparkSession, root: str, out_dir:
     small = _checked_parents({"physician": (physician, "physician_id"), "treatment": (treatment, "treatment_id"),
                               "patient": (patient, "patient_id")})
     stream = stream_table(spark, root, "treatment_result", max_files_per_trigger)
-    check = lambda batch: validate_treatment_results(batch, physician, treatment, patient, check_keys=False,
-                                                     broadcast_parents=small)
+
+    def check(batch: DataFrame) -> DataFrame:
+        return validate_treatment_results(batch, physician, treatment, patient, check_keys=False,
+                                          broadcast_parents=small)
+
     return stream_validated_load(spark, stream, TREATMENT_RESULT, check, out_dir)
