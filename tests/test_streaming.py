@@ -7,6 +7,7 @@ checks that a restart from the checkpoint neither loses nor repeats rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -16,6 +17,7 @@ import pytest
 
 from tests.compare import rows
 from tests.conftest import data_dir
+from wardline.model import ADMISSION, PATIENT_BED
 from wardline.plans import loads, stays
 from wardline.streaming import bed_assignments, stay_feed, validation
 
@@ -63,7 +65,7 @@ def test_discharges_and_occupancy_stream_equal_batch(spark, feed_root, tmp_path)
     out = str(tmp_path / "out")
     last = stay_feed.run_stay_feed(spark, feed_root, out, max_files_per_trigger=1)
     assert last >= 3
-    streamed = stay_feed.latest_state(spark, out, "admission", stay_feed.ADMISSION.schema).toPandas()
+    streamed = stay_feed.latest_state(spark, out, "admission", ADMISSION.schema).toPandas()
     batch = stays.apply_stay_changes(spark, data_dir("odd"), out_dir=str(tmp_path / "batch")).toPandas()
     assert rows(streamed) == rows(batch, streamed.columns)
     occupancy = stay_feed.latest_state(spark, out, "occupancy", stay_feed.OCCUPANCY).toPandas()
@@ -109,15 +111,26 @@ def test_treatment_stream_validation_equals_batch(spark, feed_root, tmp_path):
     assert rows(got.toPandas()) == rows(expected.toPandas())
 
 
-def test_starting_batch_rules():
-    from wardline.streaming.stay_feed import starting_batch
-    t = lambda n: (n, 0)  # positions compared as tuples
-    in_order = {0: (t(1), t(3)), 1: (t(4), t(6)), 2: (t(7), t(9))}
-    assert starting_batch(in_order, 2) == 1
-    late = {0: (t(1), t(3)), 1: (t(4), t(6)), 2: (t(5), t(9))}
-    assert starting_batch(late, 2) == 0
-    very_late = {0: (t(1), t(3)), 1: (t(4), t(6)), 2: (t(0), t(9))}
-    assert starting_batch(very_late, 2) is None
-    with_empty = {0: (t(1), t(3)), 1: (None, None), 2: (t(4), t(5))}
-    assert starting_batch(with_empty, 2) == 1
-    assert starting_batch({0: (t(1), t(2))}, 0) is None
+def test_snapshot_choice():
+    from wardline.streaming.stay_feed import choose_snapshot
+    day = lambda n: dt.datetime(2021, 10, n)
+    progress = {0: {"earliest": day(1), "horizon": None, "snapshot": None},
+                1: {"earliest": day(5), "horizon": day(3), "snapshot": 1},
+                2: {"earliest": day(8), "horizon": day(6), "snapshot": 2}}
+    assert choose_snapshot(progress, 3, day(9)) == (day(6), 2)
+    assert choose_snapshot(progress, 3, day(4)) == (day(3), 1)   # late row: older snapshot
+    assert choose_snapshot(progress, 3, day(2)) == (None, None)  # later than any horizon: original tables
+    assert choose_snapshot(progress, 3, None) == (day(6), 2)     # empty batch
+    assert choose_snapshot({}, 0, day(1)) == (None, None)
+
+
+@pytest.mark.parametrize("lateness_days", [1, 10])
+def test_short_lateness_still_exact(spark, feed_root, tmp_path, lateness_days):
+    out = str(tmp_path / "out")
+    stay_feed.run_stay_feed(spark, feed_root, out, max_files_per_trigger=1, lateness=dt.timedelta(days=lateness_days))
+    streamed = stay_feed.latest_state(spark, out, "admission", ADMISSION.schema).toPandas()
+    batch = stays.apply_stay_changes(spark, data_dir("odd"), out_dir=str(tmp_path / "batch")).toPandas()
+    assert rows(streamed) == rows(batch, streamed.columns)
+    stays_now = stay_feed.latest_state(spark, out, "patient_bed", PATIENT_BED.schema).toPandas()
+    expected = stays.replay_stays(spark, data_dir("odd")).toPandas()
+    assert rows(stays_now) == rows(expected, stays_now.columns)

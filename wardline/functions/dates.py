@@ -24,10 +24,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A timestamp without time zone, built from its text so no session or local time zone touches it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def clock(as_of: dt.datetime | None = None) -> Column:
     """The clock as a timestamp without time zone; defaults to the current time, read once."""
     value = as_of if as_of is not None else dt.datetime.now().replace(microsecond=0)
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 def parse_date_text(text: Column | str) -> Column:

@@ -2,34 +2,49 @@
 
 Statements must take effect in the order they ran (``changed_at``, then
 ``statement_id``), whatever order they arrive in, so a late statement can
-change what every later statement did.  Each micro-batch therefore
-
-1. appends its new changes (each ``change_id`` once, by streaming
-   ``dropDuplicates``) to a change log, in a folder named by its batch id, and
-   records the earliest and latest statement position it holds;
-2. picks the newest earlier batch whose state can be the starting point: every
-   statement it has applied runs before every statement logged after it.  When
-   rows arrive in order that is the previous batch, so only the new rows are
-   replayed; a late row moves the starting point back just far enough, and
-   with no such batch the replay starts from the original tables;
-3. replays the log rows after that starting point over its stay and admission
-   tables with the batch replay (``operators.replay``), which puts late rows
-   in execution order, and writes the resulting stay table, admission table
-   and occupancy counts under the batch id.
-
-The state lives in tables, not in the driver; the driver only reads one small
-row of positions per batch to pick the starting point.  A batch run again
-after a failure rewrites its own folders with the same rows and recomputes the
-same state, so replays are idempotent, and a restart continues from the
-checkpoint without applying a statement twice.
+change what every later statement did.  A statement's position is the
+earliest ``changed_at`` among its rows.
+
+The job keeps two kinds of state, both as tables under its output folder:
+
+* a **settled snapshot**: the stay and admission tables after every statement
+  positioned before a horizon.  The horizon trails the latest position seen
+  by an allowed lateness (30 days by default), and never moves back;
+* the **current state** after every statement logged so far, which is the
+  job's output.
+
+Each micro-batch
+
+1. appends its changes (each ``change_id`` once, by streaming
+   ``dropDuplicates``) to a change log, and the earliest time of each of its
+   statements to a statement index, both in folders named by its batch id;
+2. picks the newest settled snapshot that no logged row has arrived before:
+   its horizon is at or before the position of every statement logged after
+   it.  If rows arrive later than the allowed lateness, it falls back to an
+   older snapshot or to the original tables, so the result stays exact;
+3. replays the log rows at or after that horizon (the unsettled tail: late
+   rows within the lateness plus new ones) over the snapshot with the batch
+   replay (``operators.replay``), and writes the current stay table,
+   admission table and occupancy counts;
+4. moves the horizon forward when it can, by replaying the part of the tail
+   before the new horizon over the same snapshot.
+
+So a batch replays the rows of roughly the allowed lateness, not the whole
+log.  The driver reads only one row of positions per batch to pick the
+snapshot.  A batch run again after a failure rewrites its own folders with the
+same rows and recomputes the same state, so replays are idempotent.  A
+restart continues from the checkpoint without applying a statement twice.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.dates import ntz_literal
 from ..model import ADMISSION, STAY_CHANGE
 from ..operators.replay import apply_discharges, replay_stays
 from ..session import work_dir
@@ -55,49 +70,39 @@ def bed_occupancy(stays: DataFrame, bed: DataFrame) -> DataFrame:
             .withColumn("free_beds", F.col("beds") - F.col("occupied_beds")))
 
 
-POSITIONS = T.StructType([
-    T.StructField("first_at", T.TimestampNTZType()), T.StructField("first_statement", T.LongType()),
-    T.StructField("last_at", T.TimestampNTZType()), T.StructField("last_statement", T.LongType()),
-    T.StructField("base", T.LongType()),
+INDEX = T.StructType([T.StructField("statement_id", T.LongType()), T.StructField("at", T.TimestampNTZType())])
+PROGRESS = T.StructType([
+    T.StructField("earliest", T.TimestampNTZType()),   # earliest position among this batch's statements
+    T.StructField("latest_seen", T.TimestampNTZType()),  # latest changed_at logged so far
+    T.StructField("horizon", T.TimestampNTZType()),    # settled snapshot horizon after this batch (NULL: none)
+    T.StructField("snapshot", T.LongType()),           # batch id whose folder holds that snapshot
 ])
 
-
-def _positions(batch: DataFrame) -> tuple:
-    """Earliest and latest statement position, (changed_at, statement_id), among a batch's rows."""
-    per_statement = batch.groupBy("statement_id").agg(F.min("changed_at").alias("at"))
-    row = per_statement.agg(F.min(F.struct("at", "statement_id")).alias("lo"),
-                            F.max(F.struct("at", "statement_id")).alias("hi")).first()
-    lo = tuple(row["lo"]) if row["lo"] is not None else None
-    hi = tuple(row["hi"]) if row["hi"] is not None else None
-    return lo, hi
+DEFAULT_LATENESS = dt.timedelta(days=30)
 
 
-def starting_batch(ranges: dict[int, tuple], batch_id: int) -> int | None:
-    """The newest batch before ``batch_id`` whose applied statements all run before every later logged one.
+def choose_snapshot(progress: dict[int, dict], batch_id: int, earliest: dt.datetime | None):
+    """The newest earlier batch whose settled snapshot is still valid, as (horizon, snapshot batch).
 
-    ``ranges`` maps each batch id to the (earliest, latest) positions of its rows;
-    empty batches have ``(None, None)``.  Returns None when the replay must start
-    from the original tables.
+    A snapshot with horizon ``h`` is valid when every statement logged after it
+    is positioned at or after ``h``.  ``progress`` maps earlier batch ids to
+    their recorded ``earliest``, ``horizon`` and ``snapshot``.  Returns
+    ``(None, None)`` when the replay must start from the original tables.
     """
-    latest_through: dict[int, tuple | None] = {}
-    running = None
-    for b in range(batch_id + 1):
-        _, hi = ranges.get(b, (None, None))
-        if hi is not None and (running is None or hi > running):
-            running = hi
-        latest_through[b] = running
-    earliest_after = None
-    for b in range(batch_id, 0, -1):
-        lo, _ = ranges.get(b, (None, None))
-        if lo is not None and (earliest_after is None or lo < earliest_after):
-            earliest_after = lo
-        done = latest_through[b - 1]
-        if done is None or earliest_after is None or done < earliest_after:
-            return b - 1
-    return None
-
-
-def run_stay_feed(spark: SparkSession, root: str, out_dir: str, max_files_per_trigger: int | None = None) -> int:
+    running = earliest
+    for b in range(batch_id - 1, -1, -1):
+        row = progress.get(b)
+        if row is None:
+            continue
+        if row["horizon"] is not None and (running is None or row["horizon"] <= running):
+            return row["horizon"], row["snapshot"]
+        if row["earliest"] is not None and (running is None or row["earliest"] < running):
+            running = row["earliest"]
+    return None, None
+
+
+def run_stay_feed(spark: SparkSession, root: str, out_dir: str, max_files_per_trigger: int | None = None,
+                  lateness: dt.timedelta = DEFAULT_LATENESS) -> int:
     """Process the stay feed as a stream into the state tables under ``out_dir``; returns the last batch id."""
     stored = read_table(spark, root, "patient_bed")
     bed = read_table(spark, root, "bed")
@@ -107,30 +112,46 @@ def run_stay_feed(spark: SparkSession, root: str, out_dir: str, max_files_per_tr
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/log", batch_id)
-        logged = spark.read.schema(STAY_CHANGE.schema).parquet(f"{out_dir}/log/batch_id={batch_id}")
-        lo, hi = _positions(logged)
-        earlier = read_sink(spark, f"{out_dir}/positions", POSITIONS, through=batch_id - 1, keep_batch=True).collect()
-        ranges = {r["batch_id"]: ((r["first_at"], r["first_statement"]) if r["first_at"] is not None else None,
-                                  (r["last_at"], r["last_statement"]) if r["last_at"] is not None else None)
-                  for r in earlier}
-        ranges[batch_id] = (lo, hi)
-        base = starting_batch(ranges, batch_id)
-        if base is None:
+        new = spark.read.schema(STAY_CHANGE.schema).parquet(f"{out_dir}/log/batch_id={batch_id}")
+        write_batch(new.groupBy("statement_id").agg(F.min("changed_at").alias("at")), f"{out_dir}/index", batch_id)
+        index = read_sink(spark, f"{out_dir}/index", INDEX, through=batch_id)
+        touched = new.select("statement_id").distinct()
+        earliest = (index.join(touched, "statement_id", "left_semi").groupBy("statement_id")
+                    .agg(F.min("at").alias("at")).agg(F.min("at")).first()[0])
+        latest_new = new.agg(F.max("changed_at")).first()[0]
+        progress = {r["batch_id"]: r.asDict() for r in
+                    read_sink(spark, f"{out_dir}/progress", PROGRESS, through=batch_id - 1, keep_batch=True).collect()}
+        seen = [v for v in [latest_new, *(r["latest_seen"] for r in progress.values())] if v is not None]
+        latest_seen = max(seen) if seen else None
+
+        horizon, snapshot = choose_snapshot(progress, batch_id, earliest)
+        if snapshot is None:
             start_stays, start_admission = stored, admission
-            log = read_sink(spark, f"{out_dir}/log", STAY_CHANGE.schema, through=batch_id)
         else:
-            start_stays = spark.read.parquet(f"{out_dir}/patient_bed/batch_id={base}")
-            start_admission = spark.read.parquet(f"{out_dir}/admission/batch_id={base}")
-            log = read_sink(spark, f"{out_dir}/log", STAY_CHANGE.schema, through=batch_id, keep_batch=True)
-            log = log.filter(F.col("batch_id") > base).drop("batch_id")
-        result = replay_stays(log, start_stays, bed)
+            start_stays = spark.read.parquet(f"{out_dir}/settled/batch_id={snapshot}/patient_bed")
+            start_admission = spark.read.parquet(f"{out_dir}/settled/batch_id={snapshot}/admission")
+        log = read_sink(spark, f"{out_dir}/log", STAY_CHANGE.schema, through=batch_id)
+        positions = index.groupBy("statement_id").agg(F.min("at").alias("_pos"))
+        if horizon is not None:
+            log = log.filter(F.col("changed_at") >= ntz_literal(horizon))
+            positions = positions.filter(F.col("_pos") >= ntz_literal(horizon))
+        tail = log.join(positions, "statement_id").checkpoint(eager=True)
+
+        result = replay_stays(tail.drop("_pos"), start_stays, bed)
         write_batch(result.stays, f"{out_dir}/patient_bed", batch_id)
         write_batch(apply_discharges(start_admission, result.discharges), f"{out_dir}/admission", batch_id)
         write_batch(bed_occupancy(spark.read.parquet(f"{out_dir}/patient_bed/batch_id={batch_id}"), bed),
                     f"{out_dir}/occupancy", batch_id)
-        position = [(lo[0] if lo else None, lo[1] if lo else None, hi[0] if hi else None, hi[1] if hi else None,
-                     base)]
-        write_batch(spark.createDataFrame(position, POSITIONS), f"{out_dir}/positions", batch_id)
+
+        new_horizon = latest_seen - lateness if latest_seen is not None else None
+        if new_horizon is not None and (horizon is None or new_horizon > horizon):
+            settled = replay_stays(tail.filter(F.col("_pos") < ntz_literal(new_horizon)).drop("_pos"), start_stays, bed)
+            folder = f"{out_dir}/settled/batch_id={batch_id}"
+            settled.stays.write.mode("overwrite").parquet(f"{folder}/patient_bed")
+            apply_discharges(start_admission, settled.discharges).write.mode("overwrite").parquet(f"{folder}/admission")
+            horizon, snapshot = new_horizon, batch_id
+        row = [(earliest, latest_seen, horizon, snapshot)]
+        write_batch(spark.createDataFrame(row, PROGRESS), f"{out_dir}/progress", batch_id)
         last["batch"] = batch_id
 
     run_to_end(changes.writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
@@ -145,17 +166,18 @@ def latest_state(spark: SparkSession, out_dir: str, name: str, schema: T.StructT
 
 
 def stream_discharges(spark: SparkSession, root: str, out_dir: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, lateness: dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
     """The admission table after the streamed feed, equal to the batch replay of the whole feed."""
     out_dir = out_dir or work_dir(spark, "stream_discharges")
-    run_stay_feed(spark, root, out_dir, max_files_per_trigger)
+    run_stay_feed(spark, root, out_dir, max_files_per_trigger, lateness)
     return latest_state(spark, out_dir, "admission", ADMISSION.schema)
 
 
 def stream_bed_occupancy(spark: SparkSession, root: str, out_dir: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         lateness: dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
     """Bed occupancy per care level after the streamed feed."""
     out_dir = out_dir or work_dir(spark, "stream_bed_occupancy")
-    run_stay_feed(spark, root, out_dir, max_files_per_trigger)
+    run_stay_feed(spark, root, out_dir, max_files_per_trigger, lateness)
     return latest_state(spark, out_dir, "occupancy", OCCUPANCY)
 
