@@ -40,3 +40,12 @@ def test_validation_has_no_python(spark):
     validated = loads.validate_admissions(*(loads.read(spark, data_dir("sf0.001"), t) for t in ("admission", "patient")))
     text = plan_text(validated)
     assert "EvalPython" not in text
+
+
+def test_replay_has_no_single_partition_step(spark):
+    from wardline.plans import stays
+    result = stays.replay_feed(spark, data_dir("sf0.001"))
+    for df in (result.stays, result.discharges, result.firings, result.inserts):
+        text = plan_text(df)
+        assert "SinglePartition" not in text
+        assert "EvalPython" not in text

@@ -233,9 +233,9 @@ def load_verdicts(spark: SparkSession, root: str, key: bytes | str | None, out_d
     return spark.createDataFrame(rows, "table_name string, input_rows long, rejected_rows long, accepted boolean")
 
 
-def _rules_sql(spec, parents: dict[str, str], extra: dict[str, str], source: str = "") -> str:
-    """DuckDB query giving the rows of ``spec``'s table with their violations, for checking the loaders."""
-    src = source or spec.name
+def _rules_sql(spec, parents: dict[str, str], extra: dict[str, str]) -> str:
+    """DuckDB expression listing a row's violations, for stating the loaders' results in SQL."""
+    src = spec.name
     conds = {"not_null": " OR ".join(f"t.{c} IS NULL" for c in spec.required)}
     nn = " AND ".join(f"t.{k} IS NOT NULL" for k in spec.key)
     conds["primary_key"] = (f"{nn} AND (SELECT count(*) FROM {src} u WHERE "
