@@ -23,6 +23,7 @@ CASES = {
                                          admissions.LENGTH_OF_STAY_BY_ADMISSION_TYPE_SQL),
     "open_stays": (beds.open_stays, beds.OPEN_STAYS_SQL),
     "bed_turnover": (beds.bed_turnover, beds.BED_TURNOVER_SQL),
+    "stay_admission_mismatch": (beds.stay_admission_mismatch, beds.STAY_ADMISSION_MISMATCH_SQL),
     "admissions_by_week": (admissions.admissions_by_week, admissions.ADMISSIONS_BY_WEEK_SQL),
     "unoccupied_beds": (beds.unoccupied_beds, beds.UNOCCUPIED_BEDS_SQL),
     "beds_never_used": (beds.beds_never_used, beds.BEDS_NEVER_USED_SQL),

@@ -164,3 +164,37 @@ counts AS (SELECT bed_id, count(*) AS stays FROM patient_bed WHERE bed_id IS NOT
 SELECT c.bed_id, c.stays, coalesce(g.turnovers, 0) AS turnovers, g.mean_idle_hours, g.min_idle_hours
 FROM counts c LEFT JOIN gaps g ON c.bed_id = g.bed_id
 """
+
+
+def stay_admission_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Patients whose open bed stays and open admissions disagree: one without the other.
+
+    ``kind`` is ``stay_without_admission`` for a patient holding a bed with no
+    open admission, and ``admission_without_stay`` for an open admission with
+    no bed held.  Both sides are first reduced to one row per patient, so the
+    full outer join never multiplies rows.
+    """
+    stays = (read(spark, root, "patient_bed").filter(F.col("end_date").isNull() & F.col("patient_id").isNotNull())
+             .groupBy("patient_id").agg(F.count(F.lit(1)).alias("open_stays")))
+    admitted = (read(spark, root, "admission")
+                .filter(F.col("discharge_date").isNull() & F.col("patient_id").isNotNull())
+                .groupBy("patient_id").agg(F.count(F.lit(1)).alias("open_admissions")))
+    both = stays.join(admitted, "patient_id", "full")
+    kind = (F.when(F.col("open_admissions").isNull(), F.lit("stay_without_admission"))
+            .when(F.col("open_stays").isNull(), F.lit("admission_without_stay")))
+    return (both.select("patient_id", F.coalesce("open_stays", F.lit(0)).alias("open_stays"),
+                        F.coalesce("open_admissions", F.lit(0)).alias("open_admissions"), kind.alias("kind"))
+            .filter(F.col("kind").isNotNull()))
+
+
+STAY_ADMISSION_MISMATCH_SQL = """
+WITH s AS (SELECT patient_id, count(*) AS open_stays FROM patient_bed
+           WHERE end_date IS NULL AND patient_id IS NOT NULL GROUP BY patient_id),
+a AS (SELECT patient_id, count(*) AS open_admissions FROM admission
+      WHERE discharge_date IS NULL AND patient_id IS NOT NULL GROUP BY patient_id)
+SELECT coalesce(s.patient_id, a.patient_id) AS patient_id, coalesce(open_stays, 0) AS open_stays,
+       coalesce(open_admissions, 0) AS open_admissions,
+       CASE WHEN a.patient_id IS NULL THEN 'stay_without_admission' ELSE 'admission_without_stay' END AS kind
+FROM s FULL JOIN a ON s.patient_id = a.patient_id
+WHERE s.patient_id IS NULL OR a.patient_id IS NULL
+"""
