@@ -121,28 +121,37 @@ def replay_stays(feed: DataFrame, stored: DataFrame, bed: DataFrame) -> StayRepl
                 .unionByName(accepted.select(*STAY_COLUMNS, *ORDER, F.lit(INSERTED).alias("phase"), "change_id"))
                 .unionByName(applied.select(*STAY_COLUMNS, *ORDER, F.lit(UPDATED).alias("phase"), "change_id")))
 
+    # Only stays that some update touched have more than one version; every other stay is final as it is.
+    touched = applied.select("patient_bed_id").distinct()
+    chains = versions.join(touched, "patient_bed_id", "left_semi")
     latest = F.max(F.struct(*ORDER, "phase", "change_id", *STAY_COLUMNS[1:])).alias("_v")
-    stays = (versions.groupBy("patient_bed_id").agg(latest)
-             .select("patient_bed_id", *[F.col(f"_v.{c}").alias(c) for c in STAY_COLUMNS[1:]]))
+    updated = (chains.groupBy("patient_bed_id").agg(latest)
+               .select("patient_bed_id", *[F.col(f"_v.{c}").alias(c) for c in STAY_COLUMNS[1:]]))
+    untouched = (versions.filter(F.col("phase") != UPDATED).select(*STAY_COLUMNS)
+                 .join(touched, "patient_bed_id", "left_anti"))
+    stays = untouched.unionByName(updated)
 
-    firings, discharges = _discharge_trigger(versions, applied)
+    firings, discharges = _discharge_trigger(versions, chains, applied)
     return StayReplay(inserts, applied, stays, firings, discharges)
 
 
-def _discharge_trigger(versions: DataFrame, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
-    # Number versions in stay order; a version's predecessor is the row numbered one lower of the same stay.
-    indexed = global_index(versions, ["patient_bed_id", *ORDER, "phase", "change_id"], "_g")
+def _discharge_trigger(versions: DataFrame, chains: DataFrame, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
+    # Number the versions of updated stays in stay order; a version's predecessor is the row numbered
+    # one lower of the same stay.  Stays without updates have no predecessor and need no numbering.
+    indexed = global_index(chains, ["patient_bed_id", *ORDER, "phase", "change_id"], "_g")
     previous = indexed.select((F.col("_g") + 1).alias("_g"), F.col("patient_bed_id").alias("_prev_stay"),
                               F.col("patient_id").alias("_prev_patient"), F.col("end_date").alias("_prev_end"))
     chained = indexed.join(previous, "_g", "left")
     closed = F.col("end_date").isNotNull() & F.col("patient_id").isNotNull()
-    starts = chained.filter(closed).select("patient_id", *ORDER, F.lit(1).alias("delta"))
+    starts = versions.filter(closed).select("patient_id", *ORDER, F.lit(1).alias("delta"))
     ends = (chained.filter((F.col("_prev_stay") == F.col("patient_bed_id")) & F.col("_prev_end").isNotNull()
                            & F.col("_prev_patient").isNotNull())
             .select(F.col("_prev_patient").alias("patient_id"), *ORDER, F.lit(-1).alias("delta")))
     named = applied.select(*ORDER, "patient_id").filter(F.col("patient_id").isNotNull()).distinct()
     probes = named.select("patient_id", *ORDER, F.lit(0).alias("delta"))
-    steps = (starts.unionByName(ends).unionByName(probes)
+    # Only patients named by some update can fire the trigger, so only their counts are kept.
+    probed = named.select("patient_id").distinct()
+    steps = (starts.unionByName(ends).join(probed, "patient_id", "left_semi").unionByName(probes)
              .groupBy("patient_id", *ORDER).agg(F.sum("delta").alias("delta")))
     closed_stays = running_sum(steps, ["patient_id"], list(ORDER), "delta", "closed_stays")
 
