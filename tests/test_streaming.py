@@ -119,7 +119,7 @@ def test_snapshot_choice():
                 2: {"earliest": day(8), "horizon": day(6), "snapshot": 2}}
     assert choose_snapshot(progress, 3, day(9)) == (day(6), 2)
     assert choose_snapshot(progress, 3, day(4)) == (day(3), 1)   # late row: older snapshot
-    assert choose_snapshot(progress, 3, day(2)) == (None, None)  # later than any horizon: original tables
+    assert choose_snapshot(progress, 3, day(2)) == (None, None)  # later than any horizon: starting tables
     assert choose_snapshot(progress, 3, None) == (day(6), 2)     # empty batch
     assert choose_snapshot({}, 0, day(1)) == (None, None)
 

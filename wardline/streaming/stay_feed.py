@@ -21,7 +21,7 @@ Each micro-batch
 2. picks the newest settled snapshot that no logged row has arrived before:
    its horizon is at or before the position of every statement logged after
    it.  If rows arrive later than the allowed lateness, it falls back to an
-   older snapshot or to the original tables, so the result stays exact;
+   older snapshot or to the starting tables, so the result stays exact;
 3. replays the log rows at or after that horizon (the unsettled tail: late
    rows within the lateness plus new ones) over the snapshot with the batch
    replay (``operators.replay``), and writes the current stay table,
@@ -30,7 +30,7 @@ Each micro-batch
    before the new horizon over the same snapshot.
 
 So a batch replays the rows of roughly the allowed lateness, not the whole
-log.  The driver reads only one row of positions per batch to pick the
+log.  The Spark driver reads only one row of positions per batch to pick the
 snapshot.  A batch run again after a failure rewrites its own folders with the
 same rows and recomputes the same state, so replays are idempotent.  A
 restart continues from the checkpoint without applying a statement twice.
@@ -87,7 +87,7 @@ def choose_snapshot(progress: dict[int, dict], batch_id: int, earliest: dt.datet
     A snapshot with horizon ``h`` is valid when every statement logged after it
     is positioned at or after ``h``.  ``progress`` maps earlier batch ids to
     their recorded ``earliest``, ``horizon`` and ``snapshot``.  Returns
-    ``(None, None)`` when the replay must start from the original tables.
+    ``(None, None)`` when the replay must start from the starting tables.
     """
     running = earliest
     for b in range(batch_id - 1, -1, -1):
