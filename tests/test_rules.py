@@ -80,3 +80,16 @@ def test_treatment_names_kept(spark):
     got = {r["treatment_id"]: (r["name"], r["violations"])
            for r in validate(spark.createDataFrame(rows, TREATMENT.schema), TREATMENT).collect()}
     assert got[1] == (" Remdesivir", []) and got[2] == ("Tocilizumab Ω", []) and got[3][1] == ["max_length"]
+
+
+def test_examination_rules(spark):
+    from wardline.model import PATIENT_EXAMINATION
+    from wardline.plans.loads import validate_table
+    t = dt.datetime(2020, 7, 1)
+    rows = [(1, 1, t, "abnormal", "Severe"), (2, 1, t, "Normal ", None), (3, 1, t, " Normal", "Mild"),
+            (4, 1, t, "Normal", "Critical"), (4, 1, t, "Abnormal", "Moderate")]
+    got = validate_table(spark, "patient_examination", spark.createDataFrame(rows, PATIENT_EXAMINATION.schema))
+    v = {(r["examination_id"], r["exam_result"]): r["violations"] for r in got.collect()}
+    assert v[(1, "abnormal")] == [] and v[(2, "Normal ")] == []
+    assert v[(3, " Normal")] == ["chk_examresult"]
+    assert v[(4, "Normal")] == ["chk_severity", "primary_key"] and v[(4, "Abnormal")] == ["primary_key"]

@@ -14,6 +14,7 @@ tables as they are, without validating them first.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,9 @@ from ..model import (ADDRESS, ADMISSION, BED, MAX_AGE, MEDICAL_CONDITION, MEDICA
                      MIN_ADMISSION_AGE, PATIENT, PATIENT_ADDRESS, PATIENT_BED, PHYSICIAN, TREATMENT, TREATMENT_RESULT,
                      ZIP_LENGTH)
 from ..operators.validation import load_validated, validate
+from ..model import TABLES
 from ..session import work_dir
+from ..sources.tables import table_path
 from .common import REPORT_CLOCK, read, youngest_age_by_patient
 from .conditions import encrypt_conditions
 
@@ -308,3 +311,21 @@ def add_physicians(physician: DataFrame, rows: DataFrame) -> DataFrame:
                          order_by=["physician_last_name", "physician_first_name", "specialty"])
     new = table.join(physician.select("physician_id"), "physician_id", "left_anti")
     return validate(new, PHYSICIAN, check_keys=False)
+
+
+def validate_table(spark: SparkSession, name: str, rows: DataFrame, root: str | None = None) -> DataFrame:
+    """Check ``rows`` against the declared rules of any hospital table.
+
+    References are checked against the parent tables found under ``root``; with
+    no ``root`` only the table's own rules (keys, widths, value lists) apply.
+    This covers tables without a dedicated loader, such as examinations and
+    symptoms.
+    """
+    spec = TABLES[name]
+    parents = {}
+    if root is not None:
+        for fk in spec.foreign_keys:
+            path = table_path(root, fk.parent)
+            if "://" in path or os.path.exists(path):
+                parents[fk.parent] = read(spark, root, fk.parent)
+    return validate(rows, spec, parents=parents)
