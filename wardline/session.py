@@ -21,7 +21,9 @@ def build_session(master: str = "local[*]", app_name: str = "wardline", shuffle_
     """A session with adaptive execution on and the web UI off.
 
     On a cluster pass the real master and size ``shuffle_partitions`` so that one
-    shuffle partition holds roughly 128-256 MB of the largest table.
+    shuffle partition holds roughly 128-256 MB of the largest table.  Streaming
+    state (seen change ids, key counts) lives in RocksDB on local disk and is
+    checkpointed, so it can outgrow executor memory.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -33,6 +35,8 @@ def build_session(master: str = "local[*]", app_name: str = "wardline", shuffle_
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
