@@ -34,8 +34,6 @@ gathered into one task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,14 +52,35 @@ STORED, INSERTED, UPDATED = 0, 1, 2
 ORDER = ("changed_at", "statement_id")
 
 
-@dataclass
 class StayReplay:
-    """Results of one replay; all are lazy DataFrames over checkpointed intermediates."""
-    inserts: DataFrame      # change_id, statement_id, changed_at, bed_id, patient_id, start_date, end_date, accepted, patient_bed_id
-    applied: DataFrame      # applied update rows: change_id, statement_id, changed_at, and the stay columns
-    stays: DataFrame        # final stays: STAY_COLUMNS
-    firings: DataFrame      # statement_id, changed_at, patients, fired (update statements with applied rows)
-    discharges: DataFrame   # patient_id, discharge_date: the final value written by the trigger per patient
+    """Results of one replay, as lazy DataFrames over checkpointed intermediates.
+
+    The trigger's results (``firings``, ``discharges``) need extra ordered
+    passes, so they are computed on first use only.
+    """
+
+    def __init__(self, inserts: DataFrame, applied: DataFrame, versions: DataFrame, chains: DataFrame,
+                 stays: DataFrame):
+        self.inserts = inserts    # change_id, statement_id, changed_at, bed_id, patient_id, start_date, end_date, accepted, patient_bed_id
+        self.applied = applied    # applied update rows: change_id, statement_id, changed_at, and the stay columns
+        self.stays = stays        # final stays: STAY_COLUMNS
+        self._versions, self._chains = versions, chains
+        self._trigger: tuple[DataFrame, DataFrame] | None = None
+
+    def _trigger_results(self) -> tuple[DataFrame, DataFrame]:
+        if self._trigger is None:
+            self._trigger = _discharge_trigger(self._versions, self._chains, self.applied)
+        return self._trigger
+
+    @property
+    def firings(self) -> DataFrame:
+        """statement_id, changed_at, patients, fired: update statements with applied rows."""
+        return self._trigger_results()[0]
+
+    @property
+    def discharges(self) -> DataFrame:
+        """patient_id, discharge_date: the last value the trigger wrote per patient."""
+        return self._trigger_results()[1]
 
 
 def distinct_changes(feed: DataFrame) -> DataFrame:
@@ -131,8 +150,7 @@ def replay_stays(feed: DataFrame, stored: DataFrame, bed: DataFrame) -> StayRepl
                  .join(touched, "patient_bed_id", "left_anti"))
     stays = untouched.unionByName(updated)
 
-    firings, discharges = _discharge_trigger(versions, chains, applied)
-    return StayReplay(inserts, applied, stays, firings, discharges)
+    return StayReplay(inserts, applied, versions, chains, stays)
 
 
 def _discharge_trigger(versions: DataFrame, chains: DataFrame, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
