@@ -90,8 +90,7 @@ def distinct_changes(feed: DataFrame) -> DataFrame:
     The result is checkpointed: every later step reads it, and it is cheaper to
     write it once than to repeat the de-duplicating shuffle for each of them.
     """
-    changes = (feed.dropDuplicates(["change_id"])
-               .withColumn("change_kind", F.lower(F.trim("change_kind"))))
+    changes = normalized_kind(feed.dropDuplicates(["change_id"]))
     statement_time = changes.groupBy("statement_id").agg(F.min("changed_at").alias("_stmt_at"))
     return (changes.join(statement_time, "statement_id")
             .withColumn("changed_at", F.col("_stmt_at")).drop("_stmt_at")
@@ -115,9 +114,18 @@ def guard_inserts(changes: DataFrame, bed: DataFrame, first_new_id: int) -> Data
     return numbered.unionByName(refused)
 
 
-def replay_stays(feed: DataFrame, stored: DataFrame, bed: DataFrame) -> StayReplay:
-    """Replay ``feed`` over the ``stored`` stays; see the module description for the rules."""
-    changes = distinct_changes(feed)
+def normalized_kind(feed: DataFrame) -> DataFrame:
+    return feed.withColumn("change_kind", F.lower(F.trim("change_kind")))
+
+
+def replay_stays(feed: DataFrame, stored: DataFrame, bed: DataFrame, prepared: bool = False) -> StayReplay:
+    """Replay ``feed`` over the ``stored`` stays; see the module description for the rules.
+
+    ``prepared=True`` says the feed already holds each change once, with its
+    statement's time in ``changed_at`` and a normalized kind, and is
+    checkpointed, as the streaming job's unsettled tail is; it is used as is.
+    """
+    changes = feed if prepared else distinct_changes(feed)
     stored = stored.select(*STAY_COLUMNS)
 
     top = stored.agg(F.max("patient_bed_id")).first()[0]

@@ -46,7 +46,7 @@ from pyspark.sql import types as T
 
 from ..functions.dates import ntz_literal
 from ..model import ADMISSION, STAY_CHANGE
-from ..operators.replay import apply_discharges, replay_stays
+from ..operators.replay import apply_discharges, normalized_kind, replay_stays
 from ..session import work_dir
 from ..sources.tables import read_table, stream_table
 from .sinks import read_sink, run_to_end, write_batch
@@ -135,9 +135,10 @@ def run_stay_feed(spark: SparkSession, root: str, out_dir: str, max_files_per_tr
         if horizon is not None:
             log = log.filter(F.col("changed_at") >= ntz_literal(horizon))
             positions = positions.filter(F.col("_pos") >= ntz_literal(horizon))
-        tail = log.join(positions, "statement_id").checkpoint(eager=True)
+        tail = (normalized_kind(log.join(positions, "statement_id").withColumn("changed_at", F.col("_pos")))
+                .checkpoint(eager=True))
 
-        result = replay_stays(tail.drop("_pos"), start_stays, bed)
+        result = replay_stays(tail.drop("_pos"), start_stays, bed, prepared=True)
         write_batch(result.stays, f"{out_dir}/patient_bed", batch_id)
         write_batch(apply_discharges(start_admission, result.discharges), f"{out_dir}/admission", batch_id)
         write_batch(bed_occupancy(spark.read.parquet(f"{out_dir}/patient_bed/batch_id={batch_id}"), bed),
@@ -145,7 +146,8 @@ def run_stay_feed(spark: SparkSession, root: str, out_dir: str, max_files_per_tr
 
         new_horizon = latest_seen - lateness if latest_seen is not None else None
         if new_horizon is not None and (horizon is None or new_horizon > horizon):
-            settled = replay_stays(tail.filter(F.col("_pos") < ntz_literal(new_horizon)).drop("_pos"), start_stays, bed)
+            settled = replay_stays(tail.filter(F.col("_pos") < ntz_literal(new_horizon)).drop("_pos"), start_stays, bed,
+                                   prepared=True)
             folder = f"{out_dir}/settled/batch_id={batch_id}"
             settled.stays.write.mode("overwrite").parquet(f"{folder}/patient_bed")
             apply_discharges(start_admission, settled.discharges).write.mode("overwrite").parquet(f"{folder}/admission")
