@@ -11,9 +11,9 @@ Key and reference rules need other rows:
 * ``primary_key``: keys held by more than one row are found with an aggregate
   (partial aggregation on the map side, so a hot key does not concentrate rows)
   and marked with a left join against that distinct key set.
-* ``fk_*``: the parent's distinct keys are left-joined; adaptive execution
-  broadcasts the parent when its measured size is small and splits skewed
-  child keys otherwise.
+* ``fk_*``: the child's distinct values minus the parent's keys give the
+  missing values, and only that (usually small) set is joined back, so the
+  wide child rows are not shuffled for it.
 """
 
 from __future__ import annotations
@@ -59,17 +59,25 @@ def mark_missing_parent(df: DataFrame, column: str, parent: DataFrame, parent_co
                         broadcast: bool = False) -> DataFrame:
     """Add ``flag``: true when ``column`` is not NULL and matches no ``parent_column`` value of ``parent``.
 
-    ``broadcast`` ships the parent's distinct keys to every task; callers set it
-    only after checking the key count (``small_enough_to_broadcast``), which
-    keeps a hot child key from landing in one task when adaptive execution is
-    not available (for example in streaming micro-batches).
+    The check runs on distinct values: the child's distinct values minus the
+    parent's keys give the missing values, usually few, and only that set is
+    joined back to the child rows.  Adaptive execution broadcasts it once it
+    has measured it small, so the wide child rows are not shuffled and a hot
+    child key does not matter.
+
+    ``broadcast`` instead ships the parent's distinct keys to every task;
+    callers set it only after counting those keys (``small_enough_to_broadcast``),
+    for plans where adaptive execution is not available (streaming micro-batches).
     """
     keys = parent.select(F.col(parent_column).alias(column)).filter(F.col(column).isNotNull()).distinct()
-    keys = keys.withColumn(flag, F.lit(False))
     if broadcast:
-        keys = F.broadcast(keys)
-    return (df.join(keys, column, "left")
-            .withColumn(flag, F.col(column).isNotNull() & F.col(flag).isNull()))
+        known = F.broadcast(keys.withColumn(flag, F.lit(False)))
+        return (df.join(known, column, "left")
+                .withColumn(flag, F.col(column).isNotNull() & F.col(flag).isNull()))
+    values = df.select(column).filter(F.col(column).isNotNull()).distinct()
+    missing = values.join(keys, column, "left_anti").withColumn(flag, F.lit(True))
+    return (df.join(missing, column, "left")
+            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
 def validate(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None,

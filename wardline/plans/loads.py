@@ -87,12 +87,14 @@ def validate_admissions(admission: DataFrame, patient: DataFrame, as_of: dt.date
                         check_keys: bool = True, broadcast_parents: frozenset[str] = frozenset()) -> DataFrame:
     """Admission rules, including ``bankids``: the patient's age (smallest over its rows) is below 12.
 
-    Ages are aggregated to one row per patient before the join, so the lookup
-    never multiplies admissions.  An unknown patient or unreadable birth date
+    Ages are aggregated to one row per patient and cut to patients under the
+    limit before the join, so the lookup never multiplies admissions and its
+    small side can be broadcast.  An unknown patient or unreadable birth date
     passes ``bankids``.
     """
-    ages = youngest_age_by_patient(patient, as_of)
-    with_age = admission.join(ages, "patient_id", "left")
+    # Only patients under the age limit can break the rule, so only they are joined to the admissions.
+    young = youngest_age_by_patient(patient, as_of).filter(F.col("patient_age") < MIN_ADMISSION_AGE)
+    with_age = admission.join(young, "patient_id", "left")
     return validate(with_age, ADMISSION, parents={"patient": patient},
                     extra={"bankids": F.col("patient_age") < MIN_ADMISSION_AGE}, check_keys=check_keys,
                     broadcast_parents=broadcast_parents)
