@@ -34,7 +34,7 @@ gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .changes import update_from
@@ -80,7 +80,17 @@ class StayReplay:
     @property
     def discharges(self) -> DataFrame:
         """patient_id, discharge_date: the last value the trigger wrote per patient."""
-        return self._trigger_results()[1]
+        return _last_written(self._trigger_results()[1])
+
+    def before(self, horizon: Column) -> tuple[DataFrame, DataFrame]:
+        """Stays and trigger writes after only the statements positioned before ``horizon``.
+
+        Inserted ids and trigger decisions of those statements do not depend on
+        later ones, so they are read off this replay instead of replaying again.
+        """
+        earlier = F.col("changed_at").isNull() | (F.col("changed_at") < horizon)
+        stays, _ = _final_stays(self._versions.filter(earlier), self.applied.filter(earlier))
+        return stays, _last_written(self._trigger_results()[1].filter(earlier))
 
 
 def distinct_changes(feed: DataFrame) -> DataFrame:
@@ -148,6 +158,12 @@ def replay_stays(feed: DataFrame, stored: DataFrame, bed: DataFrame, prepared: b
                 .unionByName(accepted.select(*STAY_COLUMNS, *ORDER, F.lit(INSERTED).alias("phase"), "change_id"))
                 .unionByName(applied.select(*STAY_COLUMNS, *ORDER, F.lit(UPDATED).alias("phase"), "change_id")))
 
+    stays, chains = _final_stays(versions, applied)
+    return StayReplay(inserts, applied, versions, chains, stays)
+
+
+def _final_stays(versions: DataFrame, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The last version of every stay, and the versions of stays that some update touched."""
     # Only stays that some update touched have more than one version; every other stay is final as it is.
     touched = applied.select("patient_bed_id").distinct()
     chains = versions.join(touched, "patient_bed_id", "left_semi")
@@ -156,12 +172,17 @@ def replay_stays(feed: DataFrame, stored: DataFrame, bed: DataFrame, prepared: b
                .select("patient_bed_id", *[F.col(f"_v.{c}").alias(c) for c in STAY_COLUMNS[1:]]))
     untouched = (versions.filter(F.col("phase") != UPDATED).select(*STAY_COLUMNS)
                  .join(touched, "patient_bed_id", "left_anti"))
-    stays = untouched.unionByName(updated)
+    return untouched.unionByName(updated), chains
 
-    return StayReplay(inserts, applied, versions, chains, stays)
+
+def _last_written(written: DataFrame) -> DataFrame:
+    """Per patient, the discharge date written by the last firing statement."""
+    return (written.groupBy("patient_id").agg(F.max(F.struct(*ORDER, "_row.end_date")).alias("_last"))
+            .select("patient_id", F.col("_last.end_date").alias("discharge_date")))
 
 
 def _discharge_trigger(versions: DataFrame, chains: DataFrame, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per update statement whether it fired, and per fired statement and named patient the value written."""
     # Number the versions of updated stays in stay order; a version's predecessor is the row numbered
     # one lower of the same stay.  Stays without updates have no predecessor and need no numbering.
     indexed = global_index(chains, ["patient_bed_id", *ORDER, "phase", "change_id"], "_g")
@@ -190,9 +211,7 @@ def _discharge_trigger(versions: DataFrame, chains: DataFrame, applied: DataFram
     written = (applied.filter(F.col("patient_id").isNotNull())
                .groupBy(*ORDER, "patient_id").agg(value)
                .join(firings.filter("fired").select(*ORDER), list(ORDER), "left_semi"))
-    discharges = (written.groupBy("patient_id").agg(F.max(F.struct(*ORDER, "_row.end_date")).alias("_last"))
-                  .select("patient_id", F.col("_last.end_date").alias("discharge_date")))
-    return firings, discharges
+    return firings, written
 
 
 def apply_discharges(admission: DataFrame, discharges: DataFrame) -> DataFrame:

@@ -26,8 +26,9 @@ Each micro-batch
    rows within the lateness plus new ones) over the snapshot with the batch
    replay (``operators.replay``), and writes the current stay table,
    admission table and occupancy counts;
-4. moves the horizon forward when it can, by replaying the part of the tail
-   before the new horizon over the same snapshot.
+4. moves the horizon forward when it can, writing a new settled snapshot read
+   off the same replay: the stays and trigger writes of the statements before
+   the new horizon do not depend on later statements.
 
 So a batch replays the rows of roughly the allowed lateness, not the whole
 log.  The Spark driver reads only one row of positions per batch to pick the
@@ -146,11 +147,11 @@ def run_stay_feed(spark: SparkSession, root: str, out_dir: str, max_files_per_tr
 
         new_horizon = latest_seen - lateness if latest_seen is not None else None
         if new_horizon is not None and (horizon is None or new_horizon > horizon):
-            settled = replay_stays(tail.filter(F.col("_pos") < ntz_literal(new_horizon)).drop("_pos"), start_stays, bed,
-                                   prepared=True)
+            settled_stays, settled_discharges = result.before(ntz_literal(new_horizon))
             folder = f"{out_dir}/settled/batch_id={batch_id}"
-            settled.stays.write.mode("overwrite").parquet(f"{folder}/patient_bed")
-            apply_discharges(start_admission, settled.discharges).write.mode("overwrite").parquet(f"{folder}/admission")
+            settled_stays.write.mode("overwrite").parquet(f"{folder}/patient_bed")
+            (apply_discharges(start_admission, settled_discharges)
+             .write.mode("overwrite").parquet(f"{folder}/admission"))
             horizon, snapshot = new_horizon, batch_id
         row = [(earliest, latest_seen, horizon, snapshot)]
         write_batch(spark.createDataFrame(row, PROGRESS), f"{out_dir}/progress", batch_id)
