@@ -102,6 +102,18 @@ def choose_snapshot(progress: dict[int, dict], batch_id: int, earliest: dt.datet
     return None, None
 
 
+# Progress rows read first when picking the snapshot for a batch.
+RECENT_BATCHES = 64
+
+
+def _read_progress(spark: SparkSession, out_dir: str, batch_id: int, recent: int | None) -> dict[int, dict]:
+    """Progress rows of earlier batches (only the last ``recent`` when given), by batch id."""
+    rows = read_sink(spark, f"{out_dir}/progress", PROGRESS, through=batch_id - 1, keep_batch=True)
+    if recent is not None:
+        rows = rows.filter(F.col("batch_id") >= batch_id - recent)
+    return {r["batch_id"]: r.asDict() for r in rows.collect()}
+
+
 def run_stay_feed(spark: SparkSession, root: str, out_dir: str, max_files_per_trigger: int | None = None,
                   lateness: dt.timedelta = DEFAULT_LATENESS) -> int:
     """Process the stay feed as a stream into the state tables under ``out_dir``; returns the last batch id."""
@@ -120,12 +132,16 @@ def run_stay_feed(spark: SparkSession, root: str, out_dir: str, max_files_per_tr
         earliest = (index.join(touched, "statement_id", "left_semi").groupBy("statement_id")
                     .agg(F.min("at").alias("at")).agg(F.min("at")).first()[0])
         latest_new = new.agg(F.max("changed_at")).first()[0]
-        progress = {r["batch_id"]: r.asDict() for r in
-                    read_sink(spark, f"{out_dir}/progress", PROGRESS, through=batch_id - 1, keep_batch=True).collect()}
-        seen = [v for v in [latest_new, *(r["latest_seen"] for r in progress.values())] if v is not None]
+        # Usually a recent snapshot is valid, so recent progress rows are read first, and all of them only if not.
+        progress = _read_progress(spark, out_dir, batch_id, RECENT_BATCHES)
+        horizon, snapshot = choose_snapshot(progress, batch_id, earliest)
+        if snapshot is None and batch_id > RECENT_BATCHES:
+            progress = _read_progress(spark, out_dir, batch_id, None)
+            horizon, snapshot = choose_snapshot(progress, batch_id, earliest)
+        previous = progress.get(batch_id - 1)
+        seen = [v for v in (latest_new, previous["latest_seen"] if previous else None) if v is not None]
         latest_seen = max(seen) if seen else None
 
-        horizon, snapshot = choose_snapshot(progress, batch_id, earliest)
         if snapshot is None:
             start_stays, start_admission = stored, admission
         else:
