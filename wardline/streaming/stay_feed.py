@@ -148,10 +148,14 @@ def run_stay_feed(spark: SparkSession, root: str, out_dir: str, max_files_per_tr
             start_stays = spark.read.parquet(f"{out_dir}/settled/batch_id={snapshot}/patient_bed")
             start_admission = spark.read.parquet(f"{out_dir}/settled/batch_id={snapshot}/admission")
         log = read_sink(spark, f"{out_dir}/log", STAY_CHANGE.schema, through=batch_id)
-        positions = index.groupBy("statement_id").agg(F.min("at").alias("_pos"))
         if horizon is not None:
+            # Rows of unsettled statements are at or after the horizon; the index gives each statement's position.
             log = log.filter(F.col("changed_at") >= ntz_literal(horizon))
-            positions = positions.filter(F.col("_pos") >= ntz_literal(horizon))
+            candidates = log.select("statement_id").distinct()
+            positions = (index.join(candidates, "statement_id", "left_semi").groupBy("statement_id")
+                         .agg(F.min("at").alias("_pos")).filter(F.col("_pos") >= ntz_literal(horizon)))
+        else:
+            positions = index.groupBy("statement_id").agg(F.min("at").alias("_pos"))
         tail = (normalized_kind(log.join(positions, "statement_id").withColumn("changed_at", F.col("_pos")))
                 .checkpoint(eager=True))
 
