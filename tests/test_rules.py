@@ -93,3 +93,23 @@ def test_examination_rules(spark):
     assert v[(1, "abnormal")] == [] and v[(2, "Normal ")] == []
     assert v[(3, " Normal")] == ["chk_examresult"]
     assert v[(4, "Normal")] == ["chk_severity", "primary_key"] and v[(4, "Abnormal")] == ["primary_key"]
+
+
+def test_hot_physician_and_orphans(spark):
+    from wardline.model import PHYSICIAN, TREATMENT
+    from wardline.plans.loads import validate_treatment_results
+    # Made-up courses: physician 7 holds a third of them; physician 99 and treatment 50 do not exist.
+    physicians = spark.createDataFrame([(7, "A", "B", "ICU"), (8, "C", "D", "ICU")], PHYSICIAN.schema)
+    treatments = spark.createDataFrame([(1, "Drug", " X"), (2, "Drug", "Y")], TREATMENT.schema)
+    patients = spark.createDataFrame([(1, "a", "b", None, None)], PATIENT.schema)
+    rows = []
+    for i in range(1, 601):
+        physician = 7 if i % 3 == 0 else (99 if i % 50 == 1 else 8)
+        treatment = 50 if i % 97 == 0 else 1 + i % 2
+        rows.append((i, physician, treatment, 1 if i % 5 else 2, None, None, "Effective"))
+    got = {r["treatment_result_id"]: r["violations"] for r in validate_treatment_results(
+        spark.createDataFrame(rows, TREATMENT_RESULT.schema), physicians, treatments, patients).collect()}
+    for tid, physician, treatment, patient, *_ in rows:
+        expected = [rule for rule, broken in (("fk_patient", patient == 2), ("fk_physician", physician == 99),
+                                              ("fk_treatment", treatment == 50)) if broken]
+        assert got[tid] == expected
