@@ -134,3 +134,22 @@ def test_short_lateness_still_exact(spark, feed_root, tmp_path, lateness_days):
     stays_now = stay_feed.latest_state(spark, out, "patient_bed", PATIENT_BED.schema).toPandas()
     expected = stays.replay_stays(spark, data_dir("odd")).toPandas()
     assert rows(stays_now) == rows(expected, stays_now.columns)
+
+
+def test_discharge_stream_restart_applies_each_statement_once(spark, feed_root, tmp_path):
+    partial = str(tmp_path / "partial")
+    os.makedirs(os.path.join(partial, "stay_change"))
+    for t in ("bed", "patient_bed", "admission"):
+        shutil.copy(os.path.join(feed_root, f"{t}.parquet"), os.path.join(partial, f"{t}.parquet"))
+    files = sorted(os.listdir(os.path.join(feed_root, "stay_change")))
+    for f in files[:2]:
+        shutil.copy2(os.path.join(feed_root, "stay_change", f), os.path.join(partial, "stay_change", f))
+    out = str(tmp_path / "out")
+    first = stay_feed.run_stay_feed(spark, partial, out, max_files_per_trigger=1)
+    for f in files[2:]:
+        shutil.copy2(os.path.join(feed_root, "stay_change", f), os.path.join(partial, "stay_change", f))
+    last = stay_feed.run_stay_feed(spark, partial, out, max_files_per_trigger=1)
+    assert last > first
+    streamed = stay_feed.latest_state(spark, out, "admission", ADMISSION.schema).toPandas()
+    batch = stays.apply_stay_changes(spark, data_dir("odd"), out_dir=str(tmp_path / "batch")).toPandas()
+    assert rows(streamed) == rows(batch, streamed.columns)
