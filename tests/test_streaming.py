@@ -153,3 +153,19 @@ def test_discharge_stream_restart_applies_each_statement_once(spark, feed_root,
     streamed = stay_feed.latest_state(spark, out, "admission", ADMISSION.schema).toPandas()
     batch = stays.apply_stay_changes(spark, data_dir("odd"), out_dir=str(tmp_path / "batch")).toPandas()
     assert rows(streamed) == rows(batch, streamed.columns)
+
+
+def test_validation_stream_restart_retracts_late_repeats(spark, feed_root, tmp_path):
+    partial = str(tmp_path / "partial")
+    os.makedirs(os.path.join(partial, "treatment_result"))
+    for t in ("physician", "treatment", "patient"):
+        shutil.copy(os.path.join(feed_root, f"{t}.parquet"), os.path.join(partial, f"{t}.parquet"))
+    files = sorted(os.listdir(os.path.join(feed_root, "treatment_result")))
+    shutil.copy2(os.path.join(feed_root, "treatment_result", files[0]), os.path.join(partial, "treatment_result"))
+    out = str(tmp_path / "out")
+    validation.stream_treatment_result_validation(spark, partial, out, max_files_per_trigger=1)
+    for f in files[1:]:
+        shutil.copy2(os.path.join(feed_root, "treatment_result", f), os.path.join(partial, "treatment_result", f))
+    got = validation.stream_treatment_result_validation(spark, partial, out, max_files_per_trigger=1)
+    expected = loads.load_treatment_results(spark, data_dir("odd"), out_dir=str(tmp_path / "batch"))
+    assert rows(got.toPandas()) == rows(expected.toPandas())
