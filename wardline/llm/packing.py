@@ -66,9 +66,11 @@ class SumOfSquaresPacker:
     def add(self, piece: tuple) -> list | None:
         """Places one piece of at most ``size`` ids; returns the window if that fills it."""
         length = len(piece[2])
-        # Moving a window from level f to f + length changes the sum of squares by 2 (n[f + length] - n[f] + 1);
-        # an empty window (level 0) and a full one are not counted.
-        cost = self.levels[length:] - self.levels[:self.size + 1 - length] + 1
+        # Moving a window from level f to f + length changes the sum of squares by 2 (n[f + length] - n[f] + 1),
+        # and by one less where the window was empty before or is full after, as those are not counted.
+        cost = 2 * (self.levels[length:] - self.levels[:self.size + 1 - length] + 1)
+        cost[0] -= 1
+        cost[-1] -= 1
         cost[1:][self.levels[1:self.size + 1 - length] == 0] = np.iinfo(np.int64).max
         level = int(cost.argmin())
         window = self.open[level].popleft() if level else []
