@@ -13,8 +13,8 @@ Most lines of a corpus occur once.  The filters, two bytes a key, sort them out
 without touching the exact table; the few keys that pass are then checked exactly,
 so a false positive of a filter costs a look-up and never a line.
 
-References of one very common line are dealt over ``SALTS`` tasks for the filters,
-and counted with a partial aggregation before they are shuffled.
+References of one very common line are dealt over ``SALTS`` tasks wherever they are
+looked up, and counted with a partial aggregation before they are shuffled.
 """
 
 from __future__ import annotations
@@ -187,10 +187,12 @@ class LineIndex:
 
     def surplus(self) -> DataFrame:
         """``doc_id, keys``: the lines that each document loses, as all but the last holder of a frequent line do."""
-        candidates = self.candidates()
+        salt = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt")
+        candidates = self.candidates().select("key", "doc_id", salt)
         frequent = (candidates.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("keeper"))
-                    .filter(F.col("n") >= self.min_documents).select("key", "keeper"))
-        return (candidates.join(frequent, "key").filter(F.col("doc_id") != F.col("keeper"))
+                    .filter(F.col("n") >= self.min_documents)
+                    .select("key", "keeper", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+        return (candidates.join(frequent, ["key", "salt"]).filter(F.col("doc_id") != F.col("keeper"))
                 .groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
 
 
