@@ -2,11 +2,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import DOCS, ODD_TEXTS, documents
 from wardline.llm.hashing import chunks, word_features
 from wardline.llm.language_id import codewords, identify_languages, train_languages
-from wardline.llm.quality import FollowTheRegularisedLeader, score_quality, train_quality
+from wardline.llm.quality import FollowTheRegularisedLeader, quality_score, train_quality
 
 SYLLABLES = {"aa": "ka lo mi ne", "bb": "ßu öl mir ke", "cc": "tra ka vèr no", "dd": "zi zo lo pa"}
 
@@ -58,6 +59,10 @@ def test_codewords_differ_in_many_bits():
         assert (abs(code.sum(axis=0)) < languages).all()
 
 
+def score_quality(docs, weights):
+    return docs.select("doc_id", quality_score(docs.sparkSession, weights)(F.col("text")).alias("score"))
+
+
 def test_quality_learns_junk_it_has_not_seen(spark):
     rng = random.Random(2)
     clean = [invented(rng, "aa", 40) for _ in range(300)]

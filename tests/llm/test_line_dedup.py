@@ -30,7 +30,7 @@ def corpus(seed, first_id=0):
 
 
 def result(rows):
-    return {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in rows.collect()}
+    return {r.doc_id: (r.text, *r.lines) for r in rows.collect()}
 
 
 def test_equals_brute_force(spark):
@@ -70,5 +70,5 @@ def test_repeated_rows_null_ids_empty_tables_and_clashing_columns(spark):
     line = "the same line of text"
     docs = documents(spark, [(1, line), (1, line), (None, line), (2, line), (3, None)]).selectExpr("*", "1 AS key", "2 AS n_lines")
     rows = dedup_lines(docs, 2, 8).collect()
-    assert sorted((r.doc_id or 0, r.text, r.n_dropped) for r in rows) == [(0, line, 0), (1, "", 1), (1, "", 1), (2, line, 0), (3, "", 0)]
+    assert sorted((r.doc_id or 0, r.text, r.lines.n_dropped) for r in rows) == [(0, line, 0), (1, "", 1), (1, "", 1), (2, line, 0), (3, "", 0)]
     assert dedup_lines(docs.limit(0), 2, 8).count() == 0

@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,24 +76,33 @@ def prefix_index(windows: dict[Window, set[str]], counts: dict[bytes, int]) -> d
     return index
 
 
-def _match(docs: DataFrame, index: dict[bytes, dict]) -> DataFrame:
-    """Adds one block's hits to ``hit`` (word positions) and ``items`` of each document."""
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+def matches(tokens: list[bytes], index: dict[bytes, dict]) -> Iterator[tuple[int, int, set[str]]]:
+    """Where windows of the index occur: the first word, the number of words, and the items."""
+    for at in [i for i, word in enumerate(tokens) if word in index]:
+        for (place, length), windows in index[tokens[at]].items():
+            start = at - place
+            if start >= 0 and start + length <= len(tokens):
+                if (items := windows.get(tuple(tokens[start:start + length]))) is not None:
+                    yield start, length, items
 
+
+def _indexes(docs: DataFrame, benchmark: DataFrame, size: int, block_bytes: int) -> Iterator[Broadcast]:
+    """The prefix index of each block of the benchmark."""
+    for windows in benchmark_blocks(benchmark, size, block_bytes):
+        counts = word_counts(docs, {word for window in windows for word in window}) if windows else {}
+        yield docs.sparkSession.sparkContext.broadcast(prefix_index(windows, counts))
+
+
+def _add_matches(docs: DataFrame, index: Broadcast) -> DataFrame:
+    """Adds one block's matches to ``hit`` (word positions) and ``items`` of each document."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = shared.value
         for batch in batches:
             lengths, hits, found = [], [], []
             for body, hit, items in zip(batch["body"], batch["hit"], batch["items"], strict=True):
                 tokens, hit, items = words(body), set(hit), set(items)
-                for at in [i for i, word in enumerate(tokens) if word in known]:
-                    for (place, length), windows in known[tokens[at]].items():
-                        start = at - place
-                        if start < 0 or start + length > len(tokens):
-                            continue
-                        if (ids := windows.get(tuple(tokens[start:start + length]))) is not None:
-                            hit.update(range(start, start + length))
-                            items |= ids
+                for start, length, ids in matches(tokens, index.value):
+                    hit.update(range(start, start + length))
+                    items |= ids
                 lengths.append(len(tokens))
                 hits.append(sorted(hit))
                 found.append(sorted(items))
@@ -112,14 +122,24 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
     out = text_bytes(docs).select("doc_id", "body", F.lit(0).cast("long").alias("n_words"),
                                   F.array().cast("array<int>").alias("hit"),
                                   F.array().cast("array<string>").alias("items"))
-    for number, windows in enumerate(benchmark_blocks(benchmark, size, block_bytes)):
-        if number:
-            out = stored(out, "benchmark-block")
-        counts = word_counts(docs, {word for window in windows for word in window}) if windows else {}
-        out = _match(out, prefix_index(windows, counts))
+    for number, index in enumerate(_indexes(docs, benchmark, size, block_bytes)):
+        out = _add_matches(stored(out, "benchmark-block") if number else out, index)
     return out.select("doc_id", "n_words", "hit", "items")
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``docs`` without the rows whose text holds any window of the benchmark; all columns stay as they are."""
+    def clean(index: Broadcast):
+        def check(texts: pd.Series) -> pd.Series:
+            return pd.Series([next(matches(words(text), index.value), None) is None for text in texts], dtype=bool)
+        return F.pandas_udf(check, "boolean")
+
+    out = docs
+    for index in _indexes(docs, benchmark, size, block_bytes):
+        out = out.filter(clean(index)(F.coalesce(F.col("text").cast("binary"), F.lit(b""))))
+    return out
+
+
 def contamination_report(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats benchmark text, and which items it repeats."""
     found = find_contamination(read_corpus(spark, root, "documents"), read_corpus(spark, root, "benchmark"))

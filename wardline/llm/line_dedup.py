@@ -197,26 +197,28 @@ class LineIndex:
 
 
 def drop_lines(docs: DataFrame, surplus: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``doc_id, text, n_lines, n_dropped`` with the lines of ``surplus`` taken out."""
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts, lines, dropped = [], [], []
-            for body, keys in zip(batch["body"], batch["keys"], strict=True):
-                if keys is None:
-                    texts.append(body)
-                    lines.append(body.count(b"\n") + 1)
-                    dropped.append(0)
-                    continue
-                gone = {bytes(key) for key in keys}
-                stay = [key not in gone for key in line_keys(body, min_chars)]
-                texts.append(b"\n".join(line for line, keep in zip(body.split(b"\n"), stay, strict=True) if keep))
-                lines.append(len(stay))
-                dropped.append(len(stay) - sum(stay))
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text": texts, "n_lines": lines, "n_dropped": dropped})
-
-    joined = text_bytes(docs).join(surplus, "doc_id", "left").select("doc_id", "body", "keys")
-    return (joined.mapInPandas(cut, "doc_id long, text binary, n_lines long, n_dropped long")
-            .withColumn("text", F.col("text").cast("string")))
+    """``docs`` with the lines of ``surplus`` taken out of ``text``, and ``n_lines`` and ``n_dropped`` in a last column ``lines``."""
+    def cut(texts: pd.Series, surplus_keys: pd.Series) -> pd.DataFrame:
+        left, lines, dropped = [], [], []
+        for body, keys in zip(texts, surplus_keys, strict=True):
+            if keys is None:
+                left.append(body)
+                lines.append(body.count(b"\n") + 1)
+                dropped.append(0)
+                continue
+            gone = {bytes(key) for key in keys}
+            stay = [key not in gone for key in line_keys(body, min_chars)]
+            left.append(b"\n".join(line for line, keep in zip(body.split(b"\n"), stay, strict=True) if keep))
+            lines.append(len(stay))
+            dropped.append(len(stay) - sum(stay))
+        return pd.DataFrame({"text": left, "n_lines": lines, "n_dropped": dropped})
+
+    columns = [f"`{c}`" for c in docs.columns if c != "text"]
+    packed = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("body"), F.struct(*columns).alias("others"))
+    result = F.pandas_udf(cut, "text binary, n_lines long, n_dropped long")("body", "keys").alias("result")
+    return (packed.join(surplus, "doc_id", "left").select("others", result)
+            .select(*(F.col("result.text").cast("string").alias("text") if c == "text" else F.col(f"others.`{c}`") for c in docs.columns),
+                    F.struct("result.n_lines", "result.n_dropped").alias("lines")))
 
 
 def dedup_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -233,5 +235,5 @@ def dedup_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars:
 
 def line_dedup_report(spark: SparkSession, root: str) -> DataFrame:
     """How many lines each document loses to line de-duplication, and a digest of what is left."""
-    return dedup_lines(read_corpus(spark, root, "documents")).select(
-        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+    docs = read_corpus(spark, root, "documents").select("doc_id", "text")
+    return dedup_lines(docs).select("doc_id", "lines.*", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

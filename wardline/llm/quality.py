@@ -11,11 +11,11 @@ their ids, and none over ``TRAINING_BYTES``; that bounds what the driver holds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .hashing import chunks, word_features
@@ -87,22 +87,20 @@ def train_quality(docs: DataFrame, labels: DataFrame, bits: int = BITS, document
     return model.weights().astype(np.float32)
 
 
-def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``doc_id`` and ``score``, the probability of label 1, per row; a text without words gets the base rate."""
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+def quality_score(spark: SparkSession, weights: np.ndarray) -> Callable[[Column], Column]:
+    """A function from a text column to the probability of label 1; a text without words gets the base rate."""
+    shared = spark.sparkContext.broadcast(weights)
     bits = (len(weights) - 1).bit_length() - 1
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = shared.value
-        for batch in batches:
-            logits = []
-            for bodies in chunks(batch["body"].tolist()):
-                document, features, shares = word_features(bodies, bits)
-                logits.append(np.bincount(document, weights=table[features] * shares, minlength=len(bodies)) + table[-1])
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"),
-                                "score": probability(np.concatenate(logits or [np.empty(0)]))})
+    def score(texts: pd.Series) -> pd.Series:
+        table, logits = shared.value, [np.empty(0)]
+        for bodies in chunks(texts.tolist()):
+            document, features, shares = word_features(bodies, bits)
+            logits.append(np.bincount(document, weights=table[features] * shares, minlength=len(bodies)) + table[-1])
+        return pd.Series(probability(np.concatenate(logits)))
 
-    return text_bytes(docs).mapInPandas(score, "doc_id long, score double")
+    scored = F.pandas_udf(score, "double")
+    return lambda text: scored(F.coalesce(text.cast("binary"), F.lit(b"")))
 
 
 def held_out(folds: int, fold: int):
@@ -114,5 +112,5 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The quality score of every document, learnt from four fifths of the labelled ones."""
     docs, labels = read_corpus(spark, root, "documents"), read_corpus(spark, root, "labels")
     weights = train_quality(docs, labels.filter(~held_out(5, 0)).select("doc_id", F.col("quality").alias("label")))
-    return score_quality(docs, weights).select(
-        "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+    scored = docs.select("doc_id", quality_score(spark, weights)(F.col("text")).alias("score"))
+    return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

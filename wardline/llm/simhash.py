@@ -148,6 +148,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     return prints.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """``docs`` without the documents that are near copies, over any number of links, of one with a smaller ``doc_id``.
+
+    All rows with one ``doc_id`` are the same document.  Rows with a NULL id stay.
+    """
+    found = near_duplicates(docs, shingle_words, max_distance)
+    return docs.join(stored(found.filter("doc_id > component_id").select("doc_id").distinct(), "near-copies"), "doc_id", "left_anti").select(docs.columns)
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group of near copies it belongs to."""
     found = near_duplicates(read_corpus(spark, root, "documents"))
