@@ -8,7 +8,8 @@ if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
 HOSPITAL_TABLES = ("patient", "address", "patient_address", "admission", "bed", "patient_bed", "stay_change",
-                   "physician", "treatment", "treatment_result", "medical_condition", "medical_history")
+                   "physician", "treatment", "treatment_result", "medical_condition", "medical_history",
+                   "examination", "clinical_symptom", "patient_examination", "patient_symptom")
 
 
 def data_dir(name: str) -> str:

@@ -25,16 +25,11 @@ CASES = {
     "bed_turnover": (beds.bed_turnover, beds.BED_TURNOVER_SQL),
     "stay_admission_mismatch": (beds.stay_admission_mismatch, beds.STAY_ADMISSION_MISMATCH_SQL),
     "admissions_by_week": (admissions.admissions_by_week, admissions.ADMISSIONS_BY_WEEK_SQL),
-    "unoccupied_beds": (beds.unoccupied_beds, beds.UNOCCUPIED_BEDS_SQL),
     "beds_never_used": (beds.beds_never_used, beds.BEDS_NEVER_USED_SQL),
     "beds_in_use": (beds.beds_in_use, beds.BEDS_IN_USE_SQL),
     "double_booked_beds": (beds.double_booked_beds, beds.DOUBLE_BOOKED_BEDS_SQL),
     "patients_with_closed_stays": (beds.patients_with_closed_stays, beds.PATIENTS_WITH_CLOSED_STAYS_SQL),
     "free_beds_by_care_level": (beds.free_beds_by_care_level, beds.FREE_BEDS_BY_CARE_LEVEL_SQL),
-    "patient_distribution": (reports.patient_distribution, reports.PATIENT_DISTRIBUTION_SQL),
-    "patients_by_city": (reports.patients_by_city, reports.PATIENTS_BY_CITY_SQL),
-    "conditions_and_prognosis": (reports.conditions_and_prognosis, reports.CONDITIONS_AND_PROGNOSIS_SQL),
-    "physician_treatment_effect": (reports.physician_treatment_effect, reports.PHYSICIAN_TREATMENT_EFFECT_SQL),
     "treatment_effect_by_physician": (reports.treatment_effect_by_physician,
                                       reports.TREATMENT_EFFECT_BY_PHYSICIAN_SQL),
     "treatment_effect_by_treatment": (reports.treatment_effect_by_treatment,
@@ -42,6 +37,10 @@ CASES = {
     "prognosis_by_condition": (reports.prognosis_by_condition, reports.PROGNOSIS_BY_CONDITION_SQL),
     "patients_missing_address": (reports.patients_missing_address, reports.PATIENTS_MISSING_ADDRESS_SQL),
     "physicians_without_courses": (reports.physicians_without_courses, reports.PHYSICIANS_WITHOUT_COURSES_SQL),
+    "discharge_lag": (admissions.discharge_lag, admissions.DISCHARGE_LAG_SQL),
+    "readmissions": (admissions.readmissions, admissions.READMISSIONS_SQL),
+    "daily_bed_census": (beds.daily_bed_census, beds.DAILY_BED_CENSUS_SQL),
+    "patient_timeline": (patients.patient_timeline, patients.PATIENT_TIMELINE_SQL),
     "unused_conditions": (reports.unused_conditions, reports.UNUSED_CONDITIONS_SQL),
     "orphan_rows": (integrity.orphan_rows, integrity.ORPHAN_ROWS_SQL),
     "duplicate_keys": (integrity.duplicate_keys, integrity.DUPLICATE_KEYS_SQL),

@@ -44,16 +44,17 @@ def d(month, day):
     return dt.datetime(2020, month, day)
 
 
+# Made-up stays: patient 51 holds a bed and never left one, 52 left a bed, 53 holds one, 54 left one and came back.
 STORED = [  # patient_bed_id, bed_id, patient_id, start, end
-    (1, 302, 1, d(7, 1), None), (2, 100, 2, d(7, 22), d(7, 30)), (3, 101, 3, d(7, 30), None),
-    (9, 401, 9, d(6, 9), d(6, 28)), (12, 203, 12, d(6, 30), d(7, 11)), (13, 203, 12, d(7, 15), None),
+    (20, 7, 51, d(3, 2), None), (21, 8, 52, d(3, 5), d(3, 9)), (22, 9, 53, d(4, 1), None),
+    (30, 11, 54, d(2, 3), d(2, 20)), (31, 11, 54, d(5, 5), None),
 ]
 ADMISSIONS = [  # admission_id, patient_id, admitted, discharged, type, outcome, frequency
-    (2, 3, d(7, 22), d(7, 30), "Regular", "Recover", 1), (5, 9, d(7, 24), None, "Emergency", None, 2),
-    (9, 12, d(6, 9), d(6, 28), "Regular", "Recover", 0), (12, 1, d(6, 30), d(7, 11), "Regular", "Recover", 1),
-    (13, 1, d(7, 20), None, "Regular", None, 1),
+    (1, 51, d(1, 4), d(1, 9), "Emergency", "Recover", 3), (2, 51, d(3, 1), None, "Emergency", None, 4),
+    (3, 52, d(3, 4), None, "Regular", None, 0), (4, 53, d(4, 1), d(4, 2), "Regular", "Dead", 0),
+    (5, 54, d(2, 1), d(2, 21), "Emergency", "Recover", 1),
 ]
-BEDS = [(b, int(str(b)[0])) for b in (100, 101, 102, 203, 301, 302, 401, 402)]
+BEDS = [(b, b % 4 + 1) for b in range(5, 14)]
 
 
 def _feed(spark, changes):
@@ -64,30 +65,30 @@ def _feed(spark, changes):
 
 
 CASES = {
-    "close_a_stay": [(1, 1, "update", 1, 302, 1, d(7, 1), d(8, 1), 1)],
-    "update_leaving_open_without_closed_stay": [(1, 1, "update", 3, 101, 3, d(7, 30), None, 1)],
-    "both_in_one_statement": [(1, 1, "update", 1, 302, 1, d(7, 1), d(8, 1), 1),
-                              (2, 1, "update", 3, 101, 3, d(7, 30), None, 1)],
-    "closed_other_stay_opens_gate": [(1, 1, "update", 13, 203, 12, d(7, 15), None, 1)],
-    "end_unchanged": [(1, 1, "update", 9, 401, 9, d(6, 9), d(6, 28), 1)],
-    "highest_stay_wins": [(1, 1, "update", 12, 203, 12, d(6, 30), d(7, 11), 1),
-                          (2, 1, "update", 13, 203, 12, d(7, 15), None, 1)],
-    "insert_free_bed": [(1, 1, "insert", None, 402, 5, d(8, 1), None, 1)],
-    "insert_occupied_bed": [(1, 1, "insert", None, 302, 5, d(8, 1), None, 1)],
-    "insert_unknown_bed_rejects_statement": [(1, 1, "insert", None, 999, 5, d(8, 1), None, 1),
-                                             (2, 1, "insert", None, 402, 6, d(8, 1), None, 1)],
-    "two_valid_inserts": [(1, 1, "insert", None, 402, 5, d(8, 1), None, 1),
-                          (2, 1, "insert", None, 102, 6, d(8, 1), None, 1)],
-    "late_statement_runs_first": [(1, 2, "update", 1, 302, 1, d(7, 1), d(8, 1), 5),
-                                  (2, 1, "update", 1, 302, 1, d(7, 1), d(8, 9), 3)],
-    "update_of_inserted_stay": [(1, 1, "insert", None, 402, 1, d(8, 1), None, 1),
-                                (2, 2, "update", 14, 402, 1, d(8, 1), d(8, 3), 2)],
-    "update_before_insert_is_ignored": [(1, 1, "update", 14, 402, 1, d(8, 1), d(8, 3), 1),
-                                        (2, 2, "insert", None, 402, 1, d(8, 1), None, 2)],
-    "repeated_delivery": [(1, 1, "update", 1, 302, 1, d(7, 1), d(8, 1), 1),
-                          (1, 1, "update", 1, 302, 1, d(7, 1), d(8, 1), 1)],
-    "stay_moves_to_other_patient": [(1, 1, "update", 2, 100, 9, d(7, 22), None, 1),
-                                    (2, 2, "update", 9, 401, 9, d(6, 9), None, 2)],
+    "close_a_stay": [(1, 1, "update", 20, 7, 51, d(3, 2), d(6, 1), 1)],
+    "update_leaving_open_without_closed_stay": [(1, 1, "update", 22, 9, 53, d(4, 1), None, 1)],
+    "both_in_one_statement": [(1, 1, "update", 20, 7, 51, d(3, 2), d(6, 1), 1),
+                              (2, 1, "update", 22, 9, 53, d(4, 1), None, 1)],
+    "closed_other_stay_opens_gate": [(1, 1, "update", 31, 11, 54, d(5, 5), None, 1)],
+    "end_unchanged": [(1, 1, "update", 21, 8, 52, d(3, 5), d(3, 9), 1)],
+    "highest_stay_wins": [(1, 1, "update", 30, 11, 54, d(2, 3), d(2, 20), 1),
+                          (2, 1, "update", 31, 11, 54, d(5, 5), None, 1)],
+    "insert_free_bed": [(1, 1, "insert", None, 12, 55, d(6, 1), None, 1)],
+    "insert_occupied_bed": [(1, 1, "insert", None, 7, 55, d(6, 1), None, 1)],
+    "insert_unknown_bed_rejects_statement": [(1, 1, "insert", None, 99, 55, d(6, 1), None, 1),
+                                             (2, 1, "insert", None, 12, 56, d(6, 1), None, 1)],
+    "two_valid_inserts": [(1, 1, "insert", None, 12, 55, d(6, 1), None, 1),
+                          (2, 1, "insert", None, 13, 56, d(6, 1), None, 1)],
+    "late_statement_runs_first": [(1, 2, "update", 20, 7, 51, d(3, 2), d(6, 1), 5),
+                                  (2, 1, "update", 20, 7, 51, d(3, 2), d(6, 9), 3)],
+    "update_of_inserted_stay": [(1, 1, "insert", None, 12, 51, d(6, 1), None, 1),
+                                (2, 2, "update", 32, 12, 51, d(6, 1), d(6, 3), 2)],
+    "update_before_insert_is_ignored": [(1, 1, "update", 32, 12, 51, d(6, 1), d(6, 3), 1),
+                                        (2, 2, "insert", None, 12, 51, d(6, 1), None, 2)],
+    "repeated_delivery": [(1, 1, "update", 20, 7, 51, d(3, 2), d(6, 1), 1),
+                          (1, 1, "update", 20, 7, 51, d(3, 2), d(6, 1), 1)],
+    "stay_moves_to_other_patient": [(1, 1, "update", 21, 8, 54, d(3, 5), None, 1),
+                                    (2, 2, "update", 30, 11, 54, d(2, 3), None, 2)],
 }
 
 
@@ -105,13 +106,18 @@ def test_close_a_stay_discharges_every_admission(spark):
     result = replay_stays(feed, spark.createDataFrame(STORED, PATIENT_BED.schema), spark.createDataFrame(BEDS, BED.schema))
     new = apply_discharges(spark.createDataFrame(ADMISSIONS, ADMISSION.schema), result.discharges)
     by_id = {r["admission_id"]: r["discharge_date"] for r in new.collect()}
-    assert by_id[12] == d(8, 1) and by_id[13] == d(8, 1)
-    assert by_id[2] == d(7, 30)
+    assert by_id == {1: d(6, 1), 2: d(6, 1), 3: None, 4: d(4, 2), 5: d(2, 21)}
 
 
-def test_apply_stay_changes_writes_its_tables(spark, tmp_path):
-    out = str(tmp_path / "run")
-    result = stays.apply_stay_changes(spark, data_dir("sf0.001"), out_dir=out)
-    assert result.count() == read_table(spark, data_dir("sf0.001"), "admission").count()
-    for part in ("patient_bed", "admission", "rejected_inserts"):
-        assert (tmp_path / "run" / part).exists()
+def test_jobs_write_what_they_return(spark, tmp_path):
+    root = data_dir("odd")
+    result = stays.apply_stay_changes(spark, root, out_dir=str(tmp_path / "run")).toPandas()
+    written = {part: spark.read.parquet(str(tmp_path / "run" / part)).toPandas() for part in ("patient_bed", "admission", "rejected_inserts")}
+    assert rows(written["admission"]) == rows(result, written["admission"].columns)
+    assert rows(written["patient_bed"], STAY_COLS) == rows(stays.replay_stays(spark, root).toPandas(), STAY_COLS)
+
+    judged = stays.guard_bed_assignments(spark, root, out_dir=str(tmp_path / "guard")).toPandas()
+    refused = spark.read.parquet(str(tmp_path / "guard" / "rejected_statements")).toPandas()
+    assert 0 < len(refused) == (~judged.accepted).sum() == len(written["rejected_inserts"])
+    added = spark.read.parquet(str(tmp_path / "guard" / "accepted_stays")).toPandas()
+    assert rows(added, STAY_COLS) == rows(judged[judged.accepted], STAY_COLS)

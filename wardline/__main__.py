@@ -46,11 +46,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here as Parquet (a new folder)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--partitions", type=int, help="shuffle partitions; by default spark.sql.shuffle.partitions as submitted, or Spark's own")
     parser.add_argument("--key-file", help="file holding the 16, 24 or 32 byte AES key, for keyed jobs")
     parser.add_argument("--store", help="encrypted medical-history table, for conditions_and_prognosis_from_store")
     args = parser.parse_args(argv)
 
-    spark = build_session(master=args.master, extra={"spark.ui.showConsoleProgress": "false"})
+    spark = build_session(master=args.master, shuffle_partitions=args.partitions, extra={"spark.ui.showConsoleProgress": "false"})
     key = open(args.key_file, "rb").read().strip() if args.key_file else None
     if args.job == "load_verdicts":
         result = loads.load_verdicts(spark, args.root, key)

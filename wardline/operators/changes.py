@@ -8,6 +8,7 @@ read from.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,31 +18,48 @@ from ..sources.tables import conform_schema
 from .identity import assign_identity, next_identity
 
 
+@dataclass(frozen=True)
+class Appended:
+    """``table`` with the new rows in it, and the ``rejected`` rows as they were given, with their violations."""
+
+    table: DataFrame
+    rejected: DataFrame
+
+
 def append_named(table: DataFrame, rows: DataFrame, spec: TableSpec, identity: str | None = None,
-                 order_by: Sequence[str] | None = None) -> DataFrame:
+                 order_by: Sequence[str] | None = None) -> Appended:
     """Append ``rows`` by column name, in any order; omitted columns become NULL.
 
-    With ``identity``, the new rows get keys above the table's highest key, in
-    the order of ``order_by``.
+    A row with a value that the declared type cannot hold is not appended but
+    rejected as ``bad_value``.  With ``identity``, the new rows get keys above the
+    table's highest key, in the order of ``order_by``, which may name columns that
+    ``rows`` has besides the declared ones.
     """
-    new = conform_schema(rows, spec).drop("cast_failures")
+    known = {c.lower() for c in spec.columns}
+    given = rows.select(F.struct(*rows.columns).alias("_given"), *rows.columns)
+    extra = [c for c in rows.columns if c.lower() not in known]
+    checked = conform_schema(given, spec, keep=["_given", *extra])
+    new = checked.filter(F.size("cast_failures") == 0)
     if identity:
         start = next_identity(table, identity)
-        new = assign_identity(new, identity, list(order_by or [c for c in spec.columns if c != identity]),
-                              start).select(*spec.columns)
-    return table.select(*spec.columns).unionByName(new.select(*spec.columns))
+        new = assign_identity(new, identity, list(order_by or [c for c in spec.columns if c != identity]), start)
+    rejected = checked.filter(F.size("cast_failures") > 0).select("_given.*", F.array(F.lit("bad_value")).alias("violations"))
+    return Appended(table.select(*spec.columns).unionByName(new.select(*spec.columns)), rejected)
 
 
 def append_positional(spark: SparkSession, table: DataFrame, values: Sequence[tuple], spec: TableSpec,
                       identity: str | None = None) -> DataFrame:
-    """Append rows given without column names, in declared column order (identity column left out)."""
+    """Append rows given without column names, in declared column order (identity column left out).
+
+    The values must have the declared types.  Identity keys follow the order of ``values``.
+    """
     columns = [c for c in spec.columns if c != identity]
     schema = ", ".join(f"`{c}` {spec.schema[c].dataType.simpleString()}" for c in columns)
-    rows = spark.createDataFrame(list(values), schema)
-    return append_named(table, rows, spec, identity, order_by=columns if identity else None)
+    rows = spark.createDataFrame([(*row, at) for at, row in enumerate(values)], f"{schema}, _position long")
+    return append_named(table, rows, spec, identity, order_by=["_position"]).table
 
 
-def append_with_keys(table: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
+def append_with_keys(table: DataFrame, rows: DataFrame, spec: TableSpec) -> Appended:
     """Append rows that carry their own key values; later generated keys continue above the highest one."""
     return append_named(table, rows, spec)
 

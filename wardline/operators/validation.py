@@ -12,8 +12,11 @@ Key and reference rules need other rows:
   (partial aggregation on the map side, so a hot key does not concentrate rows)
   and marked with a left join against that distinct key set.
 * ``fk_*``: the child's distinct values minus the parent's keys give the
-  missing values, and only that (usually small) set is joined back, so the
-  wide child rows are not shuffled for it.
+  missing values, and only that (usually small) set is joined back.  Adaptive
+  execution broadcasts it when it is small; the ``primary_key`` join may still
+  shuffle the rows once.
+* ``bad_value``: rows from a text import whose ``cast_failures`` name a column that
+  could not be read; the column is NULL.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from pyspark.sql import types as T
 from ..functions.text import outside_list, too_long
 from ..model import TableSpec
 
+
 def violation_list(flags: dict[str, Column]) -> Column:
     """The sorted names of the rules whose flag is true."""
     named = [F.when(F.coalesce(flag, F.lit(False)), F.lit(name)) for name, flag in flags.items()]
@@ -82,7 +86,7 @@ def mark_missing_parent(df: DataFrame, column: str, parent: DataFrame, parent_co
 
 def validate(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None,
              extra: dict[str, Column] | None = None, check_keys: bool = True,
-             broadcast_parents: frozenset[str] = frozenset()) -> DataFrame:
+             broadcast_parents: frozenset[str] = frozenset(), keep: Sequence[str] = ()) -> DataFrame:
     """The rows of ``df`` with their columns in declared order plus ``violations``.
 
     ``parents`` maps a parent table name to its rows; a reference whose parent is
@@ -90,6 +94,7 @@ def validate(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | Non
     (they may refer to columns of ``df``).  ``check_keys=False`` leaves out the
     ``primary_key`` rule, for callers that judge keys across batches themselves.
     ``broadcast_parents`` names parents whose key sets were checked to be small.
+    ``keep`` names further columns of ``df`` to put before the declared ones.
     """
     parents = parents or {}
     out = df
@@ -114,8 +119,10 @@ def validate(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | Non
         flags["max_length"] = width
     for rule in spec.list_rules:
         flags[rule.rule] = outside_list(rule.column, rule.allowed)
+    if "cast_failures" in df.columns:
+        flags["bad_value"] = F.size("cast_failures") > 0
     flags.update(extra or {})
-    return out.select(*spec.columns, violation_list(flags).alias("violations"))
+    return out.select(*keep, *spec.columns, violation_list(flags).alias("violations"))
 
 
 def write_validated(validated: DataFrame, out_dir: str, mode: str = "quarantine") -> dict[str, str]:

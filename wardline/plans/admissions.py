@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import day_boundaries, clock, length_of_stay
+from ..functions.dates import clock, day_boundaries, hour_boundaries, length_of_stay
 from ..functions.text import canonical, matches_any
 from ..model import ADMISSION_TYPES
 from .common import REPORT_CLOCK, read
@@ -137,3 +137,62 @@ SELECT coalesce(adm.week_start, dis.week_start) AS week_start, coalesce(adm.admi
        AS admission_type, coalesce(admissions, 0) AS admissions, coalesce(discharges, 0) AS discharges
 FROM adm FULL JOIN dis ON adm.week_start = dis.week_start AND adm.admission_type IS NOT DISTINCT FROM dis.admission_type
 """
+
+
+def discharge_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per discharged admission, the clock hours from the end of the patient's last bed stay to the recorded discharge.
+
+    Stays are not tied to admissions, so all admissions of a patient share the last
+    stay's end.  Stays are reduced to one row per patient before the join.
+    """
+    last = (read(spark, root, "patient_bed").filter(F.col("end_date").isNotNull())
+            .groupBy("patient_id").agg(F.max("end_date").alias("last_stay_end")))
+    discharged = read(spark, root, "admission").filter(F.col("discharge_date").isNotNull())
+    return (discharged.join(last, "patient_id", "left")
+            .select("admission_id", "patient_id", "discharge_date", "last_stay_end",
+                    hour_boundaries("last_stay_end", "discharge_date").alias("lag_hours")))
+
+
+DISCHARGE_LAG_SQL = """
+SELECT admission_id, patient_id, discharge_date, last_stay_end, date_diff('hour', last_stay_end, discharge_date) AS lag_hours
+FROM admission LEFT JOIN (SELECT patient_id, max(end_date) AS last_stay_end FROM patient_bed GROUP BY patient_id) USING (patient_id)
+WHERE discharge_date IS NOT NULL
+"""
+
+READMISSION_DAYS = 30
+
+
+def readmissions(spark: SparkSession, root: str, days: int = READMISSION_DAYS) -> DataFrame:
+    """For each patient discharged alive, the next admission and whether it came within ``days`` days.
+
+    A patient's admissions and discharges are put in order of time, where each discharge
+    looks ahead to the nearest admission.  As that may be the admission itself, if its
+    dates are in the wrong order, every admission also knows the one after it.
+    """
+    admission = read(spark, root, "admission").select("admission_id", "patient_id", "admission_date", "discharge_date", "discharge_type")
+    by_date = Window.partitionBy("patient_id").orderBy("admission_date", "admission_id")
+    starts = (admission.filter(F.col("admission_date").isNotNull())
+              .select("patient_id", F.col("admission_date").alias("at"), F.struct(
+                  F.col("admission_date").alias("at"), F.col("admission_id").alias("id"),
+                  F.lead("admission_date").over(by_date).alias("after")).alias("start"), F.lit(None).cast("long").alias("admission_id")))
+    ended = admission.filter(F.col("discharge_date").isNotNull() & ~F.coalesce(matches_any("discharge_type", ["Dead"]), F.lit(False)))
+    ends = ended.select("patient_id", F.col("discharge_date").alias("at"), F.lit(None).cast(starts.schema["start"].dataType).alias("start"), "admission_id")
+    ahead = Window.partitionBy("patient_id").orderBy("at", F.col("admission_id").isNull(), "start.id").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    following = F.first("start", ignorenulls=True).over(ahead)
+    found = starts.unionByName(ends).select("*", following.alias("next")).filter(F.col("admission_id").isNotNull())
+    date = F.when(F.col("next.id") == F.col("admission_id"), F.col("next.after")).otherwise(F.col("next.at"))
+    between = day_boundaries("discharge_date", "next_admission_date")
+    return (found.select("admission_id", "patient_id", F.col("at").alias("discharge_date"), date.alias("next_admission_date"))
+            .select("*", between.alias("days_between"), F.coalesce(between <= days, F.lit(False)).alias("readmitted")))
+
+
+READMISSIONS_SQL = f"""
+SELECT admission_id, patient_id, discharge_date, next_admission_date,
+       CAST(next_admission_date::DATE - discharge_date::DATE AS INTEGER) AS days_between,
+       coalesce(next_admission_date::DATE - discharge_date::DATE <= {READMISSION_DAYS}, false) AS readmitted
+FROM (SELECT d.admission_id, d.patient_id, d.discharge_date, min(n.admission_date) AS next_admission_date
+      FROM admission d LEFT JOIN admission n ON n.patient_id = d.patient_id AND n.admission_id <> d.admission_id
+                                             AND n.admission_date >= d.discharge_date
+      WHERE d.discharge_date IS NOT NULL AND coalesce(lower(rtrim(d.discharge_type)), '') <> 'dead'
+      GROUP BY ALL)
+"""

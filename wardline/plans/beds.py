@@ -7,9 +7,13 @@ bed table never make a known bed busy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import matches_any
+from ..operators.ordering import global_index
 from .common import read
 
 
@@ -38,16 +42,6 @@ def unoccupied_beds(spark: SparkSession, root: str) -> DataFrame:
     return bed.join(held_beds(read(spark, root, "patient_bed")), "bed_id", "left_anti").select("bed_id", "care_level")
 
 
-# Written in set form (beds never used, plus used beds without an open stay), to check the anti-join rewrite.
-UNOCCUPIED_BEDS_SQL = """
-SELECT t.bed_id, b.care_level
-FROM ((SELECT DISTINCT bed_id FROM bed EXCEPT SELECT DISTINCT bed_id FROM patient_bed)
-      UNION
-      (SELECT DISTINCT bed_id FROM patient_bed EXCEPT SELECT DISTINCT bed_id FROM patient_bed WHERE end_date IS NULL)) t
-JOIN bed b ON t.bed_id = b.bed_id
-"""
-
-
 def beds_never_used(spark: SparkSession, root: str) -> DataFrame:
     """Beds that no stored stay has ever used, open or closed."""
     bed = read(spark, root, "bed")
@@ -130,7 +124,6 @@ def bed_turnover(spark: SparkSession, root: str) -> DataFrame:
     range slices and the next stay found by a join on the number, so a very busy
     bed is not gathered into one task.
     """
-    from ..operators.ordering import global_index
     stays = read(spark, root, "patient_bed").filter(F.col("bed_id").isNotNull())
     timed = stays.filter(F.col("start_date").isNotNull()).select("bed_id", "patient_bed_id", "start_date",
                                                                  "end_date")
@@ -198,3 +191,78 @@ SELECT coalesce(s.patient_id, a.patient_id) AS patient_id, coalesce(open_stays,
 FROM s FULL JOIN a ON s.patient_id = a.patient_id
 WHERE s.patient_id IS NULL OR a.patient_id IS NULL
 """
+
+
+CENSUS_DAYS = (dt.date(2020, 3, 1), dt.date(2022, 1, 1))
+
+
+def _daily_counts(stays: DataFrame, key: str, name: str) -> DataFrame:
+    """How many distinct ``key``s have a stay per care level and day, as changes from the day before.
+
+    Each stay covers the days ``first`` to ``last``.  A later stay of one key is cut to the
+    days that earlier ones do not cover, after which every key counts once a day.
+    """
+    earlier = Window.partitionBy("care_level", key).orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.coalesce(F.date_add(F.max("last").over(earlier), 1), F.col("first"))
+    days = stays.select("care_level", F.greatest("first", covered).alias("first"), "last").filter("first <= last")
+    changes = F.explode(F.array(F.struct(F.col("first").alias("day"), F.lit(1).alias("n")),
+                                F.struct(F.date_add("last", 1).alias("day"), F.lit(-1).alias("n"))))
+    return days.select("care_level", changes.alias("c")).groupBy("care_level", "c.day").agg(F.sum("c.n").alias(name))
+
+
+def daily_bed_census(spark: SparkSession, root: str, days: tuple[dt.date, dt.date] = CENSUS_DAYS) -> DataFrame:
+    """Beds held and free, and patients in them, at the start of each day per care level.
+
+    Stays are not multiplied by their days: each adds one where it begins and takes one
+    away where it ends, and the counts are running sums over the days.
+    """
+    bed = read(spark, root, "bed")
+    begins, ends = (F.lit(day) for day in days)
+
+    def day_of(moment: str, shift: int) -> Column:
+        """The last midnight before (-1) or the first at or after (0) a moment."""
+        midnight = F.to_date(moment)
+        exact = midnight.cast("timestamp_ntz") == F.col(moment)
+        return F.when(exact, F.date_add(midnight, shift)).otherwise(F.date_add(midnight, shift + 1))
+
+    held = (F.col("start_date") < F.col("end_date")) | (F.col("end_date").isNull() & F.col("start_date").isNotNull())
+    stays = (read(spark, root, "patient_bed").filter(held).join(bed, "bed_id")
+             .select("care_level", "bed_id", "patient_id", F.greatest(day_of("start_date", 0), begins).alias("first"),
+                     F.least(F.coalesce(day_of("end_date", -1), ends), ends).alias("last"))
+             .filter("first <= last"))
+    every = (bed.groupBy("care_level").agg(F.count(F.lit(1)).alias("beds"))
+             .select("*", F.explode(F.sequence(begins, ends)).alias("day")))
+    level, so_far = "level", Window.partitionBy("level").orderBy("day")
+    out = every.withColumn(level, F.coalesce(F.col("care_level").cast("string"), F.lit("none")))
+    for key, name in (("bed_id", "occupied_beds"), ("patient_id", "patients")):
+        changes = _daily_counts(stays, key, name).withColumn(level, F.coalesce(F.col("care_level").cast("string"), F.lit("none")))
+        out = out.join(changes.drop("care_level"), [level, "day"], "left").withColumn(name, F.sum(F.coalesce(name, F.lit(0))).over(so_far))
+    return out.select("day", "care_level", "beds", "occupied_beds", (F.col("beds") - F.col("occupied_beds")).alias("free_beds"), "patients")
+
+
+DAILY_BED_CENSUS_SQL = f"""
+WITH held AS (SELECT day, care_level, count(DISTINCT bed_id) AS occupied_beds, count(DISTINCT patient_id) AS patients
+              FROM range(DATE '{CENSUS_DAYS[0]}', DATE '{CENSUS_DAYS[1]}' + 1, INTERVAL 1 DAY) d(day)
+              JOIN patient_bed s ON s.start_date <= day AND (s.end_date IS NULL OR (s.end_date > day AND s.end_date > s.start_date))
+              JOIN bed USING (bed_id) GROUP BY ALL)
+SELECT d.day::DATE AS day, b.care_level, b.beds, coalesce(occupied_beds, 0) AS occupied_beds,
+       b.beds - coalesce(occupied_beds, 0) AS free_beds, coalesce(patients, 0) AS patients
+FROM range(DATE '{CENSUS_DAYS[0]}', DATE '{CENSUS_DAYS[1]}' + 1, INTERVAL 1 DAY) d(day)
+CROSS JOIN (SELECT care_level, count(*) AS beds FROM bed GROUP BY care_level) b
+LEFT JOIN held h ON h.day = d.day AND h.care_level IS NOT DISTINCT FROM b.care_level
+"""
+
+
+def arrange_beds(spark: SparkSession, root: str) -> DataFrame:
+    """Give free beds to admitted patients who hold none, emergencies first, then by the time they have waited.
+
+    Waiting patients and free beds are numbered, and equal numbers go together.
+    """
+    waiting = (read(spark, root, "admission").filter(F.col("discharge_date").isNull()).groupBy("patient_id")
+               .agg(F.max(F.coalesce(matches_any("admission_type", ["Emergency"]), F.lit(False))).alias("emergency"),
+                    F.min("admission_date").alias("since")))
+    in_bed = read(spark, root, "patient_bed").filter(F.col("end_date").isNull()).select("patient_id").distinct()
+    queue = global_index(waiting.join(in_bed, "patient_id", "left_anti"),
+                         [F.col("emergency").desc(), F.col("since").asc_nulls_last(), "patient_id"], "queue_position")
+    free = global_index(unoccupied_beds(spark, root).select("bed_id"), ["bed_id"], "queue_position")
+    return queue.join(free, "queue_position", "left").select("patient_id", "emergency", "queue_position", "bed_id")

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from ..functions.dates import REPORT_CLOCK
 from ..model import TABLES
-from ..sources.tables import read_table, table_path
+from ..sources.tables import find_table, read_table
 from . import admissions, beds, patients, reports
 
 REPORTS = {
@@ -23,11 +23,9 @@ REPORTS = {
 
 def register_views(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_CLOCK) -> list[str]:
     """Register every table found under ``root`` and the reports as temporary views; returns their names."""
-    import os
     names = []
     for name in TABLES:
-        path = table_path(root, name)
-        if "://" in path or os.path.exists(path):
+        if find_table(spark, root, name):
             read_table(spark, root, name).createOrReplaceTempView(name)
             names.append(name)
     for name, job in REPORTS.items():

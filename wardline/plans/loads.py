@@ -14,20 +14,20 @@ tables as they are, without validating them first.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.crypto import decrypt_column, key_column
 from ..functions.dates import age_years, parse_date_text
+from ..functions.text import too_long
 from ..model import (ADDRESS, ADMISSION, BED, MAX_AGE, MEDICAL_CONDITION, MEDICAL_HISTORY, MEDICAL_HISTORY_STORED,
-                     MIN_ADMISSION_AGE, PATIENT, PATIENT_ADDRESS, PATIENT_BED, PHYSICIAN, TREATMENT, TREATMENT_RESULT,
-                     ZIP_LENGTH)
+                     MIN_ADMISSION_AGE, PATIENT, PATIENT_ADDRESS, PATIENT_BED, PATIENT_SYMPTOM, PHYSICIAN, TABLES, TREATMENT,
+                     TREATMENT_RESULT, ZIP_LENGTH)
+from ..operators.identity import assign_identity, next_identity
 from ..operators.validation import load_validated, validate
-from ..model import TABLES
 from ..session import work_dir
-from ..sources.tables import table_path
+from . import beds, reports
 from .common import REPORT_CLOCK, read, youngest_age_by_patient
 from .conditions import encrypt_conditions
 
@@ -301,33 +301,101 @@ LOAD_VERDICTS_SQL = "\nUNION ALL\n".join(
                       ("medical_history", LOAD_MEDICAL_HISTORY_SQL)))
 
 
-def add_physicians(physician: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add physicians as the add-physician procedure does: new keys above the highest, no duplicate check.
+def add_physicians(physician: DataFrame, calls: DataFrame, out_dir: str, call_id: str = "call_id") -> DataFrame:
+    """Add physicians by calls to the add-physician procedure, one per row of ``calls``.
 
-    ``rows`` holds first name, last name and specialty.  Returns the new batch
-    with its keys and violations (width rules only); load it with
-    ``operators.validation.load_validated``.
+    Calls run in the order of ``call_id``.  Accepted ones get the next ids above the
+    largest stored one, without gaps; nobody checks whether the same person exists.
+    Names or specialties over their column's width are rejected.  Writes the grown
+    physician table and the rejected calls, and returns all calls with their ids.
     """
-    from ..operators.changes import append_named
-    table = append_named(physician, rows, PHYSICIAN, identity="physician_id",
-                         order_by=["physician_last_name", "physician_first_name", "specialty"])
-    new = table.join(physician.select("physician_id"), "physician_id", "left_anti")
-    return validate(new, PHYSICIAN, check_keys=False)
+    names = [c for c in PHYSICIAN.columns if c != "physician_id"]
+    wide = F.greatest(*(too_long(c, PHYSICIAN.widths[c]) for c in names))
+    judged = calls.select(call_id, *names, (~wide).alias("accepted"))
+    accepted = assign_identity(judged.filter("accepted"), "physician_id", [call_id], next_identity(physician, "physician_id"))
+    rejected = judged.filter("NOT accepted").withColumn("physician_id", F.lit(None).cast("long"))
+    columns = [call_id, "physician_id", *names, "accepted"]
+    rejected.select(call_id, *names).write.parquet(f"{out_dir}/rejected_calls")
+    physician.select(*PHYSICIAN.columns).unionByName(accepted.select(*PHYSICIAN.columns)).write.parquet(f"{out_dir}/physician")
+    return accepted.select(*columns).unionByName(rejected.select(*columns))
 
 
 def validate_table(spark: SparkSession, name: str, rows: DataFrame, root: str | None = None) -> DataFrame:
     """Check ``rows`` against the declared rules of any hospital table.
 
-    References are checked against the parent tables found under ``root``; with
-    no ``root`` only the table's own rules (keys, widths, value lists) apply.
-    This covers tables without a dedicated loader, such as examinations and
-    symptoms.
+    References are checked against the parent tables under ``root``, and a missing
+    parent table is an error; with no ``root`` only the table's own rules (keys,
+    widths, value lists) apply.
     """
     spec = TABLES[name]
-    parents = {}
-    if root is not None:
-        for fk in spec.foreign_keys:
-            path = table_path(root, fk.parent)
-            if "://" in path or os.path.exists(path):
-                parents[fk.parent] = read(spark, root, fk.parent)
+    parents = {fk.parent: read(spark, root, fk.parent) for fk in spec.foreign_keys} if root is not None else {}
     return validate(rows, spec, parents=parents)
+
+
+def load_patient_examinations(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Load patients' examinations: composite key, both references, and the rules on result and severity."""
+    validated = validate_table(spark, "patient_examination", read(spark, root, "patient_examination"), root)
+    return load_validated(validated, _out(spark, out_dir, "patient_examination"))
+
+
+def import_symptom_file(spark: SparkSession, path: str, patient: DataFrame, symptom: DataFrame, out_dir: str) -> DataFrame:
+    """Import a text file of patients' symptoms, and report every line with what is wrong with it.
+
+    A line holds patient id, symptom id, start and end date, split by commas; nothing
+    between commas is NULL.  ``bad_line`` marks lines without exactly four fields, whose
+    values are all NULL and which no other rule judges.  ``bad_value`` marks ids that are
+    not whole numbers and dates that are not real days; such values are NULL.  Accepted
+    rows go to a new symptom table, the others with their line to a quarantine.
+    """
+    fields = F.when(F.size("fields") == len(PATIENT_SYMPTOM.columns), F.col("fields"))
+    values, failures = [], []
+    for at, field in enumerate(PATIENT_SYMPTOM.schema.fields):
+        text = F.when(fields[at] != "", fields[at])
+        value = (F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("long")) if field.name.endswith("_id") else parse_date_text(text))
+        values.append(value.alias(field.name))
+        failures.append(F.when(text.isNotNull() & value.isNull(), F.lit(field.name)))
+    lines = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"), F.split("value", ",", -1).alias("fields"))
+    parsed = lines.select("line", fields.isNull().alias("bad_line"), *values, F.array_compact(F.array(*failures)).alias("cast_failures"))
+    checked = validate(parsed, PATIENT_SYMPTOM, parents={"patient": patient, "clinical_symptom": symptom}, keep=["line", "bad_line"])
+    violations = F.when(F.col("bad_line"), F.array(F.lit("bad_line"))).otherwise(F.col("violations"))
+    return load_validated(checked.withColumn("violations", violations).drop("bad_line"), out_dir)
+
+
+#: The order in which a whole database is loaded: every table after those it refers to.
+LOAD_ORDER = ("patient", "examination", "medical_condition", "clinical_symptom", "bed", "address", "physician", "treatment",
+              "patient_examination", "admission", "patient_symptom", "medical_history", "treatment_result", "patient_bed",
+              "patient_address")
+
+
+def load_hospital(spark: SparkSession, root: str, key: bytes | str | None, out_dir: str | None = None,
+                  as_of: dt.datetime = REPORT_CLOCK) -> DataFrame:
+    """Rebuild the hospital database from the files under ``root`` and run its four reports on it.
+
+    Tables are loaded parents first, and references see accepted parent rows only.
+    ``out_dir`` becomes a database folder that every job here can use as its root;
+    in it each table's rejected rows lie beside the accepted ones, and condition
+    statuses are encrypted with ``key``.  Returns the row counts of tables and reports.
+    """
+    key_column(spark, key)
+    database, counts = _out(spark, out_dir, "hospital"), []
+    for name in LOAD_ORDER:
+        rows, target = read(spark, root, name), f"{database}/{name}"
+        if name == "medical_history":
+            loaded = load_medical_history(rows, read(spark, database, "medical_condition"), read(spark, database, "patient"), key, target)
+        elif name == "patient":
+            loaded = load_validated(validate_patients(rows, as_of), target)
+        elif name == "address":
+            loaded = load_validated(validate_addresses(rows), target)
+        elif name == "admission":
+            loaded = load_validated(validate_admissions(rows, read(spark, database, "patient"), as_of), target)
+        else:
+            loaded = load_validated(validate_table(spark, name, rows, database), target)
+        rejected = F.count(F.when(F.size("violations") > 0, 1))
+        counts.append((name, *loaded.agg(F.count(F.lit(1)), rejected, F.count(F.lit(1)) - rejected).first()))
+    history = spark.read.schema(MEDICAL_HISTORY_STORED).parquet(f"{database}/medical_history/table")
+    for name, report in (("patient_distribution", reports.patient_distribution(spark, database, as_of)),
+                         ("unoccupied_beds", beds.unoccupied_beds(spark, database)),
+                         ("conditions_and_prognosis", reports.conditions_and_prognosis_from_store(spark, history, database, key)),
+                         ("physician_treatment_effect", reports.physician_treatment_effect(spark, database))):
+        counts.append((name, None, None, report.count()))
+    return spark.createDataFrame(counts, "name string, input_rows long, rejected_rows long, output_rows long")

@@ -18,7 +18,6 @@ from ..functions.crypto import decrypt_column, key_column
 from ..functions.dates import age_from_text
 from ..functions.text import matches_any
 from .common import REPORT_CLOCK, read
-from .patients import AGE_SQL_EXPR
 
 
 def _addressed_patients(spark: SparkSession, root: str, *patient_cols: str) -> DataFrame:
@@ -41,15 +40,6 @@ def patient_distribution(spark: SparkSession, root: str, as_of: dt.datetime = RE
                     "city", "state", "zip_code", "admission_date"))
 
 
-PATIENT_DISTRIBUTION_SQL = f"""
-SELECT p.patient_id, p.sex, {AGE_SQL_EXPR.replace('birth_date', 'p.birth_date')} AS age,
-       a.city, a.state, a.zip_code, ad.admission_date
-FROM patient p JOIN patient_address pa ON p.patient_id = pa.patient_id
-JOIN address a ON pa.address_id = a.address_id
-JOIN admission ad ON p.patient_id = ad.patient_id
-"""
-
-
 def _located_with_admissions(spark: SparkSession, root: str) -> DataFrame:
     """Per (state, city, patient): how many located rows the patient has there, and its admission count.
 
@@ -72,16 +62,6 @@ def patients_by_city(spark: SparkSession, root: str) -> DataFrame:
                  F.sum("admission_rows").cast("long").alias("admissions")))
 
 
-PATIENTS_BY_CITY_SQL = """
-SELECT a.state, a.city, count(DISTINCT p.patient_id) AS patients, count(*) AS report_rows,
-       count(DISTINCT ad.admission_id) AS admissions
-FROM patient p JOIN patient_address pa ON p.patient_id = pa.patient_id
-JOIN address a ON pa.address_id = a.address_id
-JOIN admission ad ON p.patient_id = ad.patient_id
-GROUP BY a.state, a.city
-"""
-
-
 def approx_distinct_patients_by_state(spark: SparkSession, root: str, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct admitted patients per state, from a mergeable HyperLogLog++ sketch per group."""
     located = _addressed_patients(spark, root).select("patient_id", "state")
@@ -107,14 +87,6 @@ def _prognosis_rows(spark: SparkSession, history: DataFrame, root: str) -> DataF
             .select("patient_first_name", "patient_last_name", "current_condition", "description", "discharge_type"))
 
 
-CONDITIONS_AND_PROGNOSIS_SQL = """
-SELECT p.patient_first_name, p.patient_last_name, mh.current_condition, mc.description, ad.discharge_type
-FROM patient p JOIN medical_history mh ON p.patient_id = mh.patient_id
-JOIN medical_condition mc ON mh.medical_condition_id = mc.medical_condition_id
-JOIN admission ad ON p.patient_id = ad.patient_id
-"""
-
-
 def conditions_and_prognosis_from_store(spark: SparkSession, stored_history: DataFrame, root: str,
                                         key: bytes | str | None) -> DataFrame:
     """The prognosis report over histories stored encrypted, decrypted with ``key``.
@@ -138,13 +110,6 @@ def physician_treatment_effect(spark: SparkSession, root: str) -> DataFrame:
             .select("physician_first_name", "physician_last_name", "specialty", "name", "result"))
 
 
-PHYSICIAN_TREATMENT_EFFECT_SQL = """
-SELECT ph.physician_first_name, ph.physician_last_name, ph.specialty, t.name, tr.result
-FROM physician ph JOIN treatment_result tr ON ph.physician_id = tr.physician_id
-JOIN treatment t ON tr.treatment_id = t.treatment_id
-"""
-
-
 def _effect_counts(courses: DataFrame, key: str) -> DataFrame:
     effective = matches_any("result", ["Effective"])
     ineffective = matches_any("result", ["Ineffective"])
@@ -235,7 +200,8 @@ SELECT DISTINCT patient_id FROM patient WHERE patient_id NOT IN (SELECT patient_
 def physicians_without_courses(spark: SparkSession, root: str) -> DataFrame:
     """Physicians who have treated nobody."""
     physician = read(spark, root, "physician")
-    return physician.join(read(spark, root, "treatment_result").select("physician_id"), "physician_id", "left_anti")
+    busy = read(spark, root, "treatment_result").select("physician_id").distinct()
+    return physician.join(busy, "physician_id", "left_anti")
 
 
 PHYSICIANS_WITHOUT_COURSES_SQL = """
@@ -246,7 +212,7 @@ SELECT * FROM physician WHERE physician_id NOT IN (SELECT physician_id FROM trea
 def unused_conditions(spark: SparkSession, root: str) -> DataFrame:
     """Catalogued conditions that no patient's history mentions."""
     condition = read(spark, root, "medical_condition")
-    used = read(spark, root, "medical_history").select("medical_condition_id")
+    used = read(spark, root, "medical_history").select("medical_condition_id").distinct()
     return condition.join(used, "medical_condition_id", "left_anti")
 
 

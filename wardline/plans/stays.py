@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.replay import (ADMISSION_COLUMNS, StayReplay, admissions_changed, apply_discharges,
+from ..operators.replay import (ADMISSION_COLUMNS, STAY_COLUMNS, StayReplay, admissions_changed, apply_discharges,
                                 replay_stays as replay)
 from ..session import work_dir
 from .common import read
@@ -24,8 +24,8 @@ def replay_feed(spark: SparkSession, root: str) -> StayReplay:
 def guard_bed_assignments(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Each new stay of the feed with its statement's verdict and, when accepted, its new stay id.
 
-    Accepted stays are appended to a new copy of the stay table; rejected
-    statements are written to an error folder and not to the table.
+    Accepted stays are written as rows to add to the stay table, whose stored rows
+    are left where they are; rejected statements go to an error folder.
     """
     out_dir = out_dir or work_dir(spark, "guard_bed_assignments")
     result = replay_feed(spark, root)
@@ -33,9 +33,7 @@ def guard_bed_assignments(spark: SparkSession, root: str, out_dir: str | None =
                                     "accepted", "patient_bed_id")
     inserts.write.parquet(f"{out_dir}/judged_inserts")
     judged = spark.read.parquet(f"{out_dir}/judged_inserts")
-    stored = read(spark, root, "patient_bed")
-    (stored.unionByName(judged.filter("accepted").select(*stored.columns))
-     .write.parquet(f"{out_dir}/patient_bed"))
+    judged.filter("accepted").select(*STAY_COLUMNS).write.parquet(f"{out_dir}/accepted_stays")
     judged.filter(~F.col("accepted")).write.parquet(f"{out_dir}/rejected_statements")
     return judged
 

@@ -16,12 +16,13 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "wardline", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "wardline", shuffle_partitions: int | None = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
     On a cluster pass the real master and size ``shuffle_partitions`` so that one
-    shuffle partition holds roughly 128-256 MB of the largest table.  Streaming
+    shuffle partition holds roughly 128-256 MB of the largest table, or pass None to keep
+    the submitted ``spark.sql.shuffle.partitions``.  Streaming
     state (seen change ids, key counts) lives in RocksDB on local disk and is
     checkpointed, so it can outgrow executor memory.
     """
@@ -29,7 +30,6 @@ def build_session(master: str = "local[*]", app_name: str = "wardline", shuffle_
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -38,6 +38,8 @@ def build_session(master: str = "local[*]", app_name: str = "wardline", shuffle_
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -7,40 +7,70 @@ scan reads only the columns a query keeps (Catalyst prunes the rest).
 
 from __future__ import annotations
 
-import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..model import TABLES, TableSpec
+from ..model import PATIENT, TABLES, TableSpec
 
 
-def table_path(root: str, name: str) -> str:
-    """Where table ``name`` lives under ``root``: ``<root>/<name>.parquet`` or ``<root>/<name>``."""
-    candidate = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return os.path.join(root, name)
+def _on_file_system(spark: SparkSession, path: str):
+    """Spark's own file system for ``path`` and the path on it, so that any store Spark reads can be asked."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    system, hadoop_path = _on_file_system(spark, path)
+    return system.exists(hadoop_path)
+
+
+def find_table(spark: SparkSession, root: str, name: str) -> str | None:
+    """Where table ``name`` lies under ``root``, or None.
+
+    It is ``<root>/<name>.parquet``, the accepted rows of a validated load into
+    ``<root>/<name>``, or ``<root>/<name>`` itself.
+    """
+    base = f"{root.rstrip('/')}/{name}"
+    places = (f"{base}.parquet", f"{base}/load_status=accepted", base)
+    return next((place for place in places if path_exists(spark, place)), None)
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    path = find_table(spark, root, name)
+    if path is None:
+        raise FileNotFoundError(f"no table {name} under {root}")
+    return path
 
 
 def scan_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """All rows of one table, read with its declared schema."""
+    """All rows of one table, read with its declared schema.
+
+    A patient table that was loaded here holds birth dates as dates; they are
+    given as text again, as in the import file.
+    """
+    if spec is PATIENT:
+        stored = spark.read.parquet(path)
+        if dict(stored.dtypes).get("birth_date") == "date":
+            return stored.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields))
     return spark.read.schema(spec.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return scan_table(spark, table_path(root, name), TABLES[name])
+    return scan_table(spark, table_path(spark, root, name), TABLES[name])
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in names}
 
 
-def conform_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
+def conform_schema(df: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Cast and order input columns to a declared table; names match case-insensitively.
 
     Missing columns become NULL; a value that cannot be cast becomes NULL too
     (``try_cast``), and ``cast_failures`` lists the columns where that happened.
+    Columns named in ``keep`` stay as they are.
     """
     by_lower = {c.lower(): c for c in df.columns}
     cols, failures = [], []
@@ -57,21 +87,21 @@ def conform_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
         cols.append(casted.alias(field.name))
         failures.append(F.when(raw.isNotNull() & casted.isNull(), F.lit(field.name)))
     failed = F.array_compact(F.array(*failures)) if failures else F.array().cast("array<string>")
-    return df.select(*cols, failed.alias("cast_failures"))
+    return df.select(*keep, *cols, failed.alias("cast_failures"))
 
 
 def import_file(spark: SparkSession, path: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
     """Bulk import of one file under the declared schema.
 
     CSV lines with a header are read as text and conformed, so a malformed value
-    is reported in ``cast_failures`` instead of failing the load; Parquet is read
-    with the declared schema directly.
+    is reported in ``cast_failures``, which validation turns into the violation
+    ``bad_value``; Parquet is read with the declared schema directly.
     """
     if fmt == "parquet":
         return scan_table(spark, path, spec)
     if fmt == "csv":
         text = spark.read.option("header", "true").option("mode", "PERMISSIVE").csv(path)
-        return conform_schema(text, spec).drop("cast_failures")
+        return conform_schema(text, spec)
     raise ValueError(f"unsupported import format: {fmt}")
 
 
@@ -81,8 +111,9 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     A table stored as a single file is watched through a one-file glob, since
     the file source otherwise expects a folder.
     """
-    path = table_path(root, name)
-    if os.path.isfile(path):
+    path = table_path(spark, root, name)
+    system, hadoop_path = _on_file_system(spark, path)
+    if system.getFileStatus(hadoop_path).isFile():
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(TABLES[name].schema)
     if max_files_per_trigger:
