@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pandas as pd
@@ -109,10 +109,10 @@ def train_languages(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, bits:
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score, ambiguous`` per row; a NULL text or one without letters is ``und`` with score 0."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(astuple(model))
 
     def identify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = shared.value
+        model = LanguageModel(*shared.value)
         for batch in batches:
             texts = batch["text"].tolist()
             believed = []
