@@ -23,6 +23,8 @@ a bucket of its own choice, so that no bucket receives all documents with the pa
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,7 @@ from .tables import read_corpus
 MIN_BYTES = 50
 MORE_WINDOWS = 30  # a piece has at most so many windows besides its first
 HOT_CONTEXTS = 4096
+BATCH_BYTES = 1 << 20  # pieces whose suffixes are sorted at once, as long as their anchors allow
 LAST = 2**63 - 1
 
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -116,7 +119,7 @@ def groups(sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def dealt(name: str, to: np.ndarray, columns: dict[str, np.ndarray], **more) -> pd.DataFrame:
-    """One row for each value of ``to``, holding its part of each array as bytes; six bytes for each ``anchor``."""
+    """One row for each value of ``to``, holding its part of each array compressed; ``anchor``s take six bytes each."""
     order = np.argsort(to, kind="stable")
     starts, counts = groups(to[order])
     out = {name: to[order][starts], **{key: np.full(len(starts), value) for key, value in more.items()}}
@@ -124,12 +127,26 @@ def dealt(name: str, to: np.ndarray, columns: dict[str, np.ndarray], **more) ->
         values = values[order]
         if key == "anchor":
             values = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
-        out[key] = [values[a:a + n].tobytes() for a, n in zip(starts, counts, strict=True)]
+        out[key] = packed(values[a:a + n] for a, n in zip(starts, counts, strict=True))
     return pd.DataFrame(out)
 
 
+def packed(parts: Iterable[np.ndarray]) -> list[bytes]:
+    import zstandard
+
+    compressor = zstandard.ZstdCompressor(1)
+    return [compressor.compress(part.tobytes()) for part in parts]
+
+
+def unpacked(parts: pd.Series) -> list[bytes]:
+    import zstandard
+
+    decompressor = zstandard.ZstdDecompressor()
+    return [decompressor.decompress(part) if part is not None else b"" for part in parts]
+
+
 def gathered(parts: pd.Series, dtype: str) -> np.ndarray:
-    joined = b"".join(part for part in parts if part is not None)
+    joined = b"".join(unpacked(parts))
     if dtype != "anchor":
         return np.frombuffer(joined, dtype)
     out = np.zeros((len(joined) // 6, 8), np.uint8)
@@ -137,6 +154,32 @@ def gathered(parts: pd.Series, dtype: str) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def digests(text: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The digest of each stretch of ``text``, as ``Pieces`` has it; ``begins`` must not decrease."""
+    out = [np.empty(0, np.uint64)]
+    low = 0
+    while low < len(begins):
+        high = max(low + 1, int(np.searchsorted(begins, begins[low] + BATCH_BYTES)))
+        first, last = int(begins[low]), int((begins[low:high] + lengths[low:high]).max())
+        up, down = powers(last - first + 1)
+        sums = np.zeros(last - first + 1, np.uint64)
+        np.cumsum((text[first:last] + np.uint64(1)) * up[:-1], out=sums[1:])
+        begin = begins[low:high] - first
+        out.append((sums[begin + lengths[low:high]] - sums[begin]) * down[begin])
+        low = high
+    return np.concatenate(out)
+
+
+def batches(anchor: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of the strings, sorted by anchor, with about ``BATCH_BYTES`` of text each and no anchor in two of them."""
+    starts, many = groups(anchor)
+    ends, size, low = np.cumsum(lengths), 0, 0
+    for high in (starts + many).tolist():
+        if ends[high - 1] - size >= BATCH_BYTES or high == len(anchor):
+            yield low, high
+            low, size = high, ends[high - 1]
+
+
 def common_prefix_intervals(common: np.ndarray, least: int) -> np.ndarray:
     """The intervals ``(first, last, depth)`` of sorted suffixes that share ``depth >= least`` characters, none being extendable.
 
@@ -165,10 +208,18 @@ def maximal_repeats(text: np.ndarray, lengths: np.ndarray, owner: np.ndarray, si
     the smallest document that has the repeat.
     """
     width = -(-(size + MORE_WINDOWS) // 8) * 8
-    padded = np.zeros((len(lengths), 2 * width), np.uint8)
-    padded[np.repeat(np.arange(len(lengths)), lengths), spread(np.zeros(len(lengths), np.int64), lengths)] = text
     count = lengths - size + 1
     string, offset = np.repeat(np.arange(len(lengths)), count), spread(np.zeros(len(lengths), np.int64), count)
+    # A suffix whose first window is unique shares no interval, so it need not be sorted.
+    windows = digests(text, (np.cumsum(lengths) - lengths)[string] + offset, np.full(len(string), size))
+    order = np.argsort(windows, kind="stable")
+    starts, many = groups(windows[order])
+    chosen = np.sort(order[np.repeat(many > 1, many)])
+    string, offset = string[chosen], offset[chosen]
+    if not len(string):
+        return tuple(np.empty(0, np.int64) for _ in range(4))
+    padded = np.zeros((len(lengths), 2 * width), np.uint8)
+    padded[np.repeat(np.arange(len(lengths)), lengths), spread(np.zeros(len(lengths), np.int64), lengths)] = text
     suffixes = np.lib.stride_tricks.sliding_window_view(padded, width, axis=1)[string, offset]
     rest = lengths[string] - offset
     order = np.lexsort((rest, *suffixes.view(">u8").astype(np.uint64).T[::-1]))
@@ -215,7 +266,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
     def select_anchors(rows: pd.DataFrame) -> pd.DataFrame:
         anchor, state = gathered(rows["anchor"], "anchor"), gathered(rows["state"], "u1")
-        shard = np.repeat(rows["shard"].to_numpy(), rows["state"].map(len))
+        shard = np.repeat(rows["shard"].to_numpy(), [len(part) for part in unpacked(rows["state"])])
         order = np.argsort(anchor, kind="stable")
         anchor, state, shard = anchor[order], state[order].astype(np.int64), shard[order]
         starts, many = groups(anchor)
@@ -236,23 +287,27 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         length, begins = pieces.length[chosen], np.cumsum(pieces.length) - pieces.length
         several = ids[pieces.document[last]] > ids[pieces.document[chosen]]
         out = dealt("bucket", bucket, {
-            "anchor": pieces.anchor[chosen], "digest": pieces.digest[chosen], "doc": ids[pieces.document[chosen]],
+            "anchor": pieces.anchor[chosen], "doc": ids[pieces.document[chosen]],
             "state": (length + (several * 1 + is_hot * 2 << 12)).astype("<u2")}, shard=int(rows["shard"].iloc[0]) if len(rows) else 0)
         text, ends = pieces.text[spread(begins[chosen], length)], np.append(0, np.cumsum(length))
         starts, many = groups(bucket)
-        out["text"] = [text[ends[a]:ends[a + n]].tobytes() for a, n in zip(starts, many, strict=True)]
+        out["text"] = packed(text[ends[a]:ends[a + n]] for a, n in zip(starts, many, strict=True))
         return out
 
     def find_repeats(rows: pd.DataFrame) -> pd.DataFrame:
-        anchor, digest, doc = gathered(rows["anchor"], "anchor"), gathered(rows["digest"], "<u8"), gathered(rows["doc"], "<i8")
+        anchor, doc = gathered(rows["anchor"], "anchor"), gathered(rows["doc"], "<i8")
         state, text = gathered(rows["state"], "<u2").astype(np.int64), gathered(rows["text"], "u1")
-        shard = np.repeat(rows["shard"].to_numpy(), rows["state"].map(len) // 2)
+        shard = np.repeat(rows["shard"].to_numpy(), [len(part) // 2 for part in unpacked(rows["state"])])
         length, latest = state & 4095, np.where(state >> 12 & 1, LAST, doc)  # some document of the shard is later than doc
-        order = np.lexsort((doc, digest))
+        begins = np.cumsum(length) - length
+        digest = digests(text, begins, length)
+        order = np.lexsort((doc, digest, anchor))
         starts, many = groups(digest[order])
         one, owner = order[starts], doc[order[starts]]
-        begins = np.cumsum(length) - length
-        found = maximal_repeats(text[spread(begins[one], length[one])], length[one], owner, min_bytes)
+        found = [np.empty(0, np.int64)] * 4
+        for a, b in batches(anchor[one], length[one]):  # equal windows have one anchor, so batches share no repeats
+            part = maximal_repeats(text[spread(begins[one[a:b]], length[one[a:b]])], length[one[a:b]], owner[a:b], min_bytes)
+            found = [np.concatenate(x) for x in zip(found, (part[0] + a, *part[1:]), strict=True)]
         whole = np.flatnonzero((many > 1) | (latest[one] > owner))  # copies of a whole string are a repeat too
         found = [np.concatenate(x) for x in zip(found, (whole, 0 * whole, length[one][whole], owner[whole]), strict=True)]
         copies = order[spread(starts[found[0]], many[found[0]])]
@@ -293,7 +348,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     anchors = shards.groupBy("shard").applyInPandas(list_anchors, "bucket int, shard int, anchor binary, state binary")
     repeated = anchors.groupBy("bucket").applyInPandas(select_anchors, "shard int, anchor binary, hot binary")
     pieces = shards.groupBy("shard").cogroup(repeated.groupBy("shard")).applyInPandas(
-        cut_pieces, "bucket int, shard int, anchor binary, digest binary, doc binary, state binary, text binary")
+        cut_pieces, "bucket int, shard int, anchor binary, doc binary, state binary, text binary")
     found = pieces.groupBy("bucket").applyInPandas(
         find_repeats, "shard int, anchor binary, hot binary, digest binary, span binary, earliest binary")
     return shards.groupBy("shard").cogroup(found.groupBy("shard")).applyInPandas(
