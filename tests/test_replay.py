@@ -27,7 +27,7 @@ def _check(spark, feed, stored, bed, admission):
     result = replay_stays(feed, stored, bed)
     assert rows(result.inserts.toPandas(), INSERT_COLS) == rows(pd.DataFrame(ins, columns=INSERT_COLS))
     assert rows(result.stays.toPandas(), STAY_COLS) == rows(pd.DataFrame(st, columns=STAY_COLS))
-    new_adm = apply_discharges(admission, result.discharges)
+    new_adm = apply_discharges(admission, result.discharges())
     assert rows(new_adm.toPandas(), ADMISSION_COLS) == rows(pd.DataFrame(adm, columns=ADMISSION_COLS))
     audit = admissions_changed(result.firings, result.applied, admission)
     assert rows(audit.toPandas(), FIRING_COLS) == rows(pd.DataFrame(fir, columns=FIRING_COLS))
@@ -104,7 +104,7 @@ def test_trigger_cases(spark, case):
 def test_close_a_stay_discharges_every_admission(spark):
     feed = _feed(spark, CASES["close_a_stay"])
     result = replay_stays(feed, spark.createDataFrame(STORED, PATIENT_BED.schema), spark.createDataFrame(BEDS, BED.schema))
-    new = apply_discharges(spark.createDataFrame(ADMISSIONS, ADMISSION.schema), result.discharges)
+    new = apply_discharges(spark.createDataFrame(ADMISSIONS, ADMISSION.schema), result.discharges())
     by_id = {r["admission_id"]: r["discharge_date"] for r in new.collect()}
     assert by_id == {1: d(6, 1), 2: d(6, 1), 3: None, 4: d(4, 2), 5: d(2, 21)}
 

@@ -17,8 +17,9 @@ import pytest
 
 from tests.compare import rows
 from tests.conftest import data_dir
-from wardline.model import ADMISSION, PATIENT_BED
+from wardline.model import BED, PATIENT_BED, STAY_CHANGE, TREATMENT_RESULT
 from wardline.plans import loads, stays
+from wardline.sources.tables import read_table
 from wardline.streaming import bed_assignments, stay_feed, validation
 
 STATIC = ("patient", "bed", "patient_bed", "admission", "physician", "treatment", "medical_condition")
@@ -65,14 +66,13 @@ def test_discharges_and_occupancy_stream_equal_batch(spark, feed_root, tmp_path)
     out = str(tmp_path / "out")
     last = stay_feed.run_stay_feed(spark, feed_root, out, max_files_per_trigger=1)
     assert last >= 3
-    streamed = stay_feed.latest_state(spark, out, "admission", ADMISSION.schema).toPandas()
+    streamed = stay_feed.current_admissions(spark, data_dir("odd"), out).toPandas()
     batch = stays.apply_stay_changes(spark, data_dir("odd"), out_dir=str(tmp_path / "batch")).toPandas()
     assert rows(streamed) == rows(batch, streamed.columns)
-    occupancy = stay_feed.latest_state(spark, out, "occupancy", stay_feed.OCCUPANCY).toPandas()
-    replayed = stays.replay_stays(spark, data_dir("odd"))
-    from wardline.sources.tables import read_table
-    expected = stay_feed.bed_occupancy(replayed, read_table(spark, data_dir("odd"), "bed")).toPandas()
-    assert rows(occupancy) == rows(expected, occupancy.columns)
+    counts = stay_feed.stream_bed_occupancy(spark, feed_root, str(tmp_path / "counts"), max_files_per_trigger=2).toPandas()
+    expected = stay_feed.bed_occupancy(stays.replay_stays(spark, data_dir("odd")), read_table(spark, data_dir("odd"), "bed")).toPandas()
+    assert rows(counts) == rows(expected, counts.columns)
+    assert not (tmp_path / "counts" / "current-discharges").exists()
 
 
 def test_restart_resumes_without_repeats(spark, feed_root, tmp_path):
@@ -111,27 +111,62 @@ def test_treatment_stream_validation_equals_batch(spark, feed_root, tmp_path):
     assert rows(got.toPandas()) == rows(expected.toPandas())
 
 
-def test_snapshot_choice():
-    from wardline.streaming.stay_feed import choose_snapshot
-    day = lambda n: dt.datetime(2021, 10, n)
-    progress = {0: {"earliest": day(1), "horizon": None, "snapshot": None},
-                1: {"earliest": day(5), "horizon": day(3), "snapshot": 1},
-                2: {"earliest": day(8), "horizon": day(6), "snapshot": 2}}
-    assert choose_snapshot(progress, 3, day(9)) == (day(6), 2)
-    assert choose_snapshot(progress, 3, day(4)) == (day(3), 1)   # late row: older snapshot
-    assert choose_snapshot(progress, 3, day(2)) == (None, None)  # later than any horizon: starting tables
-    assert choose_snapshot(progress, 3, None) == (day(6), 2)     # empty batch
-    assert choose_snapshot({}, 0, day(1)) == (None, None)
+def test_late_rows_shorten_the_chain():
+    chain = [{"horizon": dt.datetime(2021, 10, day), "folder": str(day)} for day in (3, 6, 9)]
+    assert stay_feed.valid_links(chain, dt.datetime(2021, 10, 9)) == chain
+    assert stay_feed.valid_links(chain, dt.datetime(2021, 10, 8)) == chain[:2]
+    assert stay_feed.valid_links(chain, dt.datetime(2021, 10, 2)) == []
+    assert stay_feed.valid_links(chain, None) == chain
+
+
+def test_small_batches_write_few_rows_and_long_chains_are_merged(spark, tmp_path, monkeypatch):
+    """Made-up statements, one file a day, over a large stay table; one of them comes days late."""
+    monkeypatch.setattr(stay_feed, "LONGEST_CHAIN", 4)
+    root, out = str(tmp_path / "root"), str(tmp_path / "out")
+    stored = [(i, i % 50, i, dt.datetime(2021, 9, 1), None) for i in range(5000)]
+    spark.createDataFrame(stored, PATIENT_BED.schema).write.parquet(f"{root}/patient_bed.parquet")
+    spark.createDataFrame([(i, 1) for i in range(50)], BED.schema).write.parquet(f"{root}/bed.parquet")
+    os.makedirs(f"{root}/stay_change")
+    for n, day in enumerate((1, 2, 3, 4, 5, 6, 7, 3, 8)):
+        at, stay = dt.datetime(2021, 10, day, n), (day * 7 if day % 2 else 7)
+        row = [(n, n, "update", stay, n, stay, dt.datetime(2021, 9, 1), at, at, at), (n + 100, n + 100, "insert", None, n, 9000 + n, at, None, at, at)]
+        pq.write_table(spark.createDataFrame(row, STAY_CHANGE.schema).toArrow(), f"{root}/stay_change/{n}.parquet")
+        os.utime(f"{root}/stay_change/{n}.parquet", (1_700_000_000 + n,) * 2)
+    stay_feed.run_stay_feed(spark, root, out, 1, dt.timedelta(days=1), kinds=(stay_feed.STAYS,))
+    assert rows(stay_feed.current_stays(spark, root, out).toPandas()) == rows(stays.replay_stays(spark, root).toPandas())
+    written = spark.read.parquet(f"{out}/current-stays").groupBy("batch_id").count().collect()
+    assert max(r["count"] for r in written) < 20
+    assert len(stay_feed.read_progress(spark, out)["chain"]) <= 4
+
+
+def test_repeated_keys_leave_the_accepted_table(spark, feed_root, tmp_path):
+    """Made-up courses with keys repeated within one batch, across two, and after a restart."""
+    root, out = str(tmp_path / "root"), str(tmp_path / "out")
+    os.makedirs(f"{root}/treatment_result")
+    for t in ("physician", "treatment", "patient"):
+        os.symlink(os.path.join(feed_root, f"{t}.parquet"), f"{root}/{t}.parquet")
+    template = read_table(spark, data_dir("odd"), "treatment_result").toPandas()
+    good = loads.load_treatment_results(spark, data_dir("odd"), out_dir=str(tmp_path / "batch")).filter("size(violations) = 0").first()
+    template = template[template.treatment_result_id == good.treatment_result_id]
+    for run in ([[1, 2, 2, 3], [3, 4, 5]], [[5, 6]]):
+        for ids in run:
+            path = f"{root}/treatment_result/{ids[0]}{ids[-1]}.parquet"
+            pd.concat([template.assign(treatment_result_id=i) for i in ids]).to_parquet(path, coerce_timestamps="us")
+        validation.stream_treatment_result_validation(spark, root, out, max_files_per_trigger=1)
+        accepted = validation.read_sink(spark, f"{out}/accepted", TREATMENT_RESULT.schema).collect()
+        refused = spark.read.parquet(f"{out}/quarantine").collect()
+        assert sorted(r.treatment_result_id for r in accepted) == ([1, 4, 5] if len(run) == 2 else [1, 4, 6])
+        assert all(r.violations == ["primary_key"] for r in refused)
 
 
 @pytest.mark.parametrize("lateness_days", [1, 10])
 def test_short_lateness_still_exact(spark, feed_root, tmp_path, lateness_days):
     out = str(tmp_path / "out")
     stay_feed.run_stay_feed(spark, feed_root, out, max_files_per_trigger=1, lateness=dt.timedelta(days=lateness_days))
-    streamed = stay_feed.latest_state(spark, out, "admission", ADMISSION.schema).toPandas()
+    streamed = stay_feed.current_admissions(spark, data_dir("odd"), out).toPandas()
     batch = stays.apply_stay_changes(spark, data_dir("odd"), out_dir=str(tmp_path / "batch")).toPandas()
     assert rows(streamed) == rows(batch, streamed.columns)
-    stays_now = stay_feed.latest_state(spark, out, "patient_bed", PATIENT_BED.schema).toPandas()
+    stays_now = stay_feed.current_stays(spark, data_dir("odd"), out).toPandas()
     expected = stays.replay_stays(spark, data_dir("odd")).toPandas()
     assert rows(stays_now) == rows(expected, stays_now.columns)
 
@@ -150,7 +185,7 @@ def test_discharge_stream_restart_applies_each_statement_once(spark, feed_root,
         shutil.copy2(os.path.join(feed_root, "stay_change", f), os.path.join(partial, "stay_change", f))
     last = stay_feed.run_stay_feed(spark, partial, out, max_files_per_trigger=1)
     assert last > first
-    streamed = stay_feed.latest_state(spark, out, "admission", ADMISSION.schema).toPandas()
+    streamed = stay_feed.current_admissions(spark, data_dir("odd"), out).toPandas()
     batch = stays.apply_stay_changes(spark, data_dir("odd"), out_dir=str(tmp_path / "batch")).toPandas()
     assert rows(streamed) == rows(batch, streamed.columns)
 

@@ -53,44 +53,59 @@ ORDER = ("changed_at", "statement_id")
 
 
 class StayReplay:
-    """Results of one replay, as lazy DataFrames over checkpointed intermediates.
+    """Results of one replay.
 
-    The trigger's results (``firings``, ``discharges``) need extra ordered
-    passes, so they are computed on first use only.
+    ``applied`` and ``chains`` are checkpointed and no larger than the feed.  Stored stays
+    that no statement touches are read only for ``stays``, where they pass through one anti
+    join.  The trigger's results need extra ordered passes, so they are computed on first
+    use only.
     """
 
-    def __init__(self, inserts: DataFrame, applied: DataFrame, versions: DataFrame, chains: DataFrame,
-                 stays: DataFrame):
+    def __init__(self, stored: DataFrame, inserts: DataFrame, applied: DataFrame, chains: DataFrame):
         self.inserts = inserts    # change_id, statement_id, changed_at, bed_id, patient_id, start_date, end_date, accepted, patient_bed_id
         self.applied = applied    # applied update rows: change_id, statement_id, changed_at, and the stay columns
-        self.stays = stays        # final stays: STAY_COLUMNS
-        self._versions, self._chains = versions, chains
+        self._stored, self._chains = stored, chains
         self._trigger: tuple[DataFrame, DataFrame] | None = None
 
     def _trigger_results(self) -> tuple[DataFrame, DataFrame]:
         if self._trigger is None:
-            self._trigger = _discharge_trigger(self._versions, self._chains, self.applied)
+            self._trigger = _discharge_trigger(self._stored, self._chains, self.applied)
         return self._trigger
 
+    @property
+    def stays(self) -> DataFrame:
+        """The final stay table: STAY_COLUMNS."""
+        return overlay(self._stored, self.changed_stays(), "patient_bed_id")
+
+    def changed_stays(self, before: Column | None = None) -> DataFrame:
+        """Stays that were inserted or updated, as they are after all statements or those positioned before ``before``."""
+        latest = F.max(F.struct(*ORDER, "phase", "change_id", *STAY_COLUMNS[1:])).alias("_v")
+        return (_earlier(self._chains, before).groupBy("patient_bed_id").agg(latest).filter(F.col("_v.phase") != STORED)
+                .select("patient_bed_id", *[F.col(f"_v.{c}").alias(c) for c in STAY_COLUMNS[1:]]))
+
     @property
     def firings(self) -> DataFrame:
         """statement_id, changed_at, patients, fired: update statements with applied rows."""
         return self._trigger_results()[0]
 
-    @property
-    def discharges(self) -> DataFrame:
-        """patient_id, discharge_date: the last value the trigger wrote per patient."""
-        return _last_written(self._trigger_results()[1])
-
-    def before(self, horizon: Column) -> tuple[DataFrame, DataFrame]:
-        """Stays and trigger writes after only the statements positioned before ``horizon``.
+    def discharges(self, before: Column | None = None) -> DataFrame:
+        """patient_id, discharge_date: the last value the trigger wrote per patient.
 
-        Inserted ids and trigger decisions of those statements do not depend on
-        later ones, so they are read off this replay instead of replaying again.
+        Inserted ids and trigger decisions do not depend on later statements, so the
+        state at an earlier position is read off this replay instead of replaying again.
         """
-        earlier = F.col("changed_at").isNull() | (F.col("changed_at") < horizon)
-        stays, _ = _final_stays(self._versions.filter(earlier), self.applied.filter(earlier))
-        return stays, _last_written(self._trigger_results()[1].filter(earlier))
+        last = F.max(F.struct(*ORDER, "_row.end_date")).alias("_last")
+        return (_earlier(self._trigger_results()[1], before).groupBy("patient_id").agg(last)
+                .select("patient_id", F.col("_last.end_date").alias("discharge_date")))
+
+
+def _earlier(rows: DataFrame, before: Column | None) -> DataFrame:
+    return rows if before is None else rows.filter(F.col("changed_at").isNull() | (F.col("changed_at") < before))
+
+
+def overlay(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """``table`` with the rows of ``changes`` in place of those with the same key."""
+    return table.join(changes.select(key), key, "left_anti").select(*changes.columns).unionByName(changes)
 
 
 def distinct_changes(feed: DataFrame) -> DataFrame:
@@ -139,58 +154,38 @@ def replay_stays(feed: DataFrame, stored: DataFrame, bed: DataFrame, prepared: b
     stored = stored.select(*STAY_COLUMNS)
 
     top = stored.agg(F.max("patient_bed_id")).first()[0]
-    inserts = guard_inserts(changes, bed, (top or 0) + 1)
+    inserts = guard_inserts(changes, bed, (top or 0) + 1).checkpoint(eager=True)
     accepted = inserts.filter("accepted")
 
-    created = (stored.select("patient_bed_id", F.lit(None).cast("struct<t:timestamp_ntz,s:bigint>").alias("_created"))
-               .unionByName(accepted.select("patient_bed_id", F.struct(F.col("changed_at").alias("t"),
-                                                                        F.col("statement_id").alias("s"))
-                                            .alias("_created"))))
+    no_statement = [F.lit(None).cast("timestamp_ntz").alias("changed_at"), F.lit(None).cast("long").alias("statement_id"),
+                    F.lit(STORED).alias("phase"), F.lit(None).cast("long").alias("change_id")]
     updates = changes.filter((F.col("change_kind") == "update") & F.col("patient_bed_id").isNotNull())
+    named = stored.join(updates.select("patient_bed_id").distinct(), "patient_bed_id", "left_semi").select(*STAY_COLUMNS, *no_statement)
+    first = (named.unionByName(accepted.select(*STAY_COLUMNS, *ORDER, F.lit(INSERTED).alias("phase"), "change_id"))
+             .checkpoint(eager=True))
+
     position = F.struct(F.col("changed_at").alias("t"), F.col("statement_id").alias("s"))
+    created = first.select("patient_bed_id", F.when(F.col("phase") == INSERTED, position).alias("_created"))
     applied = (updates.join(created, "patient_bed_id")
                .filter(F.col("_created").isNull() | (F.col("_created") <= position))
-               .select("change_id", "statement_id", "changed_at", *STAY_COLUMNS))
-
-    no_statement = [F.lit(None).cast("timestamp_ntz").alias("changed_at"), F.lit(None).cast("long").alias("statement_id")]
-    versions = (stored.select(*STAY_COLUMNS, *no_statement, F.lit(STORED).alias("phase"),
-                              F.lit(None).cast("long").alias("change_id"))
-                .unionByName(accepted.select(*STAY_COLUMNS, *ORDER, F.lit(INSERTED).alias("phase"), "change_id"))
-                .unionByName(applied.select(*STAY_COLUMNS, *ORDER, F.lit(UPDATED).alias("phase"), "change_id")))
-
-    stays, chains = _final_stays(versions, applied)
-    return StayReplay(inserts, applied, versions, chains, stays)
-
-
-def _final_stays(versions: DataFrame, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The last version of every stay, and the versions of stays that some update touched."""
-    # Only stays that some update touched have more than one version; every other stay is final as it is.
-    touched = applied.select("patient_bed_id").distinct()
-    chains = versions.join(touched, "patient_bed_id", "left_semi")
-    latest = F.max(F.struct(*ORDER, "phase", "change_id", *STAY_COLUMNS[1:])).alias("_v")
-    updated = (chains.groupBy("patient_bed_id").agg(latest)
-               .select("patient_bed_id", *[F.col(f"_v.{c}").alias(c) for c in STAY_COLUMNS[1:]]))
-    untouched = (versions.filter(F.col("phase") != UPDATED).select(*STAY_COLUMNS)
-                 .join(touched, "patient_bed_id", "left_anti"))
-    return untouched.unionByName(updated), chains
-
-
-def _last_written(written: DataFrame) -> DataFrame:
-    """Per patient, the discharge date written by the last firing statement."""
-    return (written.groupBy("patient_id").agg(F.max(F.struct(*ORDER, "_row.end_date")).alias("_last"))
-            .select("patient_id", F.col("_last.end_date").alias("discharge_date")))
+               .select("change_id", "statement_id", "changed_at", *STAY_COLUMNS).checkpoint(eager=True))
+    chains = first.unionByName(applied.select(*STAY_COLUMNS, *ORDER, F.lit(UPDATED).alias("phase"), "change_id"))
+    return StayReplay(stored, inserts, applied, chains)
 
 
-def _discharge_trigger(versions: DataFrame, chains: DataFrame, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _discharge_trigger(stored: DataFrame, chains: DataFrame, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per update statement whether it fired, and per fired statement and named patient the value written."""
-    # Number the versions of updated stays in stay order; a version's predecessor is the row numbered
-    # one lower of the same stay.  Stays without updates have no predecessor and need no numbering.
+    # Number the versions of named and new stays in stay order; a version's predecessor is the row numbered
+    # one lower of the same stay.  Other stays have one version only and need no numbering.
     indexed = global_index(chains, ["patient_bed_id", *ORDER, "phase", "change_id"], "_g")
     previous = indexed.select((F.col("_g") + 1).alias("_g"), F.col("patient_bed_id").alias("_prev_stay"),
                               F.col("patient_id").alias("_prev_patient"), F.col("end_date").alias("_prev_end"))
     chained = indexed.join(previous, "_g", "left")
     closed = F.col("end_date").isNotNull() & F.col("patient_id").isNotNull()
-    starts = versions.filter(closed).select("patient_id", *ORDER, F.lit(1).alias("delta"))
+    others = (stored.join(chains.select("patient_bed_id").distinct(), "patient_bed_id", "left_anti").filter(closed)
+              .select("patient_id", F.lit(None).cast("timestamp_ntz").alias("changed_at"), F.lit(None).cast("long").alias("statement_id")))
+    starts = (chains.filter(closed).select("patient_id", *ORDER).unionByName(others)
+              .select("*", F.lit(1).alias("delta")))
     ends = (chained.filter((F.col("_prev_stay") == F.col("patient_bed_id")) & F.col("_prev_end").isNotNull()
                            & F.col("_prev_patient").isNotNull())
             .select(F.col("_prev_patient").alias("patient_id"), *ORDER, F.lit(-1).alias("delta")))

@@ -55,7 +55,7 @@ def apply_stay_changes(spark: SparkSession, root: str, out_dir: str | None = Non
     (result.inserts.filter(~F.col("accepted"))
      .select("statement_id", "change_id", "bed_id", "patient_id", "start_date", "end_date")
      .write.parquet(f"{out_dir}/rejected_inserts"))
-    admission = apply_discharges(read(spark, root, "admission"), result.discharges)
+    admission = apply_discharges(read(spark, root, "admission"), result.discharges())
     admission.write.parquet(f"{out_dir}/admission")
     return spark.read.parquet(f"{out_dir}/admission").select(*ADMISSION_COLUMNS)
 

@@ -5,36 +5,30 @@ Statements must take effect in the order they ran (``changed_at``, then
 change what every later statement did.  A statement's position is the
 earliest ``changed_at`` among its rows.
 
-The job keeps two kinds of state, both as tables under its output folder:
+The job never rewrites the stored tables.  It keeps **changes** to them, in folders
+under its output folder, and puts them over the stored tables when they are read:
 
-* a **settled snapshot**: the stay and admission tables after every statement
-  positioned before a horizon.  The horizon trails the latest position seen
-  by an allowed lateness (30 days by default), and never moves back;
-* the **current state** after every statement logged so far, which is the
-  job's output.
+* the **settled** changes are those of all statements positioned before a horizon.  The
+  horizon trails the latest position seen by an allowed lateness (30 days by default).
+  Each time it moves, the newly settled changes become a link of a chain; the older half
+  of a long chain is merged into one link;
+* the **current** changes are those of all statements after the horizon.
 
 Each micro-batch
 
-1. appends its changes (each ``change_id`` once, by streaming
-   ``dropDuplicates``) to a change log, and the earliest time of each of its
-   statements to a statement index, both in folders named by its batch id;
-2. picks the newest settled snapshot that no logged row has arrived before:
-   its horizon is at or before the position of every statement logged after
-   it.  If rows arrive later than the allowed lateness, it falls back to an
-   older snapshot or to the starting tables, so the result stays exact;
-3. replays the log rows at or after that horizon (the unsettled tail: late
-   rows within the lateness plus new ones) over the snapshot with the batch
-   replay (``operators.replay``), and writes the current stay table,
-   admission table and occupancy counts;
-4. moves the horizon forward when it can, writing a new settled snapshot read
-   off the same replay: the stays and trigger writes of the statements before
-   the new horizon do not depend on later statements.
-
-So a batch replays the rows of roughly the allowed lateness, not the whole
-log.  The Spark driver reads only one row of positions per batch to pick the
-snapshot.  A batch run again after a failure rewrites its own folders with the
-same rows and recomputes the same state, so replays are idempotent.  A
-restart continues from the checkpoint without applying a statement twice.
+1. appends its changes (each ``change_id`` once, by streaming ``dropDuplicates``) to a
+   change log, and the earliest time of each of its statements to a statement index;
+2. takes the chain of the batch before it, as far as its horizons lie before every
+   statement of this batch.  If rows arrive later than the allowed lateness, the chain
+   gets shorter, down to the stored tables, so the result stays exact;
+3. replays the log rows at or after that horizon with the batch replay
+   (``operators.replay``), and writes the stays and discharges that they changed;
+4. moves the horizon forward when it can, with changes read off the same replay.
+
+So a batch replays and writes about as much as arrives within the allowed lateness,
+whatever the size of the tables and the log.  A batch run again after a failure
+rewrites its own folders with the same rows, and a restart continues from the
+checkpoint without applying a statement twice.
 """
 
 from __future__ import annotations
@@ -46,19 +40,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import ntz_literal
-from ..model import ADMISSION, STAY_CHANGE
-from ..operators.replay import apply_discharges, normalized_kind, replay_stays
+from ..model import PATIENT_BED, STAY_CHANGE
+from ..operators.replay import apply_discharges, normalized_kind, overlay, replay_stays
 from ..session import work_dir
 from ..sources.tables import read_table, stream_table
 from .sinks import read_sink, run_to_end, write_batch
 
-OCCUPANCY = T.StructType([
-    T.StructField("care_level", T.IntegerType()), T.StructField("beds", T.LongType()),
-    T.StructField("open_stays", T.LongType()), T.StructField("occupied_beds", T.LongType()),
-    T.StructField("free_beds", T.LongType()),
-])
-
-
 def bed_occupancy(stays: DataFrame, bed: DataFrame) -> DataFrame:
     """Beds, open stays, occupied and free beds per care level; stays in unknown beds count nowhere."""
     open_per_bed = (stays.filter(F.col("end_date").isNull() & F.col("bed_id").isNotNull())
@@ -72,54 +59,48 @@ def bed_occupancy(stays: DataFrame, bed: DataFrame) -> DataFrame:
 
 
 INDEX = T.StructType([T.StructField("statement_id", T.LongType()), T.StructField("at", T.TimestampNTZType())])
+LINK = T.StructType([T.StructField("horizon", T.TimestampNTZType()), T.StructField("folder", T.StringType())])
 PROGRESS = T.StructType([
-    T.StructField("earliest", T.TimestampNTZType()),   # earliest position among this batch's statements
     T.StructField("latest_seen", T.TimestampNTZType()),  # latest changed_at logged so far
-    T.StructField("horizon", T.TimestampNTZType()),    # settled snapshot horizon after this batch (NULL: none)
-    T.StructField("snapshot", T.LongType()),           # batch id whose folder holds that snapshot
+    T.StructField("base", T.ArrayType(LINK)),            # settled changes that this batch's current changes build on
+    T.StructField("chain", T.ArrayType(LINK)),           # settled changes for the next batch
 ])
 
 DEFAULT_LATENESS = dt.timedelta(days=30)
+LONGEST_CHAIN = 16
+STAYS, DISCHARGES = "stays", "discharges"
+CHANGES = {STAYS: ("patient_bed_id", PATIENT_BED.schema),
+           DISCHARGES: ("patient_id", T.StructType([T.StructField("patient_id", T.LongType()), T.StructField("discharge_date", T.TimestampNTZType())]))}
 
 
-def choose_snapshot(progress: dict[int, dict], batch_id: int, earliest: dt.datetime | None):
-    """The newest earlier batch whose settled snapshot is still valid, as (horizon, snapshot batch).
+def valid_links(chain: list, earliest: dt.datetime | None) -> list:
+    """The links whose horizon lies at or before ``earliest``, the first position that a new batch touches.
 
-    A snapshot with horizon ``h`` is valid when every statement logged after it
-    is positioned at or after ``h``.  ``progress`` maps earlier batch ids to
-    their recorded ``earliest``, ``horizon`` and ``snapshot``.  Returns
-    ``(None, None)`` when the replay must start from the starting tables.
+    Every link was valid for all batches after it when the next one was added, so only
+    the new batch can break one, and with it all later links.
     """
-    running = earliest
-    for b in range(batch_id - 1, -1, -1):
-        row = progress.get(b)
-        if row is None:
-            continue
-        if row["horizon"] is not None and (running is None or row["horizon"] <= running):
-            return row["horizon"], row["snapshot"]
-        if row["earliest"] is not None and (running is None or row["earliest"] < running):
-            running = row["earliest"]
-    return None, None
-
-
-# Progress rows read first when picking the snapshot for a batch.
-RECENT_BATCHES = 64
+    return [link for link in chain if earliest is None or link["horizon"] <= earliest]
 
 
-def _read_progress(spark: SparkSession, out_dir: str, batch_id: int, recent: int | None) -> dict[int, dict]:
-    """Progress rows of earlier batches (only the last ``recent`` when given), by batch id."""
-    rows = read_sink(spark, f"{out_dir}/progress", PROGRESS, through=batch_id - 1, keep_batch=True)
-    if recent is not None:
-        rows = rows.filter(F.col("batch_id") >= batch_id - recent)
-    return {r["batch_id"]: r.asDict() for r in rows.collect()}
+def merged_changes(spark: SparkSession, out_dir: str, chain: list, kind: str) -> DataFrame:
+    """The settled changes of a chain, the latest for each key."""
+    key, schema = CHANGES[kind]
+    links = spark.createDataFrame([], schema).withColumn("_at", F.lit(-1))
+    for at, link in enumerate(chain):
+        links = links.unionByName(spark.read.schema(schema).parquet(f"{out_dir}/settled/{link['folder']}/{kind}").withColumn("_at", F.lit(at)))
+    others = [c for c in schema.names if c != key]
+    last = links.groupBy(key).agg(F.max(F.struct("_at", *others)).alias("_last"))
+    return last.select(key, *(F.col(f"_last.{c}").alias(c) for c in others))
 
 
 def run_stay_feed(spark: SparkSession, root: str, out_dir: str, max_files_per_trigger: int | None = None,
-                  lateness: dt.timedelta = DEFAULT_LATENESS) -> int:
-    """Process the stay feed as a stream into the state tables under ``out_dir``; returns the last batch id."""
-    stored = read_table(spark, root, "patient_bed")
-    bed = read_table(spark, root, "bed")
-    admission = read_table(spark, root, "admission")
+                  lateness: dt.timedelta = DEFAULT_LATENESS, kinds: tuple[str, ...] = (STAYS, DISCHARGES)) -> int:
+    """Process the stay feed as a stream into changes under ``out_dir``; returns the last batch id.
+
+    ``kinds`` says which changes to keep; without discharges the trigger is not evaluated.
+    Stays are always kept, as every replay starts from them.
+    """
+    stored, bed = read_table(spark, root, "patient_bed"), read_table(spark, root, "bed")
     changes = stream_table(spark, root, "stay_change", max_files_per_trigger).dropDuplicates(["change_id"])
     last = {"batch": -1}
 
@@ -129,63 +110,74 @@ def run_stay_feed(spark: SparkSession, root: str, out_dir: str, max_files_per_tr
         write_batch(new.groupBy("statement_id").agg(F.min("changed_at").alias("at")), f"{out_dir}/index", batch_id)
         index = read_sink(spark, f"{out_dir}/index", INDEX, through=batch_id)
         touched = new.select("statement_id").distinct()
-        earliest = (index.join(touched, "statement_id", "left_semi").groupBy("statement_id")
-                    .agg(F.min("at").alias("at")).agg(F.min("at")).first()[0])
-        latest_new = new.agg(F.max("changed_at")).first()[0]
-        # Usually a recent snapshot is valid, so recent progress rows are read first, and all of them only if not.
-        progress = _read_progress(spark, out_dir, batch_id, RECENT_BATCHES)
-        horizon, snapshot = choose_snapshot(progress, batch_id, earliest)
-        if snapshot is None and batch_id > RECENT_BATCHES:
-            progress = _read_progress(spark, out_dir, batch_id, None)
-            horizon, snapshot = choose_snapshot(progress, batch_id, earliest)
-        previous = progress.get(batch_id - 1)
-        seen = [v for v in (latest_new, previous["latest_seen"] if previous else None) if v is not None]
-        latest_seen = max(seen) if seen else None
-
-        if snapshot is None:
-            start_stays, start_admission = stored, admission
-        else:
-            start_stays = spark.read.parquet(f"{out_dir}/settled/batch_id={snapshot}/patient_bed")
-            start_admission = spark.read.parquet(f"{out_dir}/settled/batch_id={snapshot}/admission")
+        earliest = index.join(touched, "statement_id", "left_semi").agg(F.min("at")).first()[0]
+        before = read_progress(spark, out_dir, batch_id - 1)
+        seen = [t for t in (new.agg(F.max("changed_at")).first()[0], before["latest_seen"]) if t is not None]
+        base = valid_links(before["chain"], earliest)
+        horizon = base[-1]["horizon"] if base else None
+
         log = read_sink(spark, f"{out_dir}/log", STAY_CHANGE.schema, through=batch_id)
+        positions = index
         if horizon is not None:
             # Rows of unsettled statements are at or after the horizon; the index gives each statement's position.
             log = log.filter(F.col("changed_at") >= ntz_literal(horizon))
-            candidates = log.select("statement_id").distinct()
-            positions = (index.join(candidates, "statement_id", "left_semi").groupBy("statement_id")
-                         .agg(F.min("at").alias("_pos")).filter(F.col("_pos") >= ntz_literal(horizon)))
-        else:
-            positions = index.groupBy("statement_id").agg(F.min("at").alias("_pos"))
+            positions = index.join(log.select("statement_id").distinct(), "statement_id", "left_semi")
+        positions = positions.groupBy("statement_id").agg(F.min("at").alias("_pos"))
+        if horizon is not None:
+            positions = positions.filter(F.col("_pos") >= ntz_literal(horizon))
         tail = (normalized_kind(log.join(positions, "statement_id").withColumn("changed_at", F.col("_pos")))
-                .checkpoint(eager=True))
+                .drop("_pos").checkpoint(eager=True))
 
-        result = replay_stays(tail.drop("_pos"), start_stays, bed, prepared=True)
-        write_batch(result.stays, f"{out_dir}/patient_bed", batch_id)
-        write_batch(apply_discharges(start_admission, result.discharges), f"{out_dir}/admission", batch_id)
-        write_batch(bed_occupancy(spark.read.parquet(f"{out_dir}/patient_bed/batch_id={batch_id}"), bed),
-                    f"{out_dir}/occupancy", batch_id)
+        start = overlay(stored, merged_changes(spark, out_dir, base, STAYS), "patient_bed_id") if base else stored
+        result = replay_stays(tail, start, bed, prepared=True)
+        found = {STAYS: result.changed_stays, DISCHARGES: result.discharges}
+        for kind in kinds:
+            write_batch(found[kind](), f"{out_dir}/current-{kind}", batch_id)
 
-        new_horizon = latest_seen - lateness if latest_seen is not None else None
+        chain, new_horizon = base, max(seen) - lateness if seen else None
         if new_horizon is not None and (horizon is None or new_horizon > horizon):
-            settled_stays, settled_discharges = result.before(ntz_literal(new_horizon))
-            folder = f"{out_dir}/settled/batch_id={batch_id}"
-            settled_stays.write.mode("overwrite").parquet(f"{folder}/patient_bed")
-            (apply_discharges(start_admission, settled_discharges)
-             .write.mode("overwrite").parquet(f"{folder}/admission"))
-            horizon, snapshot = new_horizon, batch_id
-        row = [(earliest, latest_seen, horizon, snapshot)]
-        write_batch(spark.createDataFrame(row, PROGRESS), f"{out_dir}/progress", batch_id)
+            for kind in kinds:
+                found[kind](ntz_literal(new_horizon)).write.mode("overwrite").parquet(f"{out_dir}/settled/{batch_id}/{kind}")
+            chain = [*base, {"horizon": new_horizon, "folder": str(batch_id)}]
+        if len(chain) > LONGEST_CHAIN:
+            older, folder = chain[:LONGEST_CHAIN // 2], f"{batch_id}-merged"
+            for kind in kinds:
+                merged_changes(spark, out_dir, older, kind).write.mode("overwrite").parquet(f"{out_dir}/settled/{folder}/{kind}")
+            chain = [{"horizon": older[-1]["horizon"], "folder": folder}, *chain[len(older):]]
+        links = [[(link["horizon"], link["folder"]) for link in links] for links in (base, chain)]
+        write_batch(spark.createDataFrame([(max(seen, default=None), *links)], PROGRESS), f"{out_dir}/progress", batch_id)
         last["batch"] = batch_id
 
     run_to_end(changes.writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
     return last["batch"]
 
 
-def latest_state(spark: SparkSession, out_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    """The newest batch's version of a state table written by ``run_stay_feed``."""
-    df = read_sink(spark, f"{out_dir}/{name}", schema, keep_batch=True)
-    top = df.agg(F.max("batch_id")).first()[0]
-    return df.filter(F.col("batch_id") == top).select(*schema.names) if top is not None else df.select(*schema.names)
+def read_progress(spark: SparkSession, out_dir: str, batch_id: int | None = None) -> dict:
+    """What one batch recorded, by default the newest; empty before the first."""
+    rows = read_sink(spark, f"{out_dir}/progress", PROGRESS, keep_batch=True)
+    if batch_id is not None:
+        rows = rows.filter(F.col("batch_id") == batch_id)
+    row = rows.orderBy(F.desc("batch_id")).first()
+    return row.asDict(recursive=True) if row else {"latest_seen": None, "base": [], "chain": [], "batch_id": None}
+
+
+def current_changes(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    """All changes made by the statements streamed so far: the newest batch's over the settled ones."""
+    progress, (key, schema) = read_progress(spark, out_dir), CHANGES[kind]
+    settled = merged_changes(spark, out_dir, progress["base"], kind)
+    if progress["batch_id"] is None:
+        return settled
+    return overlay(settled, spark.read.schema(schema).parquet(f"{out_dir}/current-{kind}/batch_id={progress['batch_id']}"), key)
+
+
+def current_stays(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """The stay table after the statements streamed so far."""
+    return overlay(read_table(spark, root, "patient_bed"), current_changes(spark, out_dir, STAYS), "patient_bed_id")
+
+
+def current_admissions(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """The admission table after the statements streamed so far."""
+    return apply_discharges(read_table(spark, root, "admission"), current_changes(spark, out_dir, DISCHARGES))
 
 
 def stream_discharges(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -193,7 +185,7 @@ def stream_discharges(spark: SparkSession, root: str, out_dir: str | None = None
     """The admission table after the streamed feed, equal to the batch replay of the whole feed."""
     out_dir = out_dir or work_dir(spark, "stream_discharges")
     run_stay_feed(spark, root, out_dir, max_files_per_trigger, lateness)
-    return latest_state(spark, out_dir, "admission", ADMISSION.schema)
+    return current_admissions(spark, root, out_dir)
 
 
 def stream_bed_occupancy(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -201,6 +193,5 @@ def stream_bed_occupancy(spark: SparkSession, root: str, out_dir: str | None = N
                          lateness: dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
     """Bed occupancy per care level after the streamed feed."""
     out_dir = out_dir or work_dir(spark, "stream_bed_occupancy")
-    run_stay_feed(spark, root, out_dir, max_files_per_trigger, lateness)
-    return latest_state(spark, out_dir, "occupancy", OCCUPANCY)
-
+    run_stay_feed(spark, root, out_dir, max_files_per_trigger, lateness, kinds=(STAYS,))
+    return bed_occupancy(current_stays(spark, root, out_dir), read_table(spark, root, "bed"))

@@ -10,17 +10,18 @@ The primary-key rule spans batches: a key seen again in a later batch makes
 every row holding it fail, including rows already accepted.  Two streaming
 queries read the same source:
 
-* the row query judges every other rule and writes each batch's rows to the
-  accepted or the quarantine sink;
+* the row query judges every other rule and stages each batch's rows with their
+  violations;
 * the key query is a streaming count per key (``groupBy(key).count()`` in
   update mode), whose running totals live in the state store; each batch it
   writes the keys whose total passed one, as retractions.
 
-Each batch of either query touches only its own rows and keys, never the rows
-written before.  Reading the sinks applies the retractions: a row whose key
-was repeated counts as quarantined with ``primary_key`` added.  Writes go to
-batch-id folders, so rerunning a batch after a failure is harmless, and each
-query's checkpoint makes a restart continue without losing or repeating rows.
+When both have caught up, the staged batches are published to the accepted and the
+quarantine table: new batches, and earlier ones that hold a key repeated since.  A row
+whose key was repeated goes to the quarantine with ``primary_key`` added, so the
+accepted table never keeps one.  All writes go to batch-id folders, so repeating one
+after a failure is harmless, and each query's checkpoint makes a restart continue
+without losing or repeating rows.
 """
 
 from __future__ import annotations
@@ -52,16 +53,11 @@ def _add_rule(violations: str, hit: str, rule: str) -> F.Column:
 
 def stream_validated_load(spark: SparkSession, stream: DataFrame, spec: TableSpec,
                           check_rows: Callable[[DataFrame], DataFrame], out_dir: str) -> DataFrame:
-    """Validate ``stream`` into accepted, quarantine and retraction sinks; return the final rows."""
+    """Validate ``stream`` into an accepted and a quarantine table; return the rows of both."""
     key: Sequence[str] = spec.key
 
     def rows_sink(batch: DataFrame, batch_id: int) -> None:
-        checked = check_rows(batch).persist()
-        try:
-            write_batch(checked.filter(F.size("violations") == 0), f"{out_dir}/accepted", batch_id)
-            write_batch(checked.filter(F.size("violations") > 0), f"{out_dir}/quarantine", batch_id)
-        finally:
-            checked.unpersist()
+        write_batch(check_rows(batch), f"{out_dir}/staged", batch_id)
 
     def keys_sink(counts: DataFrame, batch_id: int) -> None:
         write_batch(counts.filter(F.col("rows") > 1).select(*key), f"{out_dir}/retractions", batch_id)
@@ -74,20 +70,39 @@ def stream_validated_load(spark: SparkSession, stream: DataFrame, spec: TableSpe
                   .option("checkpointLocation", f"{out_dir}/checkpoint-keys").trigger(availableNow=True).start())
     run_to_end(stream.writeStream.foreachBatch(rows_sink), f"{out_dir}/checkpoint-rows")
     keys_query.awaitTermination()
+    publish(spark, spec, out_dir)
     return read_validated_stream(spark, spec, out_dir)
 
 
+PUBLISHED = T.StructType([T.StructField("rows_through", T.LongType()), T.StructField("keys_through", T.LongType())])
+
+
+def publish(spark: SparkSession, spec: TableSpec, out_dir: str) -> None:
+    """Write the staged batches that are new, or hold a key repeated since the last time, to the final tables."""
+    schema, key = _validated_schema(spec), list(spec.key)
+    done = read_sink(spark, f"{out_dir}/published", PUBLISHED, keep_batch=True).orderBy(F.desc("batch_id")).first()
+    number, rows_done, keys_done = (done["batch_id"], done["rows_through"], done["keys_through"]) if done else (-1, -1, -1)
+    staged = read_sink(spark, f"{out_dir}/staged", schema, keep_batch=True)
+    repeated = read_sink(spark, f"{out_dir}/retractions", T.StructType([spec.schema[c] for c in key]), keep_batch=True)
+    since = repeated.filter(F.col("batch_id") > keys_done).select(*key).distinct()
+    stale = (staged.filter(F.col("batch_id") > rows_done).select("batch_id")
+             .unionByName(staged.filter(F.col("batch_id") <= rows_done).join(since, key, "left_semi").select("batch_id")).distinct())
+    all_repeated = repeated.select(*key).distinct().withColumn("_repeated", F.lit(True))
+    for batch_id in sorted(r["batch_id"] for r in stale.collect()):
+        final = (staged.filter(F.col("batch_id") == batch_id).join(all_repeated, key, "left")
+                 .withColumn("_repeated", F.coalesce(F.col("_repeated"), F.lit(False)))
+                 .withColumn("violations", _add_rule("violations", "_repeated", "primary_key")).select(*schema.names).persist())
+        write_batch(final.filter(F.size("violations") == 0), f"{out_dir}/accepted", batch_id)
+        write_batch(final.filter(F.size("violations") > 0), f"{out_dir}/quarantine", batch_id)
+        final.unpersist()
+    through = [df.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0] for df in (staged, repeated)]
+    write_batch(spark.createDataFrame([tuple(through)], PUBLISHED), f"{out_dir}/published", number + 1)
+
+
 def read_validated_stream(spark: SparkSession, spec: TableSpec, out_dir: str) -> DataFrame:
-    """Every streamed row with its final violations, retractions applied."""
+    """Every published row, accepted or not, with its violations."""
     schema = _validated_schema(spec)
-    rows = (read_sink(spark, f"{out_dir}/accepted", schema)
-            .unionByName(read_sink(spark, f"{out_dir}/quarantine", schema)))
-    key_schema = T.StructType([spec.schema[c] for c in spec.key])
-    retracted = read_sink(spark, f"{out_dir}/retractions", key_schema).distinct().withColumn("_repeated", F.lit(True))
-    return (rows.join(retracted, list(spec.key), "left")
-            .withColumn("_repeated", F.coalesce(F.col("_repeated"), F.lit(False)))
-            .withColumn("violations", _add_rule("violations", "_repeated", "primary_key"))
-            .select(*schema.names))
+    return read_sink(spark, f"{out_dir}/accepted", schema).unionByName(read_sink(spark, f"{out_dir}/quarantine", schema))
 
 
 def _checked_parents(parents: dict[str, tuple[DataFrame, str]]) -> frozenset[str]:
