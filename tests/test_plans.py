@@ -45,7 +45,14 @@ def test_validation_has_no_python(spark):
 def test_replay_has_no_single_partition_step(spark):
     from wardline.plans import stays
     result = stays.replay_feed(spark, data_dir("sf0.001"))
-    for df in (result.stays, result.discharges, result.firings, result.inserts):
+    for df in (result.stays, result.discharges(), result.firings, result.inserts):
         text = plan_text(df)
         assert "SinglePartition" not in text
         assert "EvalPython" not in text
+
+
+@pytest.mark.parametrize("job", [reports.physicians_without_courses, reports.unused_conditions])
+def test_keys_of_a_large_table_are_reduced_before_the_anti_join(spark, job):
+    """A physician with a tenth of all courses must not send all of them to one task."""
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "Aggregate" in plan.split("LeftAnti")[1]

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import argparse
 
-from .plans import admissions, beds, integrity, keys, loads, patients, reports, stays
+from .plans import admissions, beds, integrity, keys, loads, patients, reports, risk, stays
 from .session import build_session
 from .streaming import bed_assignments, stay_feed, validation
 
@@ -20,6 +20,8 @@ JOBS = {
     f.__name__: f for f in (
         admissions.admission_length_of_stay, admissions.admissions_by_week, admissions.approx_length_of_stay_percentiles,
         admissions.emergency_admissions, admissions.length_of_stay_by_admission_type, admissions.open_admissions,
+        admissions.discharge_lag, admissions.readmissions, beds.arrange_beds, beds.daily_bed_census,
+        loads.load_patient_examinations, patients.infection_clusters, patients.patient_timeline, risk.death_risk,
         beds.bed_turnover, beds.beds_in_use, beds.beds_never_used, beds.double_booked_beds,
         beds.free_beds_by_care_level, beds.open_stays, beds.patients_with_closed_stays, beds.stay_admission_mismatch,
         beds.unoccupied_beds, integrity.column_width_violations, integrity.domain_violations,
@@ -36,7 +38,7 @@ JOBS = {
         bed_assignments.stream_bed_assignments, stay_feed.stream_bed_occupancy, stay_feed.stream_discharges,
         validation.stream_admission_validation, validation.stream_treatment_result_validation)
 }
-KEYED_JOBS = ("load_verdicts", "conditions_and_prognosis_from_store")
+KEYED_JOBS = ("load_hospital", "load_verdicts", "conditions_and_prognosis_from_store")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -53,8 +55,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(master=args.master, shuffle_partitions=args.partitions, extra={"spark.ui.showConsoleProgress": "false"})
     key = open(args.key_file, "rb").read().strip() if args.key_file else None
-    if args.job == "load_verdicts":
-        result = loads.load_verdicts(spark, args.root, key)
+    if args.job in ("load_hospital", "load_verdicts"):
+        result = getattr(loads, args.job)(spark, args.root, key)
     elif args.job == "conditions_and_prognosis_from_store":
         result = reports.conditions_and_prognosis_from_store(spark, spark.read.parquet(args.store), args.root, key)
     else:
