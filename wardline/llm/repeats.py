@@ -134,7 +134,7 @@ def dealt(name: str, to: np.ndarray, columns: dict[str, np.ndarray], **more) ->
 def packed(parts: Iterable[np.ndarray]) -> list[bytes]:
     import zstandard
 
-    compressor = zstandard.ZstdCompressor(1)
+    compressor = zstandard.ZstdCompressor(3)
     return [compressor.compress(part.tobytes()) for part in parts]
 
 
