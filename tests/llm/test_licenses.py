@@ -5,17 +5,26 @@ from tests.llm.texts import ODD_TEXTS, documents, sentence
 from wardline.llm.licenses import TEMPLATES, find_licenses
 
 
-def pairs(text):
+def pair_list(text):
     words = re.findall(r"[^\W_]+", text.lower())
-    return {tuple(words[i:i + 2]) for i in range(max(1, len(words) - 1))} if words else set()
+    return [tuple(words[i:i + 2]) for i in range(max(1, len(words) - 1))] if words else []
+
+
+def pairs(text):
+    return set(pair_list(text))
+
+
+KNOWN = [(name, pairs(t), len(pair_list(t))) for name, t in TEMPLATES]
 
 
 def brute_force(text, limit):
     out = {}
     text = text or ""
-    for passage in {text, *text.split("\n"), *re.split(r"\n\s*\n", text)}:
-        mine = pairs(passage)
-        scores = [(2 * len(mine & pairs(t)) / (len(mine) + len(pairs(t))), name) for name, t in TEMPLATES if mine]
+    passages = [[(pairs(p), t) for t in KNOWN] for p in {text, *text.split("\n"), *re.split(r"\n\s*\n", text)}]
+    every = pair_list(text)
+    passages += [[(set(every[i:i + t[2]]), t) for t in KNOWN if pair in t[1]] for i, pair in enumerate(every)]
+    for passage in passages:
+        scores = [(2 * len(mine & want) / (len(mine) + len(want)), name) for mine, (name, want, _) in passage if mine]
         for score, name in scores:
             if score >= limit and score == max(scores)[0]:
                 out[name] = max(out.get(name, 0), score)
@@ -42,3 +51,23 @@ def test_empty_table_and_clashing_columns(spark):
     docs = documents(spark, ["x\nAll rights reserved"]).selectExpr("*", "1 AS found", "2 AS licences")
     assert [f.licence for f in find_licenses(docs).first().licences] == ["all rights reserved"]
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def names(spark, texts, **options):
+    rows = find_licenses(documents(spark, texts), **options).collect()
+    return [[f.licence for f in r.licences] for r in sorted(rows)]
+
+
+def test_notices_inside_longer_passages(spark):
+    mit = max((t for name, t in TEMPLATES if name == "MIT"), key=len).split()
+    comment = "\n".join(f" * {' '.join(mit[i:i + 9])}" for i in range(0, len(mit), 9))
+    assert names(spark, [
+        "Copyright 2020 Example Press. All rights reserved.",
+        "Text by Jane Roe. Licensed under CC BY 4.0. Contact the editors for details.",
+        f"/*\n * {sentence(random.Random(4), 70)}\n{comment}\n * {sentence(random.Random(5), 70)}\n */\nint main() {{}}",
+        "The editors reserved all seats and have no rights.",
+    ]) == [["all rights reserved"], ["CC-BY-4.0"], ["MIT"], []]
+
+
+def test_templates_of_one_word(spark):
+    assert names(spark, ["It is copyleft, they say", "x\nCopyleft\ny", "copy left"], templates=[("free", "Copyleft")]) == [["free"], ["free"], []]

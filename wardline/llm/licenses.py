@@ -1,16 +1,24 @@
 """Scans documents for licence notices by comparing their passages with templates.
 
-A passage is a line, a paragraph or the whole text.  Passages and templates are
-normalised to lower-cased words, and compared by the Dice coefficient of their sets
-of word pairs: twice the number of shared pairs over the sum of both sizes.  That can
-reach a limit only if neither set is much larger than the other, so each passage is
-compared with the few templates of a fitting size.
+A passage is a line, a paragraph, the whole text, or a window: as many words as a
+template has, from any word pair on that the template has too.  So a notice is also
+found inside a longer line, and in a comment block that wraps it.
+
+Passages and templates are normalised to lower-cased words, and compared by the Dice
+coefficient of their sets of word pairs: twice the number of shared pairs over the sum
+of both sizes.  To reach a limit, a passage must share a certain number of pairs with
+the template, and thus at least one of any choice of pairs that leaves out fewer than
+that.  The longest pairs are chosen, which are rare, so most documents are done after
+one look.  The others are compared with the templates of which they have enough pairs.
 
 All work is done by Spark's own functions, within one pass over the documents.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,44 +54,99 @@ TEMPLATES = [
 ]
 
 
-def word_pairs(text: Column) -> Column:
-    """Hashes of the distinct neighbouring words of a text; a single word is a pair of its own."""
-    words = F.array_remove(F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), " "), "")
-    return once(words, lambda w: F.when(F.size(w) == 0, F.array().cast("array<bigint>")).otherwise(F.array_distinct(
-        F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - 1, F.lit(1))), lambda i: F.xxhash64(F.slice(w, i, 2))))))
+def word_array(text: Column) -> Column:
+    """Lower-cased words: runs of letters and digits."""
+    return F.array_remove(F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), " "), "")
+
+
+def pair_hashes(words: Column) -> Column:
+    """A hash for each two neighbouring words, in order; a single word is a pair of its own."""
+    return F.when(F.size(words) == 0, F.array().cast("array<bigint>")).otherwise(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(words) - 1, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, 2))))
+
+
+def word_hashes(words: Column) -> Column:
+    """The hash that each word has as a pair of its own."""
+    return F.transform(words, lambda word: F.xxhash64(F.array(word)))
 
 
-def template_array(spark: SparkSession, templates: list[tuple[str, str]]) -> Column:
-    """The templates as one constant array of licence and word pairs."""
-    rows = spark.createDataFrame(templates, "licence string, text string").select("licence", word_pairs(F.col("text")).alias("pairs"))
-    return F.array(*(F.struct(F.lit(r.licence).alias("licence"), F.array(*map(F.lit, r.pairs)).alias("pairs")) for r in rows.collect()))
+def constant(hashes: list[int]) -> Column:
+    """A constant array, made from one string, as thousands of single constants would slow down planning."""
+    return F.split(F.lit(",".join(map(str, hashes))), ",").cast("array<bigint>")
+
+
+def template_arrays(spark: SparkSession, templates: list[tuple[str, str]], smallest_share: float) -> tuple[Column, Column, bool]:
+    """The templates as one constant array, pairs of which any document with a notice has one, and whether a template is a single word.
+
+    Each template has its ``licence``, its distinct ``pairs``, its number of ``words``, and
+    how many pairs a passage must share with it at ``least``.
+    """
+    rows = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "i int, licence string, text string")
+    rows = rows.select("i", "licence", word_array(F.col("text")).alias("words")).select("*", pair_hashes(F.col("words")).alias("hashes"))
+    known, telling = [], set()
+    rows = [row for row in sorted(rows.collect()) if row.words]
+    for row in rows:
+        length = {h: len("".join(row.words[i:i + 2])) for i, h in enumerate(row.hashes)}
+        least = max(1, math.ceil(smallest_share * len(length) - 1e-9))
+        telling.update(sorted(length, key=lambda h: (-length[h], h))[:len(length) - least + 1])
+        known.append(F.struct(F.lit(row.licence).alias("licence"), constant(list(length)).alias("pairs"),
+                              F.lit(len(row.words)).alias("words"), F.lit(least).alias("least")))
+    return F.array(*known), constant(sorted(telling)), any(len(row.words) == 1 for row in rows)
 
 
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``doc_id`` and ``licences``: per licence found, its name and the best similarity of any passage, by name.
 
-    Each passage counts for the template it resembles most, and for all of them in a
-    tie.  A text that is NULL or has no words has no licences.  Repeated rows are each
-    reported.  ``templates`` are a short list, which becomes a constant of the query.
+    Each line, paragraph and text counts for the template it resembles most, and for all
+    of them in a tie; so do the windows that begin at the same word.  A text that is NULL
+    or has no words has no licences.  Repeated rows are each reported.  ``templates``
+    become a constant of the query.  ``min_similarity`` is above 0.
     """
-    known = template_array(docs.sparkSession, templates)
     smallest_share = min_similarity / (2 - min_similarity)  # of the larger set, for the limit to be within reach
+    known, telling, single = template_arrays(docs.sparkSession, templates, smallest_share)
+    nothing = F.array().cast("array<struct<similarity:double,licence:string>>")
 
-    def compare(pairs: Column) -> Column:
-        n = F.size(pairs)
-        fitting = F.filter(known, lambda t: F.least(n, F.size(t.pairs)) >= smallest_share * F.greatest(n, F.size(t.pairs)))
-        scored = F.transform(fitting, lambda t: F.struct(
-            (2 * F.size(F.array_intersect(t.pairs, pairs)) / (n + F.size(t.pairs))).alias("similarity"), t.licence.alias("licence")))
+    def best(candidates: Column, passage: Callable[[Column], Column]) -> Column:
+        """The templates that come closest to their passage, if that is close enough."""
+        scored = F.transform(candidates, lambda t: once(passage(t), lambda pairs: F.struct(
+            (2 * F.size(F.array_intersect(pairs, t.pairs)) / (F.size(pairs) + F.size(t.pairs))).alias("similarity"), t.licence.alias("licence"))))
         good = F.filter(scored, lambda s: s.similarity >= min_similarity)
         return once(good, lambda g: F.filter(g, lambda s: s.similarity == F.array_max(g).similarity))
 
+    def in_passage(text: Column, near: Column) -> Column:
+        def compare(pairs: Column) -> Column:
+            n = F.size(pairs)
+            return best(F.filter(near, lambda t: (n >= t.least) & (F.size(t.pairs) >= smallest_share * n - 1e-9)), lambda t: pairs)
+        return once(word_array(text), lambda words: once(F.array_distinct(pair_hashes(words)), compare))
+
+    def in_windows(words: Column, hashes: Column, near: Column) -> Column:
+        def starts(t: Column) -> Column:
+            """Where the template's pairs stand, if enough of them follow within its length."""
+            places = F.filter(F.sequence(F.lit(1), F.size(t.hashes)), lambda i: F.array_contains(t.pairs, F.get(t.hashes, i - 1)))
+            return once(places, lambda p: F.filter(p, lambda at, i: F.get(p, i + t.least - 1) - at < t.length))
+
+        near = F.transform(near, lambda t: F.struct(
+            t.licence.alias("licence"), t.pairs.alias("pairs"), t.least.alias("least"), F.greatest(t.words - 1, F.lit(1)).alias("length"),
+            F.when(t.words == 1, word_hashes(words)).otherwise(hashes).alias("hashes")))
+        return once(near, lambda n: F.flatten(F.transform(F.array_distinct(F.flatten(F.transform(n, starts))), lambda at: best(
+            F.filter(n, lambda t: F.array_contains(t.pairs, F.get(t.hashes, at - 1))),
+            lambda t: F.array_distinct(F.slice(t.hashes, at, t.length))))))
+
+    def search(text: Column, words: Column, hashes: Column, present: Column) -> Column:
+        passages = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n\s*\n"), F.array(text)))
+        near = F.filter(known, lambda t: (F.size(present) >= t.least) & (F.size(F.array_intersect(present, t.pairs)) >= t.least))
+        return once(near, lambda n: F.when(F.size(n) == 0, nothing).otherwise(
+            F.concat(F.flatten(F.transform(passages, lambda p: in_passage(p, n))), in_windows(words, hashes, n))))
+
+    def scan(words: Column, hashes: Column) -> Column:
+        present = F.array_distinct(F.concat(hashes, word_hashes(words)) if single else hashes)
+        return once(present, lambda p: F.when(F.arrays_overlap(p, telling), search(text, words, hashes, p)).otherwise(nothing))
+
     text = F.coalesce("text", F.lit(""))
-    passages = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n\s*\n"), F.array(text)))
-    found = F.flatten(F.transform(passages, lambda p: once(word_pairs(p), lambda pairs: F.when(F.size(pairs) > 0, compare(pairs)).otherwise(
-        F.array().cast("array<struct<similarity:double,licence:string>>")))))
-    best = F.transform(F.array_sort(F.array_distinct(F.transform(F.col("found"), lambda f: f.licence))), lambda name: F.struct(
+    found = once(word_array(text), lambda words: once(pair_hashes(words), lambda hashes: scan(words, hashes)))
+    closest = F.transform(F.array_sort(F.array_distinct(F.transform(F.col("found"), lambda f: f.licence))), lambda name: F.struct(
         name.alias("licence"), F.array_max(F.filter("found", lambda f: f.licence == name)).similarity.alias("similarity")))
-    return docs.select("doc_id", found.alias("found")).select("doc_id", best.alias("licences"))
+    return docs.select("doc_id", found.alias("found")).select("doc_id", closest.alias("licences"))
 
 
 def license_report(spark: SparkSession, root: str) -> DataFrame:
