@@ -2,7 +2,7 @@ import random
 import re
 
 from tests.llm.texts import ODD_TEXTS, documents, sentence
-from wardline.llm.licenses import TEMPLATES, find_licenses
+from wardline.llm.licenses import TEMPLATES, find_licenses, licence_texts
 
 
 def pair_list(text):
@@ -14,13 +14,13 @@ def pairs(text):
     return set(pair_list(text))
 
 
-KNOWN = [(name, pairs(t), len(pair_list(t))) for name, t in TEMPLATES]
+KNOWN = [(name, pairs(t), len(pair_list(t))) for name, t in TEMPLATES + licence_texts()]
 
 
 def brute_force(text, limit):
     out = {}
     text = text or ""
-    passages = [[(pairs(p), t) for t in KNOWN] for p in {text, *text.split("\n"), *re.split(r"\n\s*\n", text)}]
+    passages = [[(mine, t) for t in KNOWN] for mine in map(pairs, {text, *text.split("\n"), *re.split(r"\n\s*\n", text)})]
     every = pair_list(text)
     passages += [[(set(every[i:i + t[2]]), t) for t in KNOWN if pair in t[1]] for i, pair in enumerate(every)]
     for passage in passages:
@@ -71,3 +71,25 @@ def test_notices_inside_longer_passages(spark):
 
 def test_templates_of_one_word(spark):
     assert names(spark, ["It is copyleft, they say", "x\nCopyleft\ny", "copy left"], templates=[("free", "Copyleft")]) == [["free"], ["free"], []]
+
+
+def test_standard_headers_and_variants(spark):
+    found = names(spark, [
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as "
+        "published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\nimport os",
+        "// This library is free software; you can redistribute it and/or\n// modify it under the terms of the GNU Lesser General Public\n"
+        "// License as published by the Free Software Foundation; either\n// version 2.1 of the License, or (at your option) any later version.",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:",
+        "Creative Commons Attribution-ShareAlike 4.0 International License",
+        "The photos are under the Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License, see below.",
+        "Text is available under the Creative Commons Attribution-ShareAlike 4.0 License; additional terms may apply.",
+    ])
+    assert found == [["GPL-3.0"], ["LGPL-2.1"], ["BSD"], ["CC-BY-SA-4.0"], ["CC-BY-NC-ND-3.0"], ["CC-BY-SA-4.0"]]
+
+
+def test_full_texts_inside_other_text(spark):
+    texts = licence_texts()
+    rng = random.Random(6)
+    found = names(spark, [f"{sentence(rng, 300)} {text} {sentence(rng, 300)}" for _, text in texts])
+    assert all(name in licences for (name, _), licences in zip(texts, found, strict=True))
+    assert found[[name for name, _ in texts].index("BSD-2-Clause")] == ["BSD", "BSD-2-Clause"]

@@ -17,7 +17,8 @@ All work is done by Spark's own functions, within one pass over the documents.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,38 @@ from .tables import read_corpus
 
 MIN_SIMILARITY = 0.8
 
+#: Versions of the Creative Commons licences with the word that follows the number.
+CC_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic", "1.0": "Generic"}
+CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+
+
+def creative_commons() -> Iterator[tuple[str, str]]:
+    """The notices of every variant, and the sentence or heading by which its full text names itself."""
+    for code in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+        for version, kind in CC_VERSIONS.items():
+            name = "-".join(CC_TERMS[term] for term in code.split("-"))
+            if version != "4.0":
+                name = name.replace("NoDerivatives", "NoDerivs")
+            if version == "1.0":
+                name = name.replace("NonCommercial-NoDerivs", "NoDerivs-NonCommercial")
+            texts = [f"Licensed under CC {code} {version}.",
+                     f"This work is licensed under a Creative Commons {name} {version} {kind} License.",
+                     f"Creative Commons {name} {version} {kind} License",
+                     f"Creative Commons {name} {version} License"]
+            if version == "4.0":
+                texts.append("By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and "
+                             f"conditions of this Creative Commons {name} 4.0 International Public License (\"Public License\").")
+            else:
+                texts.append(f"Creative Commons Legal Code {name} {version}{' Unported' if version == '3.0' else ''}")
+            yield from ((f"CC-{code}-{version}", text) for text in texts)
+
+
+def gnu_header(work: str, name: str, version: str) -> str:
+    """What the GNU licences ask to put at the beginning of each source file."""
+    return (f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published by "
+            f"the Free Software Foundation; either version {version} of the License, or (at your option) any later version.")
+
+
 #: Notices as they are put on a work, by SPDX identifier where there is one.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -40,20 +73,35 @@ TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at "
                    "http://www.apache.org/licenses/LICENSE-2.0"),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+            "following conditions are met:"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("GPL-2.0", gnu_header("program", "General Public License", "2")),
+    ("GPL-3.0", gnu_header("program", "General Public License", "3")),
+    ("LGPL-2.0", gnu_header("library", "Library General Public License", "2")),
+    ("LGPL-2.1", gnu_header("library", "Lesser General Public License", "2.1")),
+    ("LGPL-3.0", gnu_header("library", "Lesser General Public License", "3")),
+    ("AGPL-3.0", gnu_header("program", "Affero General Public License", "3")),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    *creative_commons(),
     ("all rights reserved", "All rights reserved."),
 ]
 
 
+def licence_texts() -> list[tuple[str, str]]:
+    """The full texts of licences, by SPDX identifier."""
+    return [(path.name.removesuffix(".txt"), path.read_text()) for path in sorted(Path(__file__).with_name("licence_texts").glob("*.txt"))]
+
+
 def word_array(text: Column) -> Column:
     """Lower-cased words: runs of letters and digits."""
     return F.array_remove(F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), " "), "")
@@ -94,16 +142,18 @@ def template_arrays(spark: SparkSession, templates: list[tuple[str, str]], small
     return F.array(*known), constant(sorted(telling)), any(len(row.words) == 1 for row in rows)
 
 
-def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``doc_id`` and ``licences``: per licence found, its name and the best similarity of any passage, by name.
 
     Each line, paragraph and text counts for the template it resembles most, and for all
     of them in a tie; so do the windows that begin at the same word.  A text that is NULL
     or has no words has no licences.  Repeated rows are each reported.  ``templates``
-    become a constant of the query.  ``min_similarity`` is above 0.
+    become a constant of the query; without them, all notices and full texts are looked
+    for.  ``min_similarity`` is above 0.
     """
     smallest_share = min_similarity / (2 - min_similarity)  # of the larger set, for the limit to be within reach
-    known, telling, single = template_arrays(docs.sparkSession, templates, smallest_share)
+    known, telling, single = template_arrays(
+        docs.sparkSession, TEMPLATES + licence_texts() if templates is None else templates, smallest_share)
     nothing = F.array().cast("array<struct<similarity:double,licence:string>>")
 
     def best(candidates: Column, passage: Callable[[Column], Column]) -> Column:
