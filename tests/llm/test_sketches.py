@@ -32,10 +32,21 @@ def test_threshold_estimates_and_merges(spark):
     row = frame.select(containment(a, b).alias("inside"), containment(a, c).alias("apart"), F.size(a).alias("n"),
                        sketch(F.concat_ws(" ", "a", "c")).alias("both"), F.array_union(a, c).alias("merged"),
                        (as_text(a) == as_text(sketch(F.upper("a")))).alias("same")).first()
-    assert row.inside > 0.99 and row.apart < 0.01 and 2300 < row.n < 2700 and row.same
+    assert row.inside > 0.99 and row.apart < 0.01 and 9700 < row.n < 10_300 and row.same
     assert len(set(row.both) ^ set(row.merged)) <= 4  # the shingles across the seam
 
 
+def test_likeness_of_short_texts_is_close_to_exact_containment(spark):
+    rng = random.Random(4)
+    texts = [sentence(rng, rng.randrange(12, 51), 10**6).split() for _ in range(1000)]
+    pairs = [(" ".join(t), " ".join(t[:-(len(t) // 4)] + sentence(rng, len(t) // 4, 10**6).split())) for t in texts]
+    a, b = (sketch(F.col(c)) for c in "ab")
+    rows = spark.createDataFrame(pairs, "a string, b string").select("a", "b", containment(a, b).alias("share")).collect()
+    exact = [len(shingles(r.a) & shingles(r.b)) / min(len(shingles(r.a)), len(shingles(r.b))) for r in rows]
+    errors = [abs(r.share - e) for r, e in zip(rows, exact, strict=True)]
+    assert sum(r.share == 0 for r in rows) < 50 and sum(errors) / len(errors) < 0.15
+
+
 def test_next_document_for_any_slices(spark):
     rng = random.Random(3)
     ids = rng.sample(range(-50, 10**6), 97)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .tables import read_corpus
 
 SHINGLE_WORDS = 5
-SHARE = 1 / 8
+SHARE = 1 / 2  # at much less, short texts keep too few hashes to be compared
 WHITE_SPACE = "\t\n\v\f\r"
 
 
@@ -86,11 +86,12 @@ def fingerprint_report(spark: SparkSession, root: str) -> DataFrame:
     The edited copy has its last quarter replaced by the beginning of the next document.
     """
     docs = read_corpus(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(docs.withColumn("sketch", sketch(F.col("text"))), ["text", "sketch"])
+    pairs = with_next(docs, ["text"])  # sketches are made afterwards, as hashes are large to shuffle
     length = F.char_length("text")
     cut = F.floor(length / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), length - cut), F.substring("next.text", F.lit(1), cut))
-    compared = (pairs.select("doc_id", length.cast("long").alias("n_chars"), "sketch", F.col("next.sketch").alias("next"), edited.alias("edited"))
+    compared = (pairs.select("doc_id", length.cast("long").alias("n_chars"), sketch(F.col("text")).alias("sketch"),
+                             sketch(F.col("next.text")).alias("next"), edited.alias("edited"))
                 .select("*", sketch(F.col("edited")).alias("edited_sketch")))
     return compared.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
                            as_text(F.col("sketch")).alias("fingerprint"), as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
