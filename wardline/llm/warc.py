@@ -1,9 +1,9 @@
 """Writes web pages as WARC archives and reads archives back as a table of chunks.
 
 A payload longer than ``CHUNK_CHARS`` characters is written as several records, as the
-format's segmentation rules have it: a response and its continuations.  So both
-ways a task holds one chunk at a time and never a whole long record.  Reading
-yields one row per record id and chunk number, with the length and digest of the
+format's segmentation rules have it: a response and its continuations.  So
+reading never holds a whole long record; writing holds whole pages, a batch at a
+time.  Reading yields one row per record id and chunk number, with the length and digest of the
 payload up to the end of that chunk; the last chunk's are those of the payload.
 
 Pages with equal long payloads are stored once, in the response of the largest
