@@ -14,12 +14,13 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .tables import read_corpus, stored
-from .vectors import total, usable, whole_numbers
+from .vectors import matrix, total, usable, whole_numbers
 
 PARTS = 16
 ENTRIES = 64
@@ -79,15 +80,15 @@ def learn_codebooks(vectors: DataFrame, parts: int = PARTS, entries: int = ENTRI
     smaller table).  Each round replaces an entry by the mean of the parts that it
     is nearest to, rounded down; an entry that is nearest to none stays.
     """
-    first = vectors.select("vec_id", "embedding").orderBy("vec_id", "embedding").limit(entries).toPandas()
-    start = whole_numbers(first["embedding"])
+    first = vectors.select("vec_id", "embedding").orderBy("vec_id", "embedding").limit(entries).collect()
+    start = whole_numbers(np.array([row.embedding for row in first]))
     if start.shape[1] % parts:
         raise ValueError(f"vectors of {start.shape[1]} components cannot be cut into {parts} equal parts")
     codebooks = start.reshape(len(start), parts, -1).transpose(1, 0, 2).copy()
     shape = (*codebooks.shape[:2], codebooks.shape[2] + 1)
     for _ in range(rounds):
-        def sums(batch: pd.DataFrame, codebooks: np.ndarray = codebooks) -> np.ndarray:
-            numbers, out = whole_numbers(batch["embedding"]), np.zeros(shape, np.int64)
+        def sums(embeddings: np.ndarray, codebooks: np.ndarray = codebooks) -> np.ndarray:
+            numbers, out = whole_numbers(embeddings), np.zeros(shape, np.int64)
             nearest, _ = assign(numbers, codebooks)
             counted = np.pad(numbers.reshape(len(numbers), parts, -1), ((0, 0), (0, 0), (0, 1)), constant_values=1)
             np.add.at(out, (np.arange(parts), nearest), counted)
@@ -104,16 +105,17 @@ def encode(vectors: DataFrame, codebooks: np.ndarray) -> DataFrame:
 
     The error is the squared distance between the vector and what its code stands for, in units of 1/256.
     """
-    def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                entry, distance = assign(whole_numbers(batch["embedding"]), codebooks)
-                yield pd.DataFrame({"vec_id": batch["vec_id"], "label": batch["label"], "error": distance.sum(axis=1),
-                                    "code": [row.tobytes().hex() for row in entry.astype(np.uint8)]})
-
-    keys = vectors.select(F.col("vec_id").cast("string"), F.col("label").cast("string"), "embedding")
-    return (keys.mapInPandas(compute, "vec_id string, label string, code string, error long")
-            .withColumn("vec_id", F.col("vec_id").cast(vectors.schema["vec_id"].dataType)))
+                entry, distance = assign(whole_numbers(matrix(batch["embedding"])), codebooks)
+                codes = [row.tobytes().hex() for row in entry.astype(np.uint8)]
+                yield pa.RecordBatch.from_pydict({"vec_id": batch["vec_id"], "label": batch["label"], "code": codes,
+                                                  "error": distance.sum(axis=1)})
+
+    rows = vectors.select("vec_id", "label", "embedding")
+    schema = T.StructType([*rows.schema.fields[:2], T.StructField("code", T.StringType()), T.StructField("error", T.LongType())])
+    return rows.mapInArrow(compute, schema)
 
 
 def decode(codes: list[str], codebooks: np.ndarray) -> np.ndarray:

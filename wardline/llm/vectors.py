@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,28 +24,33 @@ def usable(vectors: DataFrame) -> DataFrame:
     return finite.filter(F.size("embedding") == (length.length if length else 0))
 
 
-def whole_numbers(embeddings: pd.Series) -> np.ndarray:
-    """Each component ``x`` as ``floor(256 * x)``, within ``LARGEST``; one row per vector."""
-    scaled = np.floor(np.stack(embeddings.to_numpy()).astype(np.float64) * 256)
-    return np.clip(scaled, -LARGEST, LARGEST).astype(np.int64)
+def matrix(column: pa.Array) -> np.ndarray:
+    """A column of arrays of equal length as rows of a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def total(rows: DataFrame, contribution: Callable[[pd.DataFrame], np.ndarray], shape: tuple[int, ...], dtype: type) -> np.ndarray:
-    """The sum over all rows of an array of fixed ``shape`` that ``contribution`` computes from a batch of them.
+def whole_numbers(embeddings: np.ndarray) -> np.ndarray:
+    """Each component ``x`` as ``floor(256 * x)``, within ``LARGEST``."""
+    return np.clip(np.floor(embeddings.astype(np.float64) * 256), -LARGEST, LARGEST).astype(np.int64)
 
-    Tasks add up their batches, and Spark adds up the tasks, so only one such
-    array reaches the driver, whatever the number of rows.
+
+def total(vectors: DataFrame, contribution: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...], dtype: type) -> np.ndarray:
+    """The sum over all rows of an array of fixed ``shape`` that ``contribution`` computes from a matrix of some rows.
+
+    ``vectors`` has one column, an array.  Tasks add up their batches, and Spark
+    adds up the tasks, so only one such array reaches the driver, whatever the
+    number of rows.
     """
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(shape, dtype)
         for batch in batches:
             if len(batch):
-                held += contribution(batch)
+                held += contribution(matrix(batch.column(0)))
         at = np.flatnonzero(held)
-        yield pd.DataFrame({"slot": at, "value": held.ravel()[at]})
+        yield pa.RecordBatch.from_pydict({"slot": at, "value": held.ravel()[at]})
 
     out = np.zeros(shape, dtype)
-    sums = rows.mapInPandas(add, f"slot long, value {'long' if dtype is int else 'double'}").groupBy("slot").agg(F.sum("value"))
+    sums = vectors.mapInArrow(add, f"slot long, value {'long' if dtype is int else 'double'}").groupBy("slot").agg(F.sum("value"))
     for slot, value in sums.collect():
         out.flat[slot] = value
     return out
