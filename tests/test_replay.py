@@ -116,8 +116,13 @@ def test_jobs_write_what_they_return(spark, tmp_path):
     assert rows(written["admission"]) == rows(result, written["admission"].columns)
     assert rows(written["patient_bed"], STAY_COLS) == rows(stays.replay_stays(spark, root).toPandas(), STAY_COLS)
 
-    judged = stays.guard_bed_assignments(spark, root, out_dir=str(tmp_path / "guard")).toPandas()
+    table = str(tmp_path / "stored_stays")
+    stored = read_table(spark, root, "patient_bed")
+    stored.write.parquet(table)
+    judged = stays.guard_bed_assignments(spark, root, out_dir=str(tmp_path / "guard"), table=table).toPandas()
     refused = spark.read.parquet(str(tmp_path / "guard" / "rejected_statements")).toPandas()
     assert 0 < len(refused) == (~judged.accepted).sum() == len(written["rejected_inserts"])
-    added = spark.read.parquet(str(tmp_path / "guard" / "accepted_stays")).toPandas()
-    assert rows(added, STAY_COLS) == rows(judged[judged.accepted], STAY_COLS)
+    grown = pd.concat([stored.toPandas(), judged[judged.accepted]])
+    assert rows(spark.read.parquet(table).toPandas(), STAY_COLS) == rows(grown, STAY_COLS)
+    stays.guard_bed_assignments(spark, root, out_dir=str(tmp_path / "copy"))
+    assert rows(spark.read.parquet(str(tmp_path / "copy" / "patient_bed")).toPandas(), STAY_COLS) == rows(grown, STAY_COLS)

@@ -96,12 +96,12 @@ def test_loaded_tables_feed_the_reports(spark, root, tmp_path):
 def test_history_is_stored_encrypted_and_a_rejected_batch_is_not_written(spark, root, tmp_path):
     history, condition, patient = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("medical_history", "medical_condition", "patient"))
     loads.load_medical_history(history, condition, patient, KEY, str(tmp_path / "history"))
-    stored = spark.read.parquet(str(tmp_path / "history" / "table"))
+    stored = spark.read.parquet(str(tmp_path / "history" / "load_status=accepted"))
     assert dict(stored.dtypes)["current_condition"] == "binary"
     assert all(r.current_condition is None or b"C" != r.current_condition[:1] for r in stored.collect())
     plain = conditions.decrypt_conditions(stored, KEY, b"another-test-key").collect()
     assert sorted((r.patient_id, r.current_condition or "", r.wrong_key_condition) for r in plain) == [(1, "Continue", None), (3, "", None), (4, "Cured", None)]
-    assert [r.violations for r in spark.read.parquet(str(tmp_path / "history" / "quarantine")).collect()] == [["fk_condition"]]
+    assert [r.violations for r in spark.read.parquet(str(tmp_path / "history" / "load_status=quarantined")).collect()] == [["fk_condition"]]
 
     verdicts = {r.table_name: r.accepted for r in loads.load_verdicts(spark, root, KEY, str(tmp_path / "verdicts")).collect()}
     assert verdicts["bed"] and not verdicts["patient"]

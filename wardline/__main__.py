@@ -4,6 +4,8 @@
     python -m wardline conditions_and_prognosis_from_store /data/hospital --key-file /secure/history.key \\
         --store /data/hospital/medical_history_encrypted --out /data/reports/prognosis
 
+    python -m wardline load_hospital /data/files --key-file /secure/history.key --tables /data/hospital
+
 Without ``--out`` the first rows are printed.  Keys are read from a file, never
 from the command line, so they do not appear in process listings.
 """
@@ -11,6 +13,7 @@ from the command line, so they do not appear in process listings.
 from __future__ import annotations
 
 import argparse
+from inspect import signature
 
 from .plans import admissions, beds, integrity, keys, loads, patients, reports, risk, stays
 from .session import build_session
@@ -36,31 +39,36 @@ JOBS = {
         reports.treatment_effect_by_treatment, reports.unused_conditions, stays.apply_stay_changes,
         stays.guard_bed_assignments, stays.replay_stays, stays.trigger_firings,
         bed_assignments.stream_bed_assignments, stay_feed.stream_bed_occupancy, stay_feed.stream_discharges,
-        validation.stream_admission_validation, validation.stream_treatment_result_validation)
+        validation.stream_admission_validation, validation.stream_treatment_result_validation,
+        loads.load_hospital, loads.load_verdicts)
 }
-KEYED_JOBS = ("load_hospital", "load_verdicts", "conditions_and_prognosis_from_store")
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m wardline", description="Run one hospital-records job.")
-    parser.add_argument("job", choices=sorted([*JOBS, *KEYED_JOBS]))
+    parser.add_argument("job", choices=sorted([*JOBS, "conditions_and_prognosis_from_store"]))
     parser.add_argument("root", help="folder holding one Parquet table per name")
     parser.add_argument("--out", help="write the result here as Parquet (a new folder)")
+    parser.add_argument("--tables", help="folder for the tables that the job writes (a new one), such as a loaded database")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--partitions", type=int, help="shuffle partitions; by default spark.sql.shuffle.partitions as submitted, or Spark's own")
     parser.add_argument("--key-file", help="file holding the 16, 24 or 32 byte AES key, for keyed jobs")
     parser.add_argument("--store", help="encrypted medical-history table, for conditions_and_prognosis_from_store")
     args = parser.parse_args(argv)
+    takes = signature(JOBS[args.job]).parameters if args.job in JOBS else {}
+    if args.tables and "out_dir" not in takes:
+        parser.error(f"{args.job} writes no tables")
+    if args.job == "load_hospital" and not args.tables:
+        parser.error("load_hospital needs --tables, the folder that becomes the database")
 
     spark = build_session(master=args.master, shuffle_partitions=args.partitions, extra={"spark.ui.showConsoleProgress": "false"})
     key = open(args.key_file, "rb").read().strip() if args.key_file else None
-    if args.job in ("load_hospital", "load_verdicts"):
-        result = getattr(loads, args.job)(spark, args.root, key)
-    elif args.job == "conditions_and_prognosis_from_store":
+    if args.job == "conditions_and_prognosis_from_store":
         result = reports.conditions_and_prognosis_from_store(spark, spark.read.parquet(args.store), args.root, key)
     else:
-        result = JOBS[args.job](spark, args.root)
+        given = {"key": key, "out_dir": args.tables}
+        result = JOBS[args.job](spark, args.root, **{name: value for name, value in given.items() if name in takes})
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

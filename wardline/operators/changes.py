@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from ..model import TableSpec
 from ..sources.tables import conform_schema
 from .identity import assign_identity, next_identity
+from .validation import mark_known_keys, mark_repeated_keys, violation_list
 
 
 @dataclass(frozen=True)
@@ -60,8 +62,22 @@ def append_positional(spark: SparkSession, table: DataFrame, values: Sequence[tu
 
 
 def append_with_keys(table: DataFrame, rows: DataFrame, spec: TableSpec) -> Appended:
-    """Append rows that carry their own key values; later generated keys continue above the highest one."""
-    return append_named(table, rows, spec)
+    """Append rows that carry their own key values; later generated keys continue above the highest one.
+
+    Rows whose key the table holds already, or that share a key, are rejected as
+    ``primary_key``, those without a key as ``not_null``, and values that their
+    column cannot take as ``bad_value``.
+    """
+    given = rows.select(F.struct(*rows.columns).alias("_given"), *rows.columns)
+    checked = conform_schema(given, spec, keep=["_given"])
+    marked = mark_known_keys(mark_repeated_keys(checked, spec.key, "_repeated"), spec.key, table, "_stored")
+    readable, no_key = F.size("cast_failures") == 0, reduce(Column.__or__, [F.col(c).isNull() for c in spec.key])
+    violations = violation_list({"bad_value": ~readable, "not_null": readable & no_key,
+                                 "primary_key": F.col("_repeated") | F.col("_stored")})
+    judged = marked.select("_given", *spec.columns, violations.alias("violations"))
+    new = judged.filter(F.size("violations") == 0).select(*spec.columns)
+    return Appended(table.select(*spec.columns).unionByName(new),
+                    judged.filter(F.size("violations") > 0).select("_given.*", "violations"))
 
 
 def update_from(target: DataFrame, source: DataFrame, on: Sequence[str], assignments: dict[str, Column | str],

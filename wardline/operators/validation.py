@@ -15,13 +15,18 @@ Key and reference rules need other rows:
   missing values, and only that (usually small) set is joined back.  Adaptive
   execution broadcasts it when it is small; the ``primary_key`` join may still
   shuffle the rows once.
+  A batch for a table that holds rows already is also compared with these: only
+  their keys are read, and for a small batch only the parts of the table that
+  may hold one of its keys.
 * ``bad_value``: rows from a text import whose ``cast_failures`` name a column that
   could not be read; the column is NULL.
+* ``bad_line``: malformed lines of a text import.  No other rule judges them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +34,7 @@ from pyspark.sql import types as T
 
 from ..functions.text import outside_list, too_long
 from ..model import TableSpec
+from ..sources.tables import ACCEPTED, QUARANTINED, path_exists
 
 
 def violation_list(flags: dict[str, Column]) -> Column:
@@ -50,6 +56,30 @@ def mark_repeated_keys(df: DataFrame, key_cols: Sequence[str], flag: str) -> Dat
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
+#: Up to so many keys are looked up one by one; the Bloom filters of a stored table then rule out most of it.
+LOOKED_UP_KEYS = 200
+
+
+def known_keys(df: DataFrame, key_cols: Sequence[str], stored: DataFrame) -> DataFrame:
+    """The distinct keys of ``df``, no part of them NULL, that ``stored`` holds too."""
+    keys = df.select(*key_cols).dropna().distinct()
+    found = stored.select(*key_cols)
+    few = keys.limit(LOOKED_UP_KEYS + 1).collect()
+    if len(few) <= LOOKED_UP_KEYS:
+        for c in key_cols:
+            values = sorted({row[c] for row in few})
+            # Lists of up to ten values reach the filters; longer ones only as a range.
+            lists = [F.col(c).isin(values[at:at + 10]) for at in range(0, len(values), 10)]
+            found = found.filter(reduce(Column.__or__, lists, F.lit(False)))
+    return keys.join(found, list(key_cols), "left_semi")
+
+
+def mark_known_keys(df: DataFrame, key_cols: Sequence[str], stored: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: true when ``stored`` holds a row with the row's key (no part NULL)."""
+    known = known_keys(df, key_cols, stored).withColumn(flag, F.lit(True))
+    return df.join(known, list(key_cols), "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
 # Largest parent key set broadcast when a caller asks for it (about 16 MB of long keys).
 BROADCAST_KEY_LIMIT = 2_000_000
 
@@ -86,7 +116,8 @@ def mark_missing_parent(df: DataFrame, column: str, parent: DataFrame, parent_co
 
 def validate(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None,
              extra: dict[str, Column] | None = None, check_keys: bool = True,
-             broadcast_parents: frozenset[str] = frozenset(), keep: Sequence[str] = ()) -> DataFrame:
+             broadcast_parents: frozenset[str] = frozenset(), keep: Sequence[str] = (),
+             stored: DataFrame | None = None) -> DataFrame:
     """The rows of ``df`` with their columns in declared order plus ``violations``.
 
     ``parents`` maps a parent table name to its rows; a reference whose parent is
@@ -95,6 +126,7 @@ def validate(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | Non
     ``primary_key`` rule, for callers that judge keys across batches themselves.
     ``broadcast_parents`` names parents whose key sets were checked to be small.
     ``keep`` names further columns of ``df`` to put before the declared ones.
+    ``stored`` is the table that the rows are meant for: its keys count as taken.
     """
     parents = parents or {}
     out = df
@@ -106,6 +138,9 @@ def validate(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | Non
     if check_keys:
         out = mark_repeated_keys(out, spec.key, "_pk")
         flags["primary_key"] = F.col("_pk")
+        if stored is not None:
+            out = mark_known_keys(out, spec.key, stored, "_stored")
+            flags["primary_key"] |= F.col("_stored")
     for i, fk in enumerate(spec.foreign_keys):
         if fk.parent in parents:
             name = f"_fk{i}"
@@ -122,7 +157,10 @@ def validate(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | Non
     if "cast_failures" in df.columns:
         flags["bad_value"] = F.size("cast_failures") > 0
     flags.update(extra or {})
-    return out.select(*keep, *spec.columns, violation_list(flags).alias("violations"))
+    violations = violation_list(flags)
+    if "bad_line" in df.columns:
+        violations = F.when(F.col("bad_line"), F.array(F.lit("bad_line"))).otherwise(violations)
+    return out.select(*keep, *spec.columns, violations.alias("violations"))
 
 
 def write_validated(validated: DataFrame, out_dir: str, mode: str = "quarantine") -> dict[str, str]:
@@ -130,7 +168,8 @@ def write_validated(validated: DataFrame, out_dir: str, mode: str = "quarantine"
 
     ``mode="quarantine"`` writes both in a single pass, partitioned by a status
     column, so the two sinks come from one evaluation of the rules and together
-    equal the input.  ``mode="all_or_nothing"`` first counts rejected rows and
+    equal the input.  Both folders exist afterwards, even without rows, so that a
+    table whose rows are all rejected reads as empty.  ``mode="all_or_nothing"`` first counts rejected rows and
     writes the table only when there are none; the rejected rows still go to the
     quarantine.  Returns the paths written.
     """
@@ -138,7 +177,11 @@ def write_validated(validated: DataFrame, out_dir: str, mode: str = "quarantine"
     staged = validated.withColumn("load_status", status)
     if mode == "quarantine":
         staged.write.mode("errorifexists").partitionBy("load_status").parquet(out_dir)
-        return {"table": f"{out_dir}/load_status=accepted", "quarantine": f"{out_dir}/load_status=quarantined"}
+        paths = {"table": f"{out_dir}/{ACCEPTED}", "quarantine": f"{out_dir}/{QUARANTINED}"}
+        for path in paths.values():
+            if not path_exists(validated.sparkSession, path):
+                validated.sparkSession.createDataFrame([], validated.schema).write.parquet(path)
+        return paths
     if mode == "all_or_nothing":
         rejected = validated.filter(F.size("violations") > 0)
         paths = {"quarantine": f"{out_dir}/quarantine"}

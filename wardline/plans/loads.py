@@ -14,6 +14,7 @@ tables as they are, without validating them first.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from ..model import (ADDRESS, ADMISSION, BED, MAX_AGE, MEDICAL_CONDITION, MEDICA
 from ..operators.identity import assign_identity, next_identity
 from ..operators.validation import load_validated, validate
 from ..session import work_dir
+from ..sources.tables import ACCEPTED, QUARANTINED
 from . import beds, reports
 from .common import REPORT_CLOCK, read, youngest_age_by_patient
 from .conditions import encrypt_conditions
@@ -36,12 +38,13 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or work_dir(spark, name)
 
 
-def validate_patients(patient: DataFrame, as_of: dt.datetime = REPORT_CLOCK) -> DataFrame:
+def validate_patients(patient: DataFrame, as_of: dt.datetime = REPORT_CLOCK, keep: Sequence[str] = (),
+                      stored: DataFrame | None = None) -> DataFrame:
     """Patient rows with birth_date read as a date and the patient rules checked.
 
     ``bad_date`` flags text that is present but unreadable; ``chk_age`` flags an
     age of 150 or more (future dates pass); ``chk_gender`` flags a sex other than
-    M or F, ignoring case and trailing spaces.
+    M or F, ignoring case and trailing spaces.  ``keep`` and ``stored`` are those of ``validate``.
     """
     parsed = (patient.withColumn("_birth_text", F.col("birth_date"))
               .withColumn("birth_date", parse_date_text("birth_date")))
@@ -49,7 +52,7 @@ def validate_patients(patient: DataFrame, as_of: dt.datetime = REPORT_CLOCK) ->
         "bad_date": F.col("_birth_text").isNotNull() & F.col("birth_date").isNull(),
         "chk_age": age_years("birth_date", as_of) >= MAX_AGE,
     }
-    return validate(parsed, PATIENT, extra=extra)
+    return validate(parsed, PATIENT, extra=extra, keep=keep, stored=stored)
 
 
 def import_patients(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -163,7 +166,8 @@ def load_medical_history(history: DataFrame, condition: DataFrame, patient: Data
                          key: bytes | str | None, out_dir: str) -> DataFrame:
     """Validate histories as plain text, store accepted rows encrypted with ``key``, quarantine the rest.
 
-    Fails before reading anything when no key is given.  The validated batch is
+    Fails before reading anything when no key is given.  Both lie in ``out_dir`` like
+    those of any other load.  The validated batch is
     persisted so that both sinks are written from one evaluation of the rules.
     Returns what was written, as plain text: accepted rows decrypted back from
     the table with the same key, and the quarantined rows with their violations.
@@ -171,7 +175,7 @@ def load_medical_history(history: DataFrame, condition: DataFrame, patient: Data
     spark = history.sparkSession
     key_column(spark, key)
     validated = validate_medical_history(history, condition, patient).persist()
-    table_path, quarantine_path = f"{out_dir}/table", f"{out_dir}/quarantine"
+    table_path, quarantine_path = f"{out_dir}/{ACCEPTED}", f"{out_dir}/{QUARANTINED}"
     try:
         encrypt_conditions(validated.filter(F.size("violations") == 0), key).write.parquet(table_path)
         validated.filter(F.size("violations") > 0).write.parquet(quarantine_path)
@@ -392,10 +396,9 @@ def load_hospital(spark: SparkSession, root: str, key: bytes | str | None, out_d
             loaded = load_validated(validate_table(spark, name, rows, database), target)
         rejected = F.count(F.when(F.size("violations") > 0, 1))
         counts.append((name, *loaded.agg(F.count(F.lit(1)), rejected, F.count(F.lit(1)) - rejected).first()))
-    history = spark.read.schema(MEDICAL_HISTORY_STORED).parquet(f"{database}/medical_history/table")
     for name, report in (("patient_distribution", reports.patient_distribution(spark, database, as_of)),
                          ("unoccupied_beds", beds.unoccupied_beds(spark, database)),
-                         ("conditions_and_prognosis", reports.conditions_and_prognosis_from_store(spark, history, database, key)),
+                         ("conditions_and_prognosis", reports.conditions_and_prognosis(spark, database, key)),
                          ("physician_treatment_effect", reports.physician_treatment_effect(spark, database))):
         counts.append((name, None, None, report.count()))
     return spark.createDataFrame(counts, "name string, input_rows long, rejected_rows long, output_rows long")

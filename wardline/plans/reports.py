@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.crypto import decrypt_column, key_column
 from ..functions.dates import age_from_text
 from ..functions.text import matches_any
+from ..sources.tables import read_histories
 from .common import REPORT_CLOCK, read
 
 
@@ -71,9 +72,12 @@ def approx_distinct_patients_by_state(spark: SparkSession, root: str, relative_e
             .agg(F.approx_count_distinct("patient_id", relative_error).cast("double").alias("patients_estimate")))
 
 
-def conditions_and_prognosis(spark: SparkSession, root: str) -> DataFrame:
-    """Prior conditions next to each admission's outcome: patient, history, condition and admission rows joined."""
-    return _prognosis_rows(spark, read(spark, root, "medical_history"), root)
+def conditions_and_prognosis(spark: SparkSession, root: str, key: bytes | str | None = None) -> DataFrame:
+    """Prior conditions next to each admission's outcome: patient, history, condition and admission rows joined.
+
+    Over a database that stores condition statuses encrypted, ``key`` must be given.
+    """
+    return _prognosis_rows(spark, read_histories(spark, root, key), root)
 
 
 def _prognosis_rows(spark: SparkSession, history: DataFrame, root: str) -> DataFrame:

@@ -10,35 +10,37 @@ from pyspark.sql import functions as F
 
 from ..functions.text import canonical, matches_any
 from ..model import EXAM_SEVERITIES
+from ..sources.tables import read_histories
 from .common import read, youngest_age_by_patient
 
 HELD_OUT_FOLDS = 5
 FEATURES = [*(f"severity_{s.lower()}" for s in EXAM_SEVERITIES), "abnormal_exams", "ongoing_conditions", "past_conditions", "age", "age_unknown"]
 
 
-def patient_findings(spark: SparkSession, root: str) -> DataFrame:
+def patient_findings(spark: SparkSession, root: str, key: bytes | str | None = None) -> DataFrame:
     """Per patient: the worst severity found, abnormal examinations, and ongoing and past conditions."""
     severity = canonical("exam_severity", EXAM_SEVERITIES)
     rank = sum((F.when(severity == name, n).otherwise(0) for n, name in enumerate(EXAM_SEVERITIES, 1)), F.lit(0))
     exams = (read(spark, root, "patient_examination").groupBy("patient_id")
              .agg(F.max(rank).alias("severity_rank"), F.count(F.when(matches_any("exam_result", ["Abnormal"]), 1)).alias("abnormal_exams")))
     ongoing = matches_any("current_condition", ["Continue"])
-    history = (read(spark, root, "medical_history").groupBy("patient_id")
+    history = (read_histories(spark, root, key).groupBy("patient_id")
                .agg(F.count(F.when(ongoing, 1)).alias("ongoing_conditions"), F.count(F.when(~ongoing, 1)).alias("past_conditions")))
     return exams.join(history, "patient_id", "full")
 
 
-def death_risk(spark: SparkSession, root: str) -> DataFrame:
+def death_risk(spark: SparkSession, root: str, key: bytes | str | None = None) -> DataFrame:
     """The probability of death for every admission, by logistic regression over its patient's findings.
 
     Admissions whose id is divisible by ``HELD_OUT_FOLDS`` are kept from learning, so that the
     model can be judged on them.  Without deaths or recoveries to learn from, every
-    admission gets the same probability.
+    admission gets the same probability.  Over a database that stores condition
+    statuses encrypted, ``key`` must be given.
     """
     outcome = F.when(matches_any("discharge_type", ["Dead"]), True).when(matches_any("discharge_type", ["Recover"]), False)
     rank = F.coalesce("severity_rank", F.lit(0))
     rows = (read(spark, root, "admission").select("admission_id", "patient_id", outcome.alias("died"))
-            .join(patient_findings(spark, root), "patient_id", "left")
+            .join(patient_findings(spark, root, key), "patient_id", "left")
             .join(youngest_age_by_patient(read(spark, root, "patient")), "patient_id", "left")
             .select("admission_id", "died", F.element_at(F.array(*map(F.lit, EXAM_SEVERITIES)), F.nullif(rank, F.lit(0))).alias("worst_severity"),
                     (F.pmod("admission_id", F.lit(HELD_OUT_FOLDS)) == 0).alias("held_out"),

@@ -21,11 +21,13 @@ def replay_feed(spark: SparkSession, root: str) -> StayReplay:
     return replay(read(spark, root, "stay_change"), read(spark, root, "patient_bed"), read(spark, root, "bed"))
 
 
-def guard_bed_assignments(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def guard_bed_assignments(spark: SparkSession, root: str, out_dir: str | None = None, table: str | None = None) -> DataFrame:
     """Each new stay of the feed with its statement's verdict and, when accepted, its new stay id.
 
-    Accepted stays are written as rows to add to the stay table, whose stored rows
-    are left where they are; rejected statements go to an error folder.
+    Accepted stays are appended to the stay table in the folder ``table``, as new
+    files beside its stored ones.  Without it, the tables under ``root`` stay as
+    they are, and a grown copy is written to ``out_dir``.  Rejected statements go to
+    an error folder there.
     """
     out_dir = out_dir or work_dir(spark, "guard_bed_assignments")
     result = replay_feed(spark, root)
@@ -33,7 +35,11 @@ def guard_bed_assignments(spark: SparkSession, root: str, out_dir: str | None =
                                     "accepted", "patient_bed_id")
     inserts.write.parquet(f"{out_dir}/judged_inserts")
     judged = spark.read.parquet(f"{out_dir}/judged_inserts")
-    judged.filter("accepted").select(*STAY_COLUMNS).write.parquet(f"{out_dir}/accepted_stays")
+    accepted = judged.filter("accepted").select(*STAY_COLUMNS)
+    if table:
+        accepted.write.mode("append").parquet(table)
+    else:
+        read(spark, root, "patient_bed").select(*STAY_COLUMNS).unionByName(accepted).write.parquet(f"{out_dir}/patient_bed")
     judged.filter(~F.col("accepted")).write.parquet(f"{out_dir}/rejected_statements")
     return judged
 

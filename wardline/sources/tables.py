@@ -12,7 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..model import PATIENT, TABLES, TableSpec
+from ..functions.crypto import decrypt_columns
+from ..model import MEDICAL_HISTORY, MEDICAL_HISTORY_STORED, PATIENT, TABLES, TableSpec
+
+#: The folders of a validated load.
+ACCEPTED, QUARANTINED = "load_status=accepted", "load_status=quarantined"
 
 
 def _on_file_system(spark: SparkSession, path: str):
@@ -30,11 +34,14 @@ def find_table(spark: SparkSession, root: str, name: str) -> str | None:
     """Where table ``name`` lies under ``root``, or None.
 
     It is ``<root>/<name>.parquet``, the accepted rows of a validated load into
-    ``<root>/<name>``, or ``<root>/<name>`` itself.
+    ``<root>/<name>``, or ``<root>/<name>`` itself.  A folder that holds rejected
+    rows is never taken for a table.
     """
     base = f"{root.rstrip('/')}/{name}"
-    places = (f"{base}.parquet", f"{base}/load_status=accepted", base)
-    return next((place for place in places if path_exists(spark, place)), None)
+    for place in (f"{base}.parquet", f"{base}/{ACCEPTED}"):
+        if path_exists(spark, place):
+            return place
+    return base if path_exists(spark, base) and not path_exists(spark, f"{base}/{QUARANTINED}") else None
 
 
 def table_path(spark: SparkSession, root: str, name: str) -> str:
@@ -48,15 +55,34 @@ def scan_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """All rows of one table, read with its declared schema.
 
     A patient table that was loaded here holds birth dates as dates; they are
-    given as text again, as in the import file.
+    given as text again, as in the import file.  Condition statuses that are
+    stored encrypted are NULL here; ``read_histories`` decrypts them.
     """
     if spec is PATIENT:
         stored = spark.read.parquet(path)
         if dict(stored.dtypes).get("birth_date") == "date":
             return stored.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields))
+    if spec is MEDICAL_HISTORY and is_encrypted(spark, path):
+        return spark.read.schema(MEDICAL_HISTORY_STORED).parquet(path).withColumn("current_condition", F.lit(None).cast("string"))
     return spark.read.schema(spec.schema).parquet(path)
 
 
+def is_encrypted(spark: SparkSession, path: str) -> bool:
+    """Whether the medical histories at ``path`` hold their condition status as ciphertext."""
+    return dict(spark.read.parquet(path).dtypes).get("current_condition") == "binary"
+
+
+def read_histories(spark: SparkSession, root: str, key: bytes | str | None = None) -> DataFrame:
+    """Medical histories with their condition status as plain text.
+
+    If it is stored encrypted, ``key`` must be given; another key than that of a row gives NULL.
+    """
+    path = table_path(spark, root, "medical_history")
+    if not is_encrypted(spark, path):
+        return scan_table(spark, path, MEDICAL_HISTORY)
+    return decrypt_columns(spark.read.schema(MEDICAL_HISTORY_STORED).parquet(path), ["current_condition"], key)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return scan_table(spark, table_path(spark, root, name), TABLES[name])
 
@@ -90,21 +116,51 @@ def conform_schema(df: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) ->
     return df.select(*keep, *cols, failed.alias("cast_failures"))
 
 
+def read_lines(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The lines of a text file: ``line`` as it is, ``bad_line`` and the values of ``columns`` as text.
+
+    Values are split by commas.  In double quotes, commas are data and quotes are
+    doubled.  Nothing between commas is NULL, ``""`` an empty text.  A line that has
+    not exactly one value per column is bad, and all its values are NULL.  So is
+    each part of a text with a line break, which this format cannot hold.
+    """
+    names = [f"_{at}" for at in range(len(columns))]
+    options = {"columnNameOfCorruptRecord": "_corrupt", "nullValue": "\x01", "escape": '"'}  # no text holds the control character
+    schema = ", ".join(f"{name} string" for name in [*names, "_corrupt"])
+    parsed = (spark.read.option("lineSep", "\n").text(path)
+              .select(F.regexp_replace("value", "\r$", "").alias("line"))
+              .withColumn("_values", F.from_csv("line", schema, options))
+              .withColumn("bad_line", (F.col("line") == "") & F.lit(len(columns) > 1) | F.col("_values._corrupt").isNotNull()))
+    return parsed.select("line", "bad_line", *(F.when(~F.col("bad_line"), F.col(f"_values.{name}")).alias(column)
+                                               for name, column in zip(names, columns, strict=True)))
+
+
 def import_file(spark: SparkSession, path: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
     """Bulk import of one file under the declared schema.
 
-    CSV lines with a header are read as text and conformed, so a malformed value
-    is reported in ``cast_failures``, which validation turns into the violation
-    ``bad_value``; Parquet is read with the declared schema directly.
+    Parquet is read with the declared schema directly.  CSV lines are read under
+    the names of their header, which each file of a folder repeats (see
+    ``read_lines``), and conformed.  They keep their text in ``line``; ``bad_line``
+    marks malformed ones, and ``cast_failures`` lists values that their column
+    cannot take.  Validation turns both into violations.
     """
     if fmt == "parquet":
         return scan_table(spark, path, spec)
     if fmt == "csv":
-        text = spark.read.option("header", "true").option("mode", "PERMISSIVE").csv(path)
-        return conform_schema(text, spec)
+        header = spark.read.option("header", "true").option("escape", '"').csv(path).columns
+        first = spark.read.option("lineSep", "\n").text(path).first()
+        text = read_lines(spark, path, header)
+        if first:
+            text = text.filter(F.col("line") != first.value.removesuffix("\r"))
+        return conform_schema(text, spec, keep=["line", "bad_line"])
     raise ValueError(f"unsupported import format: {fmt}")
 
 
+def key_filters(keys: Sequence[str]) -> dict[str, str]:
+    """Parquet options that store a Bloom filter of each key column, so that a look-up of a few keys skips most of a table."""
+    return {f"parquet.bloom.filter.enabled#{key}": "true" for key in keys} | {"parquet.bloom.filter.adaptive.enabled": "true"}
+
+
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A table read as a stream of new files, under its declared schema.
 
