@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import assert_same
 from tests.conftest import data_dir
-from wardline.plans import admissions, beds, integrity, keys, loads, patients, reports
+from wardline.plans import admissions, beds, integrity, keys, lags, loads, parents, patients, reports, spread
 
 CASES = {
     "patient_ages": (patients.patient_ages, patients.PATIENT_AGES_SQL),
@@ -57,6 +57,9 @@ CASES = {
     "load_treatment_results": (loads.load_treatment_results, loads.LOAD_TREATMENT_RESULTS_SQL),
     "load_patient_beds": (loads.load_patient_beds, loads.LOAD_PATIENT_BEDS_SQL),
     "reload_admission_keys": (keys.reload_admission_keys, keys.RELOAD_ADMISSION_KEYS_SQL),
+    "reload_parents": (parents.reload_parents, parents.RELOAD_PARENTS_SQL),
+    "spread_by_month": (spread.spread_by_month, spread.SPREAD_BY_MONTH_SQL),
+    "bed_arrival_lag": (lags.bed_arrival_lag, lags.BED_ARRIVAL_LAG_SQL),
     "recreate_patient_beds": (keys.recreate_patient_beds, keys.RECREATE_PATIENT_BEDS_SQL),
 }
 

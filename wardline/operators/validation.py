@@ -60,10 +60,9 @@ def mark_repeated_keys(df: DataFrame, key_cols: Sequence[str], flag: str) -> Dat
 LOOKED_UP_KEYS = 200
 
 
-def known_keys(df: DataFrame, key_cols: Sequence[str], stored: DataFrame) -> DataFrame:
-    """The distinct keys of ``df``, no part of them NULL, that ``stored`` holds too."""
-    keys = df.select(*key_cols).dropna().distinct()
-    found = stored.select(*key_cols)
+def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``stored`` whose key is in ``keys``, a table of key columns only."""
+    found, key_cols = stored, keys.columns
     few = keys.limit(LOOKED_UP_KEYS + 1).collect()
     if len(few) <= LOOKED_UP_KEYS:
         for c in key_cols:
@@ -71,7 +70,12 @@ def known_keys(df: DataFrame, key_cols: Sequence[str], stored: DataFrame) -> Dat
             # Lists of up to ten values reach the filters; longer ones only as a range.
             lists = [F.col(c).isin(values[at:at + 10]) for at in range(0, len(values), 10)]
             found = found.filter(reduce(Column.__or__, lists, F.lit(False)))
-    return keys.join(found, list(key_cols), "left_semi")
+    return found.join(keys, key_cols, "left_semi")
+
+
+def known_keys(df: DataFrame, key_cols: Sequence[str], stored: DataFrame) -> DataFrame:
+    """The distinct keys of ``df``, no part of them NULL, that ``stored`` holds too."""
+    return rows_with_keys(stored.select(*key_cols), df.select(*key_cols).dropna().distinct()).distinct()
 
 
 def mark_known_keys(df: DataFrame, key_cols: Sequence[str], stored: DataFrame, flag: str) -> DataFrame:

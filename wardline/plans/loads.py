@@ -270,26 +270,29 @@ def _load_sql(spec, parents=(), extra=None, select=None) -> str:
             f"FROM {spec.name} t")
 
 
-_BIRTH = ("coalesce(try_strptime(trim(t.birth_date), '%Y-%m-%d'), "
+#: DuckDB expression for the date that a patient's birth date states.
+BIRTH_DATE_SQL = ("coalesce(try_strptime(trim(t.birth_date), '%Y-%m-%d'), "
           "try_strptime(trim(t.birth_date), '%Y/%m/%d'))::DATE")
 _AGE_OF = "CAST(trunc(date_diff('day', {birth}, DATE '2022-01-01') * 24 / 8766.0) AS INTEGER)"
 
 IMPORT_PATIENTS_SQL = _load_sql(
     PATIENT,
-    extra={"bad_date": f"t.birth_date IS NOT NULL AND {_BIRTH} IS NULL",
-           "chk_age": _AGE_OF.format(birth=_BIRTH) + f" >= {MAX_AGE}"},
-    select=f"t.patient_id, t.patient_first_name, t.patient_last_name, {_BIRTH} AS birth_date, t.sex")
+    extra={"bad_date": f"t.birth_date IS NOT NULL AND {BIRTH_DATE_SQL} IS NULL",
+           "chk_age": _AGE_OF.format(birth=BIRTH_DATE_SQL) + f" >= {MAX_AGE}"},
+    select=f"t.patient_id, t.patient_first_name, t.patient_last_name, {BIRTH_DATE_SQL} AS birth_date, t.sex")
 LOAD_ADDRESSES_SQL = _load_sql(
     ADDRESS, extra={"chk_length": "t.zip_code IS NOT NULL AND length(CAST(t.zip_code AS VARCHAR)) <> 5"})
 LOAD_PATIENT_ADDRESSES_SQL = _load_sql(PATIENT_ADDRESS, parents=("patient", "address"))
 LOAD_ADMISSIONS_SQL = _load_sql(
     ADMISSION, parents=("patient",),
-    extra={"bankids": "(SELECT min(" + _AGE_OF.format(birth=_BIRTH.replace("t.", "p.")) + ") FROM patient p "
+    extra={"bankids": "(SELECT min(" + _AGE_OF.format(birth=BIRTH_DATE_SQL.replace("t.", "p.")) + ") FROM patient p "
                       f"WHERE p.patient_id = t.patient_id) < {MIN_ADMISSION_AGE}"})
 LOAD_BEDS_SQL = _load_sql(BED)
 LOAD_PHYSICIANS_SQL = _load_sql(PHYSICIAN)
 LOAD_TREATMENTS_SQL = _load_sql(TREATMENT)
 LOAD_MEDICAL_CONDITIONS_SQL = _load_sql(MEDICAL_CONDITION)
+LOAD_EXAMINATIONS_SQL = _load_sql(TABLES["examination"])
+LOAD_CLINICAL_SYMPTOMS_SQL = _load_sql(TABLES["clinical_symptom"])
 LOAD_TREATMENT_RESULTS_SQL = _load_sql(TREATMENT_RESULT, parents=("physician", "treatment", "patient"))
 LOAD_PATIENT_BEDS_SQL = _load_sql(PATIENT_BED, parents=("bed", "patient"))
 LOAD_MEDICAL_HISTORY_SQL = _load_sql(MEDICAL_HISTORY, parents=("medical_condition", "patient"))
@@ -324,6 +327,13 @@ def add_physicians(physician: DataFrame, calls: DataFrame, out_dir: str, call_id
     return accepted.select(*columns).unionByName(rejected.select(*columns))
 
 
+def validate_parent(name: str, rows: DataFrame, as_of: dt.datetime = REPORT_CLOCK) -> DataFrame:
+    """Check ``rows`` against all rules of a table that refers to no other."""
+    if name == "patient":
+        return validate_patients(rows, as_of)
+    return validate_addresses(rows) if name == "address" else validate(rows, TABLES[name])
+
+
 def validate_table(spark: SparkSession, name: str, rows: DataFrame, root: str | None = None) -> DataFrame:
     """Check ``rows`` against the declared rules of any hospital table.
 
@@ -386,10 +396,8 @@ def load_hospital(spark: SparkSession, root: str, key: bytes | str | None, out_d
         rows, target = read(spark, root, name), f"{database}/{name}"
         if name == "medical_history":
             loaded = load_medical_history(rows, read(spark, database, "medical_condition"), read(spark, database, "patient"), key, target)
-        elif name == "patient":
-            loaded = load_validated(validate_patients(rows, as_of), target)
-        elif name == "address":
-            loaded = load_validated(validate_addresses(rows), target)
+        elif not TABLES[name].foreign_keys:
+            loaded = load_validated(validate_parent(name, rows, as_of), target)
         elif name == "admission":
             loaded = load_validated(validate_admissions(rows, read(spark, database, "patient"), as_of), target)
         else:
