@@ -27,19 +27,20 @@ REPORTS = {
 }
 
 
+_DATE = "coalesce(try_to_date(trim({0}), 'yyyy-MM-dd'), try_to_date(trim({0}), 'yyyy/MM/dd'))"
+_AGE = "CAST((datediff(CAST(clock AS DATE), {0}) * 24L + hour(clock)) DIV " + f"{HOURS_PER_YEAR} AS INT)"
 #: SQL functions by signature: the date that a text states, ages, and days in hospital.
 FUNCTIONS = {
-    "read_date(text STRING) RETURNS DATE":
-        "coalesce(try_to_date(trim(text), 'yyyy-MM-dd'), try_to_date(trim(text), 'yyyy/MM/dd'))",
-    "age_at(birth_date DATE, clock TIMESTAMP_NTZ) RETURNS INT":
-        f"CAST((datediff(CAST(clock AS DATE), birth_date) * 24L + hour(clock)) DIV {HOURS_PER_YEAR} AS INT)",
+    "read_date(text STRING) RETURNS DATE": _DATE.format("text"),
+    "age_at(birth_date DATE, clock TIMESTAMP_NTZ) RETURNS INT": _AGE.format("birth_date"),
     "length_of_stay_at(admitted TIMESTAMP_NTZ, discharged TIMESTAMP_NTZ, clock TIMESTAMP_NTZ) RETURNS INT":
         "coalesce(datediff(CAST(coalesce(discharged, clock) AS DATE), CAST(admitted AS DATE)), 0)",
 }
 #: Functions that read the registered tables.  Of several rows for a patient, the youngest counts.
+#: Their subqueries cannot call other SQL functions, so they spell them out.
 TABLE_FUNCTIONS = {
     "patient_age_at(id BIGINT, clock TIMESTAMP_NTZ) RETURNS INT":
-        "age_at((SELECT max(read_date(p.birth_date)) FROM patient p WHERE p.patient_id = id), clock)",
+        _AGE.format(f"(SELECT max({_DATE.format('p.birth_date')}) FROM patient p WHERE p.patient_id = id)"),
     """patient_distribution_at(clock TIMESTAMP_NTZ) RETURNS TABLE(patient_id BIGINT, sex STRING, age INT, city STRING,
        state STRING, zip_code INT, admission_date TIMESTAMP_NTZ)""":
         """SELECT p.patient_id, p.sex, age_at(read_date(p.birth_date), clock), a.city, a.state, a.zip_code, s.admission_date
