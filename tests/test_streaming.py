@@ -19,8 +19,8 @@ from tests.compare import rows
 from tests.conftest import data_dir
 from wardline.model import BED, PATIENT_BED, STAY_CHANGE, TREATMENT_RESULT
 from wardline.plans import loads, stays
-from wardline.sources.tables import read_table
-from wardline.streaming import bed_assignments, stay_feed, validation
+from wardline.sources.tables import read_table, stream_table
+from wardline.streaming import bed_assignments, sinks, stay_feed, validation
 
 STATIC = ("patient", "bed", "patient_bed", "admission", "physician", "treatment", "medical_condition")
 
@@ -111,6 +111,37 @@ def test_treatment_stream_validation_equals_batch(spark, feed_root, tmp_path):
     assert rows(got.toPandas()) == rows(expected.toPandas())
 
 
+def test_forgotten_changes_are_found_in_the_log_of_their_day(spark, tmp_path):
+    """Made-up new stays; copies of the first day's come in every later file, long after the state has forgotten them."""
+    root, out = str(tmp_path / "root"), str(tmp_path / "out")
+    os.makedirs(f"{root}/stay_change")
+    spark.createDataFrame([(1, 1)], BED.schema).write.parquet(f"{root}/bed.parquet")
+    for n in range(4):
+        at = [(i, dt.datetime(2021, 10, 1 + i // 10)) for i in (*range(10), *range(10 * n, 10 * n + 10))]
+        stays_made = [(i, i, "insert", None, 1, i, t, None, t, t) for i, t in at]
+        pq.write_table(spark.createDataFrame(stays_made, STAY_CHANGE.schema).toArrow(), f"{root}/stay_change/{n}.parquet")
+        os.utime(f"{root}/stay_change/{n}.parquet", (1_700_000_000 + n,) * 2)
+    got = bed_assignments.stream_bed_assignments(spark, root, out, 1, remembered="0 seconds")
+    assert sorted(r.change_id for r in got.collect()) == list(range(40))
+
+    stream = sinks.recent_copies_dropped(stream_table(spark, root, "stay_change", 1), "0 seconds")
+    query = sinks.run_to_end(stream.writeStream.format("noop"), str(tmp_path / "state"))
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 20
+
+
+def test_a_late_batch_reads_only_its_days_of_the_log(spark, tmp_path):
+    path, schema = str(tmp_path / "log"), STAY_CHANGE.schema
+    for n in range(3):  # made-up changes, one day each
+        at = dt.datetime(2021, 10, 1 + n)
+        rows_made = [(100 * n + i, 1, "insert", None, 1, 1, at, None, at, at) for i in range(5)]
+        sinks.log_new_changes(spark.createDataFrame(rows_made, schema), path, n)
+    for file in os.listdir(f"{path}/batch_id=1/day=2021-10-02"):
+        open(f"{path}/batch_id=1/day=2021-10-02/{file}", "w").close()  # reading this day fails from now on
+    late = dt.datetime(2021, 10, 1)
+    again = spark.createDataFrame([(i, 1, "insert", None, 1, 1, late, None, late, late) for i in (3, 9)], schema)
+    assert [r.change_id for r in sinks.log_new_changes(again, path, 3).collect()] == [9]
+
+
 def test_late_rows_shorten_the_chain():
     chain = [{"horizon": dt.datetime(2021, 10, day), "folder": str(day)} for day in (3, 6, 9)]
     assert stay_feed.valid_links(chain, dt.datetime(2021, 10, 9)) == chain
@@ -162,7 +193,7 @@ def test_repeated_keys_leave_the_accepted_table(spark, feed_root, tmp_path):
 @pytest.mark.parametrize("lateness_days", [1, 10])
 def test_short_lateness_still_exact(spark, feed_root, tmp_path, lateness_days):
     out = str(tmp_path / "out")
-    stay_feed.run_stay_feed(spark, feed_root, out, max_files_per_trigger=1, lateness=dt.timedelta(days=lateness_days))
+    stay_feed.run_stay_feed(spark, feed_root, out, max_files_per_trigger=1, lateness=dt.timedelta(days=lateness_days), remembered="0 seconds")
     streamed = stay_feed.current_admissions(spark, data_dir("odd"), out).toPandas()
     batch = stays.apply_stay_changes(spark, data_dir("odd"), out_dir=str(tmp_path / "batch")).toPandas()
     assert rows(streamed) == rows(batch, streamed.columns)

@@ -2,9 +2,7 @@
 
 Unlike the statement-level guard of the batch replay, each new stay is judged
 alone, so one bad row never holds up the stream.  A change delivered twice is
-kept once: ``dropDuplicates`` on ``change_id`` keeps the ids seen so far in the
-query's state store (checkpointed, and spread over the state partitions by
-key), so a late copy is recognised however late it is.
+kept once, however late its copy comes (see ``sinks``).
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from pyspark.sql import types as T
 
 from ..session import work_dir
 from ..sources.tables import read_table, stream_table
-from .sinks import read_sink, run_to_end, write_batch
+from .sinks import REMEMBERED, log_new_changes, read_sink, recent_copies_dropped, run_to_end, write_batch
 
 JUDGED = T.StructType([
     T.StructField("change_id", T.LongType()), T.StructField("statement_id", T.LongType()),
@@ -25,10 +23,8 @@ JUDGED = T.StructType([
 ])
 
 
-def judge_new_stays(changes: DataFrame, bed: DataFrame) -> DataFrame:
-    """Insert changes, once per change id, each accepted when its bed is known (a stream-static join)."""
-    inserts = (changes.filter(F.lower(F.trim("change_kind")) == "insert")
-               .dropDuplicates(["change_id"]))
+def judge_new_stays(inserts: DataFrame, bed: DataFrame) -> DataFrame:
+    """New stays, each accepted when its bed is known."""
     known = bed.select("bed_id").filter(F.col("bed_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
     return (inserts.join(known, "bed_id", "left")
             .select(*[c for c in JUDGED.names if c != "accepted"],
@@ -36,21 +32,21 @@ def judge_new_stays(changes: DataFrame, bed: DataFrame) -> DataFrame:
 
 
 def stream_bed_assignments(spark: SparkSession, root: str, out_dir: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None, remembered: str = REMEMBERED) -> DataFrame:
     """Run the check over the feed as a stream; returns accepted and rejected stays as written."""
     out_dir = out_dir or work_dir(spark, "stream_bed_assignments")
-    judged = judge_new_stays(stream_table(spark, root, "stay_change", max_files_per_trigger),
-                             read_table(spark, root, "bed"))
+    changes, bed = stream_table(spark, root, "stay_change", max_files_per_trigger), read_table(spark, root, "bed")
+    inserts = recent_copies_dropped(changes.filter(F.lower(F.trim("change_kind")) == "insert"), remembered)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        judged = judge_new_stays(log_new_changes(batch, f"{out_dir}/log", batch_id), bed).persist()
         try:
-            write_batch(batch.filter("accepted"), f"{out_dir}/stays", batch_id)
-            write_batch(batch.filter(~F.col("accepted")), f"{out_dir}/rejects", batch_id)
+            write_batch(judged.filter("accepted"), f"{out_dir}/stays", batch_id)
+            write_batch(judged.filter(~F.col("accepted")), f"{out_dir}/rejects", batch_id)
         finally:
-            batch.unpersist()
+            judged.unpersist()
 
-    run_to_end(judged.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
+    run_to_end(inserts.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
     return read_bed_assignments(spark, out_dir)
 
 

@@ -16,8 +16,9 @@ under its output folder, and puts them over the stored tables when they are read
 
 Each micro-batch
 
-1. appends its changes (each ``change_id`` once, by streaming ``dropDuplicates``) to a
-   change log, and the earliest time of each of its statements to a statement index;
+1. appends its changes (each ``change_id`` once, see ``sinks``) to a change log divided by
+   day, and the earliest time of each of its statements to a statement index, in which it
+   looks up those statements only;
 2. takes the chain of the batch before it, as far as its horizons lie before every
    statement of this batch.  If rows arrive later than the allowed lateness, the chain
    gets shorter, down to the stored tables, so the result stays exact;
@@ -42,9 +43,10 @@ from pyspark.sql import types as T
 from ..functions.dates import ntz_literal
 from ..model import PATIENT_BED, STAY_CHANGE
 from ..operators.replay import apply_discharges, normalized_kind, overlay, replay_stays
+from ..operators.validation import rows_with_keys
 from ..session import work_dir
 from ..sources.tables import read_table, stream_table
-from .sinks import read_sink, run_to_end, write_batch
+from .sinks import DAY, REMEMBERED, log_new_changes, read_sink, recent_copies_dropped, run_to_end, write_batch
 
 def bed_occupancy(stays: DataFrame, bed: DataFrame) -> DataFrame:
     """Beds, open stays, occupied and free beds per care level; stays in unknown beds count nowhere."""
@@ -94,38 +96,37 @@ def merged_changes(spark: SparkSession, out_dir: str, chain: list, kind: str) ->
 
 
 def run_stay_feed(spark: SparkSession, root: str, out_dir: str, max_files_per_trigger: int | None = None,
-                  lateness: dt.timedelta = DEFAULT_LATENESS, kinds: tuple[str, ...] = (STAYS, DISCHARGES)) -> int:
+                  lateness: dt.timedelta = DEFAULT_LATENESS, kinds: tuple[str, ...] = (STAYS, DISCHARGES),
+                  remembered: str = REMEMBERED) -> int:
     """Process the stay feed as a stream into changes under ``out_dir``; returns the last batch id.
 
     ``kinds`` says which changes to keep; without discharges the trigger is not evaluated.
     Stays are always kept, as every replay starts from them.
     """
     stored, bed = read_table(spark, root, "patient_bed"), read_table(spark, root, "bed")
-    changes = stream_table(spark, root, "stay_change", max_files_per_trigger).dropDuplicates(["change_id"])
+    changes = recent_copies_dropped(stream_table(spark, root, "stay_change", max_files_per_trigger), remembered)
     last = {"batch": -1}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/log", batch_id)
-        new = spark.read.schema(STAY_CHANGE.schema).parquet(f"{out_dir}/log/batch_id={batch_id}")
+        new = log_new_changes(batch, f"{out_dir}/log", batch_id)
         write_batch(new.groupBy("statement_id").agg(F.min("changed_at").alias("at")), f"{out_dir}/index", batch_id)
         index = read_sink(spark, f"{out_dir}/index", INDEX, through=batch_id)
-        touched = new.select("statement_id").distinct()
-        earliest = index.join(touched, "statement_id", "left_semi").agg(F.min("at")).first()[0]
+        earliest = rows_with_keys(index, new.select("statement_id").distinct()).agg(F.min("at")).first()[0]
         before = read_progress(spark, out_dir, batch_id - 1)
         seen = [t for t in (new.agg(F.max("changed_at")).first()[0], before["latest_seen"]) if t is not None]
         base = valid_links(before["chain"], earliest)
         horizon = base[-1]["horizon"] if base else None
 
-        log = read_sink(spark, f"{out_dir}/log", STAY_CHANGE.schema, through=batch_id)
+        log = read_sink(spark, f"{out_dir}/log", T.StructType([*STAY_CHANGE.schema.fields, T.StructField(DAY, T.DateType())]), through=batch_id)
         positions = index
         if horizon is not None:
             # Rows of unsettled statements are at or after the horizon; the index gives each statement's position.
-            log = log.filter(F.col("changed_at") >= ntz_literal(horizon))
+            log = log.filter((F.col(DAY) >= F.lit(horizon.date())) & (F.col("changed_at") >= ntz_literal(horizon)))
             positions = index.join(log.select("statement_id").distinct(), "statement_id", "left_semi")
         positions = positions.groupBy("statement_id").agg(F.min("at").alias("_pos"))
         if horizon is not None:
             positions = positions.filter(F.col("_pos") >= ntz_literal(horizon))
-        tail = (normalized_kind(log.join(positions, "statement_id").withColumn("changed_at", F.col("_pos")))
+        tail = (normalized_kind(log.drop(DAY).join(positions, "statement_id").withColumn("changed_at", F.col("_pos")))
                 .drop("_pos").checkpoint(eager=True))
 
         start = overlay(stored, merged_changes(spark, out_dir, base, STAYS), "patient_bed_id") if base else stored

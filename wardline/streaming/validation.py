@@ -88,17 +88,23 @@ def publish(spark: SparkSession, spec: TableSpec, out_dir: str) -> None:
     stale = (staged.filter(F.col("batch_id") > rows_done).select("batch_id")
              .unionByName(staged.filter(F.col("batch_id") <= rows_done).join(since, key, "left_semi").select("batch_id")).distinct())
     all_repeated = repeated.select(*key).distinct().withColumn("_repeated", F.lit(True))
-    for batch_id in sorted(r["batch_id"] for r in stale.collect()):
-        final = (staged.filter(F.col("batch_id") == batch_id).join(all_repeated, key, "left")
-                 .withColumn("_repeated", F.coalesce(F.col("_repeated"), F.lit(False)))
-                 .withColumn("violations", _add_rule("violations", "_repeated", "primary_key")).select(*schema.names).persist())
-        write_batch(final.filter(F.size("violations") == 0), f"{out_dir}/accepted", batch_id)
-        write_batch(final.filter(F.size("violations") > 0), f"{out_dir}/quarantine", batch_id)
-        final.unpersist()
+    final = (staged.join(F.broadcast(stale), "batch_id").join(all_repeated, key, "left")  # one small row per micro-batch
+             .withColumn("_repeated", F.coalesce(F.col("_repeated"), F.lit(False)))
+             .withColumn("violations", _add_rule("violations", "_repeated", "primary_key")).select(*schema.names, "batch_id").persist())
+    for table, rows in (("accepted", final.filter(F.size("violations") == 0)), ("quarantine", final.filter(F.size("violations") > 0))):
+        rewrite_batches(rows, f"{out_dir}/{table}", stale)
+    final.unpersist()
     through = [df.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0] for df in (staged, repeated)]
     write_batch(spark.createDataFrame([tuple(through)], PUBLISHED), f"{out_dir}/published", number + 1)
 
 
+def rewrite_batches(rows: DataFrame, path: str, batches: DataFrame) -> None:
+    """Replace the rows of all ``batches`` in the sink at ``path`` in one job; a batch without rows becomes empty."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+    for row in batches.join(rows.select("batch_id").distinct(), "batch_id", "left_anti").collect():
+        write_batch(rows.drop("batch_id").limit(0), path, row.batch_id)
+
+
 def read_validated_stream(spark: SparkSession, spec: TableSpec, out_dir: str) -> DataFrame:
     """Every published row, accepted or not, with its violations."""
     schema = _validated_schema(spec)
