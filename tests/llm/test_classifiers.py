@@ -1,4 +1,5 @@
 import random
+import unicodedata
 
 import numpy as np
 import pytest
@@ -33,10 +34,10 @@ def test_language_of_unseen_texts(spark, corpus):
 
 def test_text_without_letters_is_undetermined(spark, corpus):
     model = train_languages(corpus)
-    texts = [None, "", "12 34 !?", "\n", *ODD_TEXTS, "ka lo mi " * 3 + "zi zo pa " * 3]
+    texts = [None, "", "12 34 !?", "\n", "½ ② 12 Ⅷ", *ODD_TEXTS, "ka lo mi " * 3 + "zi zo pa " * 3]
     rows = {r.doc_id: r for r in identify_languages(documents(spark, texts), model).collect()}
     for i, text in enumerate(texts):
-        assert (rows[i].lang_pred == "und") == (not any(c.isalpha() for c in text or ""))
+        assert (rows[i].lang_pred == "und") == (not any(unicodedata.category(c)[0] == "L" for c in text or ""))
         assert rows[i].lang_pred in {"und", *SYLLABLES}
     assert rows[0].score == 0
     assert rows[len(texts) - 1].score < 1

@@ -80,6 +80,21 @@ def test_maximal_repeats_have_all_occurrences():
     assert found == want
 
 
+def test_copies_make_whole_strings_repeats():
+    """Each copy counts as an occurrence, as if all copies were in the array."""
+    strings = ["abcdefgh", "xxabcdefyy", "qrstuvwx", "lonelystring"]
+    text, lengths = np.frombuffer("".join(strings).encode(), np.uint8), np.array([len(s) for s in strings])
+    found = set(zip(*(x.tolist() for x in maximal_repeats(text, lengths, np.array([5, 3, 7, 1]), 6, np.array([1, 0, 1, 0], bool))), strict=True))
+    assert found == {(0, 0, 6, 3), (1, 2, 8, 3), (0, 0, 8, 5), (2, 0, 8, 7)}
+
+
+def test_nothing_is_removed_without_maximal_repeats(spark, monkeypatch):
+    texts = corpus(5, 30)
+    assert any(r.removed for r in remove_repeats(documents(spark, texts), 16).collect())
+    monkeypatch.setattr(repeats, "common_prefix_intervals", lambda common, least: np.empty((0, 3), np.int64))
+    assert not any(r.removed for r in remove_repeats(documents(spark, texts), 16).collect())
+
+
 def test_intervals_of_a_known_array():
     """Common prefixes of the sorted suffixes of "acaaacatat"."""
     intervals = common_prefix_intervals(np.array([2, 1, 3, 1, 2, 0, 2, 0, 1]), 1)

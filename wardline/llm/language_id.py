@@ -14,7 +14,6 @@ fixed-size row per language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 
@@ -35,7 +34,6 @@ AMBIGUOUS = 0.7
 UNDETERMINED = "und"
 
 _NOT_LETTER = bytes(b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def letters(text: str | None) -> bytes:
@@ -122,14 +120,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 sums = [np.add.reduceat(weights[grams], starts, dtype=np.float64) for weights in model.weights]
                 believed.append(model.decode(SHARPNESS * np.stack(sums, axis=1) / lengths[:, None]))
             belief = np.concatenate(believed) if believed else np.zeros((len(texts), 1))
-            known = np.array([bool(model.languages and text and _LETTER.search(text)) for text in texts], dtype=bool)
+            known = batch["has_letter"].to_numpy(dtype=bool) & bool(model.languages)
             names = np.array(model.languages or [UNDETERMINED], dtype=object)
             score = np.where(known, belief.max(axis=1, initial=0), 0.0)
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"),
                                 "lang_pred": np.where(known, names[belief.argmax(axis=1)], UNDETERMINED),
                                 "score": score, "ambiguous": score < AMBIGUOUS})
 
-    return docs.select("doc_id", "text").mapInPandas(identify, "doc_id long, lang_pred string, score double, ambiguous boolean")
+    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))  # signs such as fractions and Roman numerals are none
+    return docs.select("doc_id", "text", has_letter.alias("has_letter")).mapInPandas(identify, "doc_id long, lang_pred string, score double, ambiguous boolean")
 
 
 def language_report(spark: SparkSession, root: str) -> DataFrame:

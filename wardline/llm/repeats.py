@@ -13,7 +13,8 @@ place, yet most text has no copy, so only text that may repeat is brought togeth
    of their common prefixes with a stack yields the tree of common-prefix intervals.
    An interval whose suffixes differ in the character before them is a maximal repeat;
    the others are part of a longer one.  All occurrences of a maximal repeat but those
-   of its smallest document are to be removed.
+   of its smallest document are to be removed.  A repeat longer than a piece is found
+   in parts, one for each of its pieces.
 4. Each shard applies that to its documents.
 
 An anchor in a very common passage borders on ever new text.  If it has more than
@@ -200,22 +201,32 @@ def common_prefix_intervals(common: np.ndarray, least: int) -> np.ndarray:
     return np.array(found, dtype=np.int64).reshape(-1, 3)
 
 
-def maximal_repeats(text: np.ndarray, lengths: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+def maximal_repeats(text: np.ndarray, lengths: np.ndarray, owner: np.ndarray, size: int,
+                    copied: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """All occurrences of the maximal repeats of ``size`` bytes or more in distinct strings.
 
     ``text`` holds the strings one after the other, and ``owner`` the smallest document of
     each.  Returns for every occurrence the string, first and last byte (exclusive), and
     the smallest document that has the repeat.
+
+    ``copied`` marks strings that occur several times.  Of a copy, only the suffix from
+    its start enters the array: it makes the whole string a repeat, and before all
+    others stands the same character as in the string itself.  An occurrence in a
+    string stands for those in all its copies.
     """
     width = -(-(size + MORE_WINDOWS) // 8) * 8
     count = lengths - size + 1
     string, offset = np.repeat(np.arange(len(lengths)), count), spread(np.zeros(len(lengths), np.int64), count)
     # A suffix whose first window is unique shares no interval, so it need not be sorted.
     windows = digests(text, (np.cumsum(lengths) - lengths)[string] + offset, np.full(len(string), size))
+    copies = np.empty(0, np.int64) if copied is None else np.flatnonzero(copied)
+    windows = np.concatenate([windows, windows[(np.cumsum(count) - count)[copies]]])
+    is_copy = np.arange(len(windows)) >= len(string)
+    string, offset = np.concatenate([string, copies]), np.concatenate([offset, 0 * copies])
     order = np.argsort(windows, kind="stable")
     starts, many = groups(windows[order])
     chosen = np.sort(order[np.repeat(many > 1, many)])
-    string, offset = string[chosen], offset[chosen]
+    string, offset, is_copy = string[chosen], offset[chosen], is_copy[chosen]
     if not len(string):
         return tuple(np.empty(0, np.int64) for _ in range(4))
     padded = np.zeros((len(lengths), 2 * width), np.uint8)
@@ -223,7 +234,7 @@ def maximal_repeats(text: np.ndarray, lengths: np.ndarray, owner: np.ndarray, si
     suffixes = np.lib.stride_tricks.sliding_window_view(padded, width, axis=1)[string, offset]
     rest = lengths[string] - offset
     order = np.lexsort((rest, *suffixes.view(">u8").astype(np.uint64).T[::-1]))
-    suffixes, string, offset, rest = suffixes[order], string[order], offset[order], rest[order]
+    suffixes, string, offset, rest, is_copy = suffixes[order], string[order], offset[order], rest[order], is_copy[order]
     differ = suffixes[1:] != suffixes[:-1]
     common = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
     first, last, depth = common_prefix_intervals(np.minimum(common, np.minimum(rest[1:], rest[:-1])), size).T
@@ -235,7 +246,9 @@ def maximal_repeats(text: np.ndarray, lengths: np.ndarray, owner: np.ndarray, si
         return tuple(np.empty(0, np.int64) for _ in range(4))
     earliest = np.minimum.reduceat(np.append(owner[string], LAST), np.stack([first, last + 1], axis=1).ravel())[::2]
     occurs, many = spread(first, last - first + 1), last - first + 1
-    return string[occurs], offset[occurs], offset[occurs] + np.repeat(depth, many), np.repeat(earliest, many)
+    depth, earliest = np.repeat(depth, many)[~is_copy[occurs]], np.repeat(earliest, many)[~is_copy[occurs]]
+    occurs = occurs[~is_copy[occurs]]
+    return string[occurs], offset[occurs], offset[occurs] + depth, earliest
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -304,12 +317,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         order = np.lexsort((doc, digest, anchor))
         starts, many = groups(digest[order])
         one, owner = order[starts], doc[order[starts]]
+        copied = (many > 1) | (latest[one] > owner)
         found = [np.empty(0, np.int64)] * 4
         for a, b in batches(anchor[one], length[one]):  # equal windows have one anchor, so batches share no repeats
-            part = maximal_repeats(text[spread(begins[one[a:b]], length[one[a:b]])], length[one[a:b]], owner[a:b], min_bytes)
+            part = maximal_repeats(text[spread(begins[one[a:b]], length[one[a:b]])], length[one[a:b]], owner[a:b], min_bytes, copied[a:b])
             found = [np.concatenate(x) for x in zip(found, (part[0] + a, *part[1:]), strict=True)]
-        whole = np.flatnonzero((many > 1) | (latest[one] > owner))  # copies of a whole string are a repeat too
-        found = [np.concatenate(x) for x in zip(found, (whole, 0 * whole, length[one][whole], owner[whole]), strict=True)]
         copies = order[spread(starts[found[0]], many[found[0]])]
         first, end, earliest = (np.repeat(x, many[found[0]]) for x in found[1:])
         removes = earliest < latest[copies]

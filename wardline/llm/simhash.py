@@ -13,6 +13,10 @@ the other.  Fingerprints that meet in a cell are compared exactly.
 
 Equal fingerprints are one node from the start, and a cell returns a spanning
 forest of its links, not all pairs, so large groups of copies stay small.
+
+Cells fill up as the table grows.  The bits of a crowded cell's fingerprints are
+dealt into ``max_distance + 1`` sets.  Fingerprints within the distance agree in
+all bits of some set, so only those that do are compared.
 """
 
 from __future__ import annotations
@@ -90,6 +94,38 @@ def forest(prints: np.ndarray, nodes: np.ndarray, max_distance: int) -> Iterator
             left = left[~near]
 
 
+def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal keys begins, and how long it is."""
+    new = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    starts = np.flatnonzero(np.concatenate([[True], new])[:len(keys[0])])
+    return starts, np.diff(np.append(starts, len(keys[0])))
+
+
+def links_in_runs(prints: np.ndarray, nodes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, max_distance: int) -> np.ndarray:
+    """Links within each run: all of a small one's, enough to connect what is connected of others."""
+    found, run = [np.empty((0, 2), np.int64)], np.repeat(np.where(sizes <= SMALL_CELL, np.arange(len(sizes)), -1), sizes)
+    for step in range(1, SMALL_CELL):
+        at = np.flatnonzero((run[step:] >= 0) & (run[step:] == run[:-step]))
+        at = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= max_distance]
+        found.append(np.stack([nodes[at], nodes[at + step]], axis=1))
+    for start, size in zip(starts[sizes > SMALL_CELL], sizes[sizes > SMALL_CELL], strict=True):
+        links = list(forest(prints[start:start + size], nodes[start:start + size], max_distance))
+        found.append(np.array(links, dtype=np.int64).reshape(-1, 2))
+    return np.concatenate(found)
+
+
+def links_in_cells(cell: np.ndarray, prints: np.ndarray, nodes: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """Links within each cell; ``cell`` is sorted."""
+    starts, sizes = runs(cell)
+    small = np.repeat(sizes <= SMALL_CELL, sizes)
+    yield links_in_runs(prints[small], nodes[small], *runs(cell[small]), max_distance)
+    cell, prints, nodes = cell[~small], prints[~small], nodes[~small]
+    for first in range(max_distance + 1):
+        own = prints & np.uint64(sum(1 << bit for bit in range(first, 64, max_distance + 1)))
+        order = np.lexsort((own, cell))
+        yield links_in_runs(prints[order], nodes[order], *runs(cell[order], own[order]), max_distance)
+
+
 def near_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Links ``a, b`` between ``node``s, enough to connect all fingerprints within ``max_distance`` bits."""
     def enter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -112,20 +148,8 @@ def near_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
             yield links_of(rest)
 
     def links_of(rows: pd.DataFrame) -> pd.DataFrame:
-        cell, node = rows["cell"].to_numpy(), rows["node"].to_numpy()
-        prints = rows["fingerprint"].to_numpy().view(np.uint64)
-        starts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]])) if len(cell) else np.empty(0, int)
-        sizes = np.diff(np.append(starts, len(cell)))
-        small = np.repeat(sizes <= SMALL_CELL, sizes)
-        found = []
-        for step in range(1, SMALL_CELL):
-            at = np.flatnonzero(small[step:] & (cell[step:] == cell[:-step])) if len(cell) > step else np.empty(0, int)
-            at = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= max_distance]
-            found.append(np.stack([node[at], node[at + step]], axis=1))
-        for start, size in zip(starts[sizes > SMALL_CELL], sizes[sizes > SMALL_CELL], strict=True):
-            links = list(forest(prints[start:start + size], node[start:start + size], max_distance))
-            found.append(np.array(links, dtype=np.int64).reshape(-1, 2))
-        return pd.DataFrame(np.concatenate(found), columns=["a", "b"]).drop_duplicates()
+        found = links_in_cells(rows["cell"].to_numpy(), rows["fingerprint"].to_numpy().view(np.uint64), rows["node"].to_numpy(), max_distance)
+        return pd.DataFrame(np.concatenate(list(found)), columns=["a", "b"]).drop_duplicates()
 
     cells = nodes.select("fingerprint", "node").mapInPandas(enter, "cell long, fingerprint long, node long")
     count = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
