@@ -2,9 +2,10 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, documents, sentence
-from wardline.llm.simhash import forest, near_duplicates, near_links
+from wardline.llm.simhash import forest, keep_one_of_each_group, near_duplicates, near_links
 
 
 def plain_fingerprint(text, size):
@@ -87,6 +88,10 @@ def test_forest_of_a_large_group_is_not_quadratic():
 
 
 def test_repeated_rows_null_ids_empty_tables_and_clashing_columns(spark):
+    large = 1152921504606846977
+    assert {r.doc_id for r in near_duplicates(documents(spark, [(large, "a"), (None, "b")], parts=1)).collect()} == {large, None}
+    dotted = documents(spark, ["a b", "a b"]).withColumn("a.b", F.lit(1))
+    assert [r["a.b"] for r in keep_one_of_each_group(dotted).collect()] == [1]
     texts = [(5, "a b c d"), (5, "a b c d"), (None, "a b c d"), (3, "A b\tc d"), (None, "q r s"), (4, None)]
     docs = documents(spark, texts).selectExpr("*", "1 AS node", "2 AS fingerprint", "3 AS component_id")
     rows = near_duplicates(docs).collect()

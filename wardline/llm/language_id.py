@@ -123,12 +123,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             known = batch["has_letter"].to_numpy(dtype=bool) & bool(model.languages)
             names = np.array(model.languages or [UNDETERMINED], dtype=object)
             score = np.where(known, belief.max(axis=1, initial=0), 0.0)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"),
+            yield pd.DataFrame({"doc_id": batch["doc_id"],
                                 "lang_pred": np.where(known, names[belief.argmax(axis=1)], UNDETERMINED),
                                 "score": score, "ambiguous": score < AMBIGUOUS})
 
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))  # signs such as fractions and Roman numerals are none
-    return docs.select("doc_id", "text", has_letter.alias("has_letter")).mapInPandas(identify, "doc_id long, lang_pred string, score double, ambiguous boolean")
+    rows = docs.select(F.col("doc_id").cast("string"), "text", has_letter.alias("has_letter"))  # pandas rounds large ids beside a NULL
+    return (rows.mapInPandas(identify, "doc_id string, lang_pred string, score double, ambiguous boolean")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def language_report(spark: SparkSession, root: str) -> DataFrame:

@@ -61,8 +61,12 @@ def sparse(bodies: list[bytes], bits: int) -> Iterator[tuple[np.ndarray, np.ndar
         yield features, np.bincount(place, weights=shares, minlength=len(features))
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, bits: int = BITS, documents: int = TRAINING_DOCUMENTS) -> np.ndarray:
-    """Weights learnt from ``docs`` whose ``doc_id`` has a ``label`` of 0 or 1 in ``labels``; others are ignored."""
+def train_quality(docs: DataFrame, labels: DataFrame, bits: int = BITS, documents: int = TRAINING_DOCUMENTS,
+                  most_bytes: int = TRAINING_BYTES) -> np.ndarray:
+    """Weights learnt from ``docs`` whose ``doc_id`` has a ``label`` of 0 or 1 in ``labels``; others are ignored.
+
+    The sample is bounded: about ``documents`` of them, and none of more than ``most_bytes`` bytes.
+    """
     known = labels.filter("label IN (0, 1) AND doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), "label")
     part = min(1.0, documents / max(1, known.count()))
     spot = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
@@ -76,7 +80,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, bits: int = BITS, document
                                 "values": [v.astype("<f4").tobytes() for _, v in found]})
 
     examples = (text_bytes(docs).join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
-                .filter(F.length("body") <= TRAINING_BYTES).select("spot", "label", "body")
+                .filter(F.length("body") <= most_bytes).select("spot", "label", "body")
                 .mapInPandas(extract, "spot long, label int, features binary, values binary").collect())
     model = FollowTheRegularisedLeader(1 << bits)
     examples = [(np.frombuffer(r.features, "<u4").astype(np.int64), np.frombuffer(r["values"], "<f4").astype(float), r.label)

@@ -62,9 +62,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             prints = np.array([fingerprint(body, shingle_words) for body in batch["body"]], dtype=np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "fingerprint": prints.view(np.int64)})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": prints.view(np.int64)})
 
-    return text_bytes(docs).mapInPandas(compute, "doc_id long, fingerprint long")
+    named = text_bytes(docs).withColumn("doc_id", F.col("doc_id").cast("string"))  # pandas rounds large ids beside a NULL
+    return named.mapInPandas(compute, "doc_id string, fingerprint long").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def grid_cells(prints: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -178,7 +179,7 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     All rows with one ``doc_id`` are the same document.  Rows with a NULL id stay.
     """
     found = near_duplicates(docs, shingle_words, max_distance)
-    return docs.join(stored(found.filter("doc_id > component_id").select("doc_id").distinct(), "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(stored(found.filter("doc_id > component_id").select("doc_id").distinct(), "near-copies"), "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
