@@ -7,8 +7,9 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from tests.compare import rows
 from tests.conftest import data_dir
-from wardline.plans import admissions, beds, integrity, loads, patients, reports
+from wardline.plans import admissions, beds, integrity, keys, loads, patients, reports
 
 
 def plan_text(df) -> str:
@@ -56,3 +57,19 @@ def test_keys_of_a_large_table_are_reduced_before_the_anti_join(spark, job):
     """A physician with a tenth of all courses must not send all of them to one task."""
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" in plan and "Aggregate" in plan.split("LeftAnti")[1]
+
+
+def test_tables_stored_by_patient_join_without_a_shuffle(spark, tmp_path):
+    """Reports are equal over the database, and jobs that join or group by patient move no rows."""
+    root, limit = data_dir("odd"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    keys.recreate_by_patient(spark, root, "by_patient", str(tmp_path), buckets=4)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "Exchange" in plan_text(keys.care_summary(spark, root))
+        assert "Exchange" not in plan_text(keys.care_summary(spark, "by_patient"))
+        for report in (reports.patient_distribution, reports.conditions_and_prognosis):
+            moved, kept = (plan_text(report(spark, place)).count("- Exchange") for place in (root, "by_patient"))
+            assert kept < moved
+            assert rows(report(spark, "by_patient").toPandas()) == rows(report(spark, root).toPandas())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

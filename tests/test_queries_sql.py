@@ -9,7 +9,8 @@ import pytest
 
 from tests.compare import assert_same
 from tests.conftest import data_dir
-from wardline.plans import admissions, beds, integrity, keys, lags, loads, parents, patients, physicians, reports, spread
+from wardline.plans import (admissions, beds, cases, integrity, keys, lags, loads, outcomes, parents, patients, physicians, reports,
+                            spread)
 
 CASES = {
     "patient_ages": (patients.patient_ages, patients.PATIENT_AGES_SQL),
@@ -59,6 +60,10 @@ CASES = {
     "reload_admission_keys": (keys.reload_admission_keys, keys.RELOAD_ADMISSION_KEYS_SQL),
     "reload_parents": (parents.reload_parents, parents.RELOAD_PARENTS_SQL),
     "spread_by_month": (spread.spread_by_month, spread.SPREAD_BY_MONTH_SQL),
+    "public_case_counts": (cases.public_case_counts, cases.PUBLIC_CASE_COUNTS_SQL),
+    "prognosis_by_day": (outcomes.prognosis_by_day, outcomes.PROGNOSIS_BY_DAY_SQL),
+    "adjusted_physician_effect": (outcomes.adjusted_physician_effect, outcomes.ADJUSTED_PHYSICIAN_EFFECT_SQL),
+    "care_summary": (keys.care_summary_by_patient, keys.CARE_SUMMARY_SQL),
     "merge_physicians": (physicians.merge_physicians, physicians.MERGE_PHYSICIANS_SQL),
     "bed_arrival_lag": (lags.bed_arrival_lag, lags.BED_ARRIVAL_LAG_SQL),
     "recreate_patient_beds": (keys.recreate_patient_beds, keys.RECREATE_PATIENT_BEDS_SQL),

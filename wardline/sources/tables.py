@@ -3,6 +3,9 @@
 Tables are Parquet folders or files named after the table under one root.  The
 declared schema is always given to the reader, so nothing is inferred and the
 scan reads only the columns a query keeps (Catalyst prunes the rest).
+
+Instead of a folder, a root can name a database of the session's catalog, such as one
+whose tables are stored by patient (``plans.keys.recreate_by_patient``).
 """
 
 from __future__ import annotations
@@ -11,9 +14,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.crypto import decrypt_columns
-from ..model import MEDICAL_HISTORY, MEDICAL_HISTORY_STORED, PATIENT, TABLES, TableSpec
+from ..model import MEDICAL_HISTORY, PATIENT, TABLES, TableSpec
 
 #: The folders of a validated load.
 ACCEPTED, QUARANTINED = "load_status=accepted", "load_status=quarantined"
@@ -58,18 +62,15 @@ def scan_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     given as text again, as in the import file.  Condition statuses that are
     stored encrypted are NULL here; ``read_histories`` decrypts them.
     """
-    if spec is PATIENT:
-        stored = spark.read.parquet(path)
-        if dict(stored.dtypes).get("birth_date") == "date":
-            return stored.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields))
-    if spec is MEDICAL_HISTORY and is_encrypted(spark, path):
-        return spark.read.schema(MEDICAL_HISTORY_STORED).parquet(path).withColumn("current_condition", F.lit(None).cast("string"))
+    if spec in (PATIENT, MEDICAL_HISTORY):
+        return as_declared(spark.read.parquet(path), spec)
     return spark.read.schema(spec.schema).parquet(path)
 
 
-def is_encrypted(spark: SparkSession, path: str) -> bool:
-    """Whether the medical histories at ``path`` hold their condition status as ciphertext."""
-    return dict(spark.read.parquet(path).dtypes).get("current_condition") == "binary"
+def as_declared(stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """The columns of a stored table with their declared types; encrypted ones are NULL."""
+    return stored.select(*((F.lit(None) if stored.schema[f.name].dataType == T.BinaryType() else F.col(f.name)).cast(f.dataType).alias(f.name)
+                           if stored.schema[f.name].dataType != f.dataType else F.col(f.name) for f in spec.schema.fields))
 
 
 def read_histories(spark: SparkSession, root: str, key: bytes | str | None = None) -> DataFrame:
@@ -77,13 +78,24 @@ def read_histories(spark: SparkSession, root: str, key: bytes | str | None = Non
 
     If it is stored encrypted, ``key`` must be given; another key than that of a row gives NULL.
     """
-    path = table_path(spark, root, "medical_history")
-    if not is_encrypted(spark, path):
-        return scan_table(spark, path, MEDICAL_HISTORY)
-    return decrypt_columns(spark.read.schema(MEDICAL_HISTORY_STORED).parquet(path), ["current_condition"], key)
+    stored = stored_table(spark, root, "medical_history")
+    if stored.schema["current_condition"].dataType != T.BinaryType():
+        return as_declared(stored, MEDICAL_HISTORY)
+    return decrypt_columns(stored, ["current_condition"], key).select(*MEDICAL_HISTORY.columns)
+
+
+def is_database(spark: SparkSession, root: str) -> bool:
+    return "/" not in root and spark.catalog.databaseExists(root)
+
+
+def stored_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table with the types that it is stored with."""
+    return spark.table(f"`{root}`.`{name}`") if is_database(spark, root) else spark.read.parquet(table_path(spark, root, name))
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    if is_database(spark, root):
+        return as_declared(stored_table(spark, root, name), TABLES[name])
     return scan_table(spark, table_path(spark, root, name), TABLES[name])
 
 
