@@ -15,7 +15,8 @@ from __future__ import annotations
 import argparse
 from inspect import signature
 
-from .plans import admissions, beds, integrity, keys, loads, patients, reports, risk, stays
+from .plans import (admissions, beds, cases, integrity, keys, lags, loads, outcomes, parents, patients, physicians, reports, risk,
+                    spread, stays)
 from .session import build_session
 from .streaming import bed_assignments, stay_feed, validation
 
@@ -40,7 +41,9 @@ JOBS = {
         stays.guard_bed_assignments, stays.replay_stays, stays.trigger_firings,
         bed_assignments.stream_bed_assignments, stay_feed.stream_bed_occupancy, stay_feed.stream_discharges,
         validation.stream_admission_validation, validation.stream_treatment_result_validation,
-        loads.load_hospital, loads.load_verdicts)
+        loads.load_hospital, loads.load_verdicts, parents.reload_parents, spread.spread_by_month, lags.bed_arrival_lag,
+        lags.arrival_lag_percentiles, physicians.merge_physicians, cases.public_case_counts, cases.symptom_patterns,
+        outcomes.prognosis_by_day, outcomes.adjusted_physician_effect, keys.care_summary)
 }
 
 
