@@ -1,9 +1,9 @@
 """Writes web pages as WARC archives and reads archives back as a table of chunks.
 
 A payload longer than ``CHUNK_CHARS`` characters is written as several records, as the
-format's segmentation rules have it: a response and its continuations.  So
-reading never holds a whole long record; writing holds whole pages, a batch at a
-time.  Reading yields one row per record id and chunk number, with the length and digest of the
+format's segmentation rules have it: a response and its continuations.  Pages are
+cut by Spark expressions before Python sees them, so neither writing nor reading
+holds a whole long record there.  Reading yields one row per record id and chunk number, with the length and digest of the
 payload up to the end of that chunk; the last chunk's are those of the payload.
 
 Pages with equal long payloads are stored once, in the response of the largest
@@ -44,31 +44,26 @@ def _record(headers: dict[str, object], block: str) -> str:
     return f"WARC/1.1\r\n{lines}\r\n{block}\r\n\r"
 
 
-def page_records(page: dict, archive: str, date: str, chunk_chars: int = CHUNK_CHARS) -> Iterator[str]:
-    """The records of one page: a revisit, or a response and its continuations."""
+def chunk_record(row: dict, archive: str, date: str) -> str:
+    """The record of one chunk of a page: a revisit, a response or one of its continuations."""
     def record_id(page_id, chunk=0):
         return f"<urn:x-{archive}:{'' if page_id is None else page_id}{f':{chunk}' if chunk else ''}>"
 
-    own, html = record_id(page["page_id"]), page["html"]
-    url = _NOT_IN_URI.sub(lambda c: f"%{ord(c[0]):02X}", page["url"] or "about:blank")
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {page['bytes']}\r\n\r\n"
+    own, chunk, count = record_id(row["page_id"]), row["chunk"], row["chunks"]
+    url = _NOT_IN_URI.sub(lambda c: f"%{ord(c[0]):02X}", row["url"] or "about:blank")
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row['bytes']}\r\n\r\n"
     common = {"WARC-Date": date, "WARC-Target-URI": url}
-    first = {"WARC-Payload-Digest": f"sha1:{page['digest']}", "Content-Type": "application/http; msgtype=response"}
-    if page["original"] is not None:
-        yield _record({"WARC-Type": "revisit", "WARC-Record-ID": own, **common, **first, "WARC-Profile": REVISIT_PROFILE,
-                       "WARC-Refers-To": record_id(page["original"])}, http)
-        return
-    count = max(1, -(-len(html) // chunk_chars))
-    for chunk in range(count):
-        block = html[chunk * chunk_chars:(chunk + 1) * chunk_chars]
-        segment = {"WARC-Segment-Number": chunk + 1} if count > 1 else {}
-        if chunk:
-            segment["WARC-Segment-Origin-ID"] = own
-            if chunk == count - 1:
-                segment["WARC-Segment-Total-Length"] = page["bytes"] + len(http)
-            yield _record({"WARC-Type": "continuation", "WARC-Record-ID": record_id(page["page_id"], chunk), **common, **segment}, block)
-        else:
-            yield _record({"WARC-Type": "response", "WARC-Record-ID": own, **common, **first, **segment}, http + block)
+    first = {"WARC-Payload-Digest": f"sha1:{row['digest']}", "Content-Type": "application/http; msgtype=response"}
+    if row["original"] is not None:
+        return _record({"WARC-Type": "revisit", "WARC-Record-ID": own, **common, **first, "WARC-Profile": REVISIT_PROFILE,
+                        "WARC-Refers-To": record_id(row["original"])}, http)
+    segment = {"WARC-Segment-Number": chunk + 1} if count > 1 else {}
+    if not chunk:
+        return _record({"WARC-Type": "response", "WARC-Record-ID": own, **common, **first, **segment}, http + row["block"])
+    segment["WARC-Segment-Origin-ID"] = own
+    if chunk == count - 1:
+        segment["WARC-Segment-Total-Length"] = row["bytes"] + len(http)
+    return _record({"WARC-Type": "continuation", "WARC-Record-ID": record_id(row["page_id"], chunk), **common, **segment}, row["block"])
 
 
 def write_archives(pages: DataFrame, path: str, chunk_chars: int = CHUNK_CHARS, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
@@ -91,16 +86,21 @@ def write_archives(pages: DataFrame, path: str, chunk_chars: int = CHUNK_CHARS,
             batch = batch.astype({"page_id": "Int64", "original": "Int64"}).astype(object)
             records, held = [], 0
             for row in batch.where(batch.notna(), None).to_dict("records"):
-                for record in page_records(row, archive, date, chunk_chars):
-                    records.append(record)
-                    held += len(record)
-                    if held > 16 * CHUNK_CHARS:
-                        yield pd.DataFrame({"value": records})
-                        records, held = [], 0
+                records.append(chunk_record(row, archive, date))
+                held += len(records[-1])
+                if held > 16 * CHUNK_CHARS:
+                    yield pd.DataFrame({"value": records})
+                    records, held = [], 0
             if records:
                 yield pd.DataFrame({"value": records})
 
-    (pages.join(revisits, ["page_id", "digest", "bytes"], "left").mapInPandas(serialise, "value string")
+    # The chunks of a page stay together and in order, as nothing is shuffled after they are cut.
+    starts = F.sequence(F.lit(0), F.greatest(F.char_length("html") - 1, F.lit(0)), F.lit(chunk_chars))
+    blocks = F.when(F.col("original").isNull(), F.transform(starts, lambda at: F.col("html").substr(at + 1, F.lit(chunk_chars))))
+    (pages.join(revisits, ["page_id", "digest", "bytes"], "left")
+     .withColumn("blocks", F.coalesce(blocks, F.array(F.lit(""))))
+     .select("page_id", "url", "bytes", "digest", "original", F.size("blocks").alias("chunks"), F.posexplode("blocks").alias("chunk", "block"))
+     .mapInPandas(serialise, "value string")
      .write.option("compression", "gzip").option("lineSep", "\n").text(path))
 
 
