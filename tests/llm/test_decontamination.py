@@ -37,8 +37,8 @@ def test_equals_brute_force_in_one_block_and_in_many(spark):
     docs = documents(spark, texts)
     want = brute_force(list(enumerate(texts)), items, 5)
     assert sum(bool(hit) for _, hit, _ in want.values()) > 10
-    for block_bytes in (10**6, 60):
-        rows = find_contamination(docs, benchmark, size=5, block_bytes=block_bytes).collect()
+    for block_windows in (10**6, 20):
+        rows = find_contamination(docs, benchmark, size=5, block_windows=block_windows).collect()
         assert {r.doc_id: (r.n_words, r.hit, r["items"]) for r in rows} == want
         assert len(rows) == len(texts)
 

@@ -7,15 +7,15 @@ that is rarest in the documents.  The word's place in the window then fixes
 where the window would start and end in the document (the position and length
 bounds), and only candidates inside the document are compared word by word.
 
-The benchmark is the query set.  It is matched in blocks of at most
-``BLOCK_BYTES`` of text, so that what each task holds stays bounded however long
-the benchmark is; one block is enough for about a million items of 60 characters.
+The benchmark is the query set.  Its windows are cut, and their rarest words found, in
+Spark tasks.  They are matched in blocks of about ``BLOCK_WINDOWS``, so that what the
+driver and each task hold stays bounded however long the benchmark is.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark import Broadcast
@@ -25,72 +25,87 @@ from pyspark.sql import functions as F
 from .tables import read_corpus, stored, text_bytes
 
 WINDOW_WORDS = 10
-BLOCK_BYTES = 64_000_000
+BLOCK_WINDOWS = 200_000
 
 #: Lower-cases A-Z, keeps digits, letters and everything beyond ASCII, and turns the rest into spaces.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
-Window = tuple[bytes, ...]
+#: For each necessary word: (its place, the window's number of words) -> the windows and their items.
+Index = dict[bytes, dict[tuple[int, int], dict[bytes, list[str]]]]
 
 
 def words(text: bytes) -> list[bytes]:
     return text.translate(_FOLD).split()
 
 
-def benchmark_blocks(benchmark: DataFrame, size: int, block_bytes: int) -> Iterator[dict[Window, set[str]]]:
-    """Windows with the ids of their items, a block of items at a time."""
-    block, held = {}, 0
-    rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).filter("text IS NOT NULL")
-    for item, text in rows.toLocalIterator():
-        tokens = words(bytes(text))
-        for start in range(max(1, len(tokens) - size + 1) if tokens else 0):
-            block.setdefault(tuple(tokens[start:start + size]), set()).add("" if item is None else item)
-        held += len(text)
-        if held >= block_bytes:
-            yield block
-            block, held = {}, 0
-    yield block
-
-
-def word_counts(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int]:
-    """How often each word of ``vocabulary`` occurs in all documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
+def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
+    """``window, item``: each window of each item once, its words joined by spaces."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for item, text in zip(batch["item"], batch["text"], strict=True):
+                tokens = words(text)
+                for start in range(max(1, len(tokens) - size + 1) if tokens else 0):
+                    found.append((b" ".join(tokens[start:start + size]), item))
+                    if len(found) == BLOCK_WINDOWS:
+                        yield pd.DataFrame(found, columns=["window", "item"])
+                        found = []
+            yield pd.DataFrame(found, columns=["window", "item"])
+
+    rows = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), F.col("text").cast("binary"))
+    return rows.filter("text IS NOT NULL").mapInPandas(cut, "window binary, item string").distinct()
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word, n``: how often each word occurs in all documents."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, seen = shared.value, Counter()
+        seen = Counter()
         for batch in batches:
             for body in batch["body"]:
-                seen.update(filter(known.__contains__, words(body)))
+                seen.update(words(body))
+                if len(seen) > 500_000:
+                    yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+                    seen.clear()
         yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
 
-    counted = text_bytes(docs).mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n"))
-    return {bytes(word): n for word, n in counted.collect()}
+    return text_bytes(docs).mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def necessary_words(windows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Adds ``place``, where in its window the word lies that is rarest by ``counts``."""
+    split = F.split(F.col("window").cast("string"), " ")
+    placed = windows.select("window").distinct().select("window", F.posexplode(split).alias("place", "word"))
+    rarest = F.min(F.struct(F.coalesce("n", F.lit(0)), "word", "place")).alias("rarest")
+    return (placed.withColumn("word", F.col("word").cast("binary")).join(counts, "word", "left")
+            .groupBy("window").agg(rarest).select("window", "rarest.place").join(windows, "window"))
 
 
-def prefix_index(windows: dict[Window, set[str]], counts: dict[bytes, int]) -> dict[bytes, dict]:
-    """For each necessary word: (its place, the window's length) -> the windows and their items."""
-    index: dict[bytes, dict] = {}
-    for window, items in windows.items():
-        place = min(range(len(window)), key=lambda i: (counts.get(window[i], 0), window[i], i))
-        index.setdefault(window[place], {}).setdefault((place, len(window)), {})[window] = items
+def prefix_index(rows: Iterable[tuple[bytes, str, int]]) -> Index:
+    index: Index = {}
+    for window, item, place in rows:
+        tokens = bytes(window).split(b" ")
+        index.setdefault(tokens[place], {}).setdefault((place, len(tokens)), {}).setdefault(bytes(window), []).append(item)
     return index
 
 
-def matches(tokens: list[bytes], index: dict[bytes, dict]) -> Iterator[tuple[int, int, set[str]]]:
+def matches(tokens: list[bytes], index: Index) -> Iterator[tuple[int, int, list[str]]]:
     """Where windows of the index occur: the first word, the number of words, and the items."""
     for at in [i for i, word in enumerate(tokens) if word in index]:
         for (place, length), windows in index[tokens[at]].items():
             start = at - place
             if start >= 0 and start + length <= len(tokens):
-                if (items := windows.get(tuple(tokens[start:start + length]))) is not None:
+                if (items := windows.get(b" ".join(tokens[start:start + length]))) is not None:
                     yield start, length, items
 
 
-def _indexes(docs: DataFrame, benchmark: DataFrame, size: int, block_bytes: int) -> Iterator[Broadcast]:
-    """The prefix index of each block of the benchmark."""
-    for windows in benchmark_blocks(benchmark, size, block_bytes):
-        counts = word_counts(docs, {word for window in windows for word in window}) if windows else {}
-        yield docs.sparkSession.sparkContext.broadcast(prefix_index(windows, counts))
+def _indexes(docs: DataFrame, benchmark: DataFrame, size: int, block_windows: int) -> Iterator[Broadcast]:
+    """The prefix index of each block of windows; an empty benchmark has one empty block."""
+    windows = stored(benchmark_windows(benchmark, size), "benchmark-windows")
+    blocks = max(1, -(-windows.count() // block_windows))
+    placed = stored(necessary_words(windows, word_counts(docs)), "benchmark-prefixes")
+    for block in range(blocks):
+        rows = placed.filter(F.pmod(F.xxhash64("window", "item"), F.lit(blocks)) == block).select("window", "item", "place")
+        yield docs.sparkSession.sparkContext.broadcast(prefix_index(rows.toLocalIterator()))
 
 
 def _add_matches(docs: DataFrame, index: Broadcast) -> DataFrame:
@@ -102,7 +117,7 @@ def _add_matches(docs: DataFrame, index: Broadcast) -> DataFrame:
                 tokens, hit, items = words(body), set(hit), set(items)
                 for start, length, ids in matches(tokens, index.value):
                     hit.update(range(start, start + length))
-                    items |= ids
+                    items.update(ids)
                 lengths.append(len(tokens))
                 hits.append(sorted(hit))
                 found.append(sorted(items))
@@ -112,7 +127,7 @@ def _add_matches(docs: DataFrame, index: Broadcast) -> DataFrame:
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
-                       block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                       block_windows: int = BLOCK_WINDOWS) -> DataFrame:
     """Per document row: ``doc_id``, ``n_words``, ``hit`` (positions of words inside a found window), ``items``.
 
     A NULL or empty text has no words and no hits.  Benchmark rows without words
@@ -122,12 +137,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
     out = text_bytes(docs).select("doc_id", "body", F.lit(0).cast("long").alias("n_words"),
                                   F.array().cast("array<int>").alias("hit"),
                                   F.array().cast("array<string>").alias("items"))
-    for number, index in enumerate(_indexes(docs, benchmark, size, block_bytes)):
+    for number, index in enumerate(_indexes(docs, benchmark, size, block_windows)):
         out = _add_matches(stored(out, "benchmark-block") if number else out, index)
     return out.select("doc_id", "n_words", "hit", "items")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, block_windows: int = BLOCK_WINDOWS) -> DataFrame:
     """``docs`` without the rows whose text holds any window of the benchmark; all columns stay as they are."""
     def clean(index: Broadcast):
         def check(texts: pd.Series) -> pd.Series:
@@ -135,7 +150,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_
         return F.pandas_udf(check, "boolean")
 
     out = docs
-    for index in _indexes(docs, benchmark, size, block_bytes):
+    for index in _indexes(docs, benchmark, size, block_windows):
         out = out.filter(clean(index)(F.coalesce(F.col("text").cast("binary"), F.lit(b""))))
     return out
 
