@@ -27,7 +27,8 @@ Each micro-batch
 4. moves the horizon forward when it can, with changes read off the same replay.
 
 So a batch replays and writes about as much as arrives within the allowed lateness,
-whatever the size of the tables and the log.  A batch run again after a failure
+whatever the size of the tables and the log.  A batch without new changes (only repeated
+deliveries, or none) leaves everything as the batch before it did.  A batch run again after a failure
 rewrites its own folders with the same rows, and a restart continues from the
 checkpoint without applying a statement twice.
 """
@@ -109,10 +110,12 @@ def run_stay_feed(spark: SparkSession, root: str, out_dir: str, max_files_per_tr
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         new = log_new_changes(batch, f"{out_dir}/log", batch_id)
+        if new.isEmpty():
+            return
         write_batch(new.groupBy("statement_id").agg(F.min("changed_at").alias("at")), f"{out_dir}/index", batch_id)
         index = read_sink(spark, f"{out_dir}/index", INDEX, through=batch_id)
         earliest = rows_with_keys(index, new.select("statement_id").distinct()).agg(F.min("at")).first()[0]
-        before = read_progress(spark, out_dir, batch_id - 1)
+        before = read_progress(spark, out_dir, through=batch_id - 1)
         seen = [t for t in (new.agg(F.max("changed_at")).first()[0], before["latest_seen"]) if t is not None]
         base = valid_links(before["chain"], earliest)
         horizon = base[-1]["horizon"] if base else None
@@ -153,12 +156,9 @@ def run_stay_feed(spark: SparkSession, root: str, out_dir: str, max_files_per_tr
     return last["batch"]
 
 
-def read_progress(spark: SparkSession, out_dir: str, batch_id: int | None = None) -> dict:
-    """What one batch recorded, by default the newest; empty before the first."""
-    rows = read_sink(spark, f"{out_dir}/progress", PROGRESS, keep_batch=True)
-    if batch_id is not None:
-        rows = rows.filter(F.col("batch_id") == batch_id)
-    row = rows.orderBy(F.desc("batch_id")).first()
+def read_progress(spark: SparkSession, out_dir: str, through: int | None = None) -> dict:
+    """What the newest batch recorded, or the newest up to ``through``; empty before the first."""
+    row = read_sink(spark, f"{out_dir}/progress", PROGRESS, through, keep_batch=True).orderBy(F.desc("batch_id")).first()
     return row.asDict(recursive=True) if row else {"latest_seen": None, "base": [], "chain": [], "batch_id": None}
 
 
