@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from tests.test_plans import plan_text
 from wardline.functions.crypto import MissingKeyError
 from wardline.model import TABLES
 from wardline.plans import patients, reports, risk
-from wardline.plans.loads import LOAD_ORDER, load_hospital
+from wardline.plans.loads import LOAD_ORDER, load_hospital, validate_table
 from wardline.sources.tables import find_table, read_table
 
 KEY = b"made-up-test-key"
@@ -62,6 +63,13 @@ def test_every_table_can_be_read(spark, database):
         assert spark.read.parquet(f"{root}/{name}/load_status=quarantined").count() == counts[name][1]
 
 
+def test_references_are_checked_without_moving_rows(spark, database):
+    root, _ = database
+    for name in ("patient_examination", "patient_symptom", "patient_bed", "patient_address"):
+        text = plan_text(validate_table(spark, name, read_table(spark, root, name), root))
+        assert "hashpartitioning" not in text and "Sort" not in text
+
+
 def test_jobs_see_histories(spark, database):
     root, _ = database
     rows = reports.conditions_and_prognosis(spark, root, KEY).select("patient_first_name", "current_condition", "description").collect()
